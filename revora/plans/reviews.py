@@ -15,6 +15,7 @@ from revora.functions.lexicon import DEFAULT_REASON_INSTRUCTION
 from revora.functions.masking import mask_text
 from revora.functions.text import normalise_key, prompt_concat, strip_ws
 from revora.operators import reviews as R
+from revora.operators.linking import link_products
 from revora.operators.ordering import global_row_number
 from revora.sources.tables import read_table, result_path, write_table
 
@@ -143,18 +144,18 @@ def daily_product_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_review_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per author: reviews, negatives, first and last review dates.
 
-    Partial aggregation before the shuffle keeps the hot customer's rows from
-    landing in a single task.
+    Reviews are aggregated per customer before the shopper lookup, so the hot
+    customer's rows are combined map-side and the join sees one row per id.
     """
-    clean, _ = R.clean_reviews(_raw(spark, base_dir), read_table(spark, base_dir, "shoppers"))
+    clean = _clean(spark, base_dir).select("review_id", "customer_id", "review_date", "review_text")
     analysed = R.with_sentiment(clean.where(F.col("customer_id").isNotNull()))
-    return analysed.groupBy("customer_id").agg(
+    per_customer = analysed.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.count_if(F.col("sentiment") == "negative").alias("negative_count"),
         F.min("review_date").alias("first_review_date"),
         F.max("review_date").alias("last_review_date"),
-        F.max("is_known_customer").alias("is_known_customer"),
     )
+    return R.mark_known_customers(per_customer, read_table(spark, base_dir, "shoppers"))
 
 
 def review_customer_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,22 +169,6 @@ def review_customer_join(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def catalog_link_table(catalog: DataFrame) -> DataFrame:
-    """One row per normalised catalog name: its lowest id and that row's description."""
-    return catalog.groupBy(normalise_key("product").alias("_name")).agg(
-        F.min("id").alias("product_id"),
-        F.min_by("description", "id").alias("description"),
-    )
-
-
-def link_products(analysed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add product_id and description of the lowest catalog id with the same
-    normalised name; duplicate catalog names never multiply rows."""
-    links = catalog_link_table(catalog)
-    keyed = analysed.withColumn("_name", normalise_key("product"))
-    return keyed.join(links, "_name", "left").drop("_name")
-
-
 def link_product_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = _clean(spark, base_dir).select("review_id", "review_text")
     analysed = R.with_product(clean)
