@@ -9,9 +9,10 @@ deterministic.
 Two search shapes:
 
 * ``search_one_sql`` - one query text against an index, as SQL. The query's
-  token weights are computed once in a scalar subquery, then a single linear
-  scan scores every index row and ``ORDER BY ... LIMIT`` keeps the best
-  (a per-partition top-k merged on the driver side of the exchange).
+  token weights are computed once, in a one-row derived table attached to
+  the index scan (a broadcast of that single row); one linear scan then
+  scores every index row and ``ORDER BY ... LIMIT`` keeps the best (a
+  per-partition top-k merged after a single-partition exchange of k rows).
 * ``knn_join`` - a table of queries against an index. Queries are hashed into
   parts and index rows into blocks; each (part, block) pair is one cogroup
   whose size is bounded by the block sizes, scored as a small sparse-dense
@@ -71,13 +72,16 @@ def build_index(df: DataFrame, key: str, text_col: str, columns: Sequence[str] |
 # ------------------------------------------------------------- one query (SQL)
 
 def query_weights_sql(param: str) -> str:
-    """Scalar subquery: map token -> count / norm for one query text."""
+    """Expression: map token -> count / norm for one query text.
+
+    Written without subqueries so that it can read a SQL function parameter;
+    it is evaluated once, in a one-row derived table (see search_one_sql).
+    """
     toks = A.tokens_sql(f"lower({param})")
-    return (
-        "(SELECT map_from_entries(collect_list(struct(tok, CAST(n AS DOUBLE) / nrm))) FROM "
-        "(SELECT tok, n, sqrt(sum(n * n) OVER ()) AS nrm FROM "
-        f"(SELECT tok, count(1) AS n FROM (SELECT explode({toks}) AS tok) GROUP BY tok)))"
-    )
+    uniq = f"array_distinct({toks})"
+    counts = f"transform({uniq}, qt -> CAST(size(filter({toks}, qy -> qy = qt)) AS DOUBLE))"
+    norm = f"sqrt(aggregate({counts}, CAST(0 AS DOUBLE), (qa, qx) -> qa + qx * qx))"
+    return f"map_from_arrays({uniq}, transform({counts}, qc -> qc / {norm}))"
 
 
 def score_expr_sql(vector: str, weights: str) -> str:
