@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revora.operators import search as S
 from revora.operators import support as U
 from revora.operators.linking import catalog_link_table
 from revora.plans import search as P
@@ -50,36 +51,55 @@ def _ids_in_rank_order(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Routed calls executed: (conv_id, turn, tool, arg, result_ids, error)."""
-    state, ids = _state_and_ids(spark, base_dir)
-    catalog = read_table(spark, base_dir, "catalog_products")
-    calls = U.route_calls(state, ids, catalog_link_table(catalog))
+def execute_calls(calls: DataFrame, faq_index: DataFrame, product_index: DataFrame) -> DataFrame:
+    """Run routed calls: add result_ids (customer id, FAQ id or product ids)."""
     empty = F.array().cast("array<bigint>")
-
     customer = calls.where(F.col("tool") == U.TOOL_CUSTOMER).withColumn(
         "result_ids", F.array(F.col("arg").cast("bigint"))
     )
-
     similar = calls.where(F.col("tool") == U.TOOL_SIMILAR)
     wanted = similar.where(F.col("product_id").isNotNull()).select(
         F.col("product_id").alias("query_id"), F.col("arg").alias("description")
     ).distinct()
-    recs = _ids_in_rank_order(P.similar_products_for(wanted, P.product_index(spark, base_dir)), "query_id")
+    recs = _ids_in_rank_order(P.similar_products_for(wanted, product_index), "query_id")
     similar = similar.join(recs, similar["product_id"] == recs["query_id"], "left").select(
         *calls.columns, F.coalesce("result_ids", empty).alias("result_ids")
     )
-
     faq = calls.where(F.col("tool") == U.TOOL_FAQ)
-    best = P.knn_by_text(faq.select("conv_id", "turn", "arg"), "arg", P.faq_index(spark, base_dir), 1)
-    faq = faq.join(best.select("conv_id", "turn", F.array("id").alias("result_ids")), ["conv_id", "turn"], "left").select(
-        *calls.columns, F.coalesce("result_ids", empty).alias("result_ids")
-    )
+    best = P.knn_by_text(faq.select("conv_id", "turn", "arg"), "arg", faq_index, 1)
+    faq = faq.join(
+        best.select("conv_id", "turn", F.array("id").alias("result_ids")), ["conv_id", "turn"], "left"
+    ).select(*calls.columns, F.coalesce("result_ids", empty).alias("result_ids"))
     return customer.unionByName(similar).unionByName(faq).select(
         "conv_id", "turn", "tool", "arg", "result_ids", "error"
     )
 
 
+def assistant(turns_raw: DataFrame, shoppers: DataFrame, faq: DataFrame,
+              catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole assistant over raw chat turns: (conversation state, calls)."""
+    turns = U.clean_turns(turns_raw)
+    ids = U.resolve_identifiers(turns, shoppers)
+    state = U.conversation_state(turns, ids)
+    calls = U.route_calls(state, ids, catalog_link_table(catalog))
+    faq_idx = S.build_index(faq, "id", "question", ["id", "question", "answer"])
+    product_idx = S.build_index(catalog, "id", "description", ["id", "product", "description"])
+    return state, execute_calls(calls, faq_idx, product_idx)
+
+
+def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return (
+        read_table(spark, base_dir, "chat_turns"), read_table(spark, base_dir, "shoppers"),
+        read_table(spark, base_dir, "faq_entries"), read_table(spark, base_dir, "catalog_products"),
+    )
+
+
+def tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed calls executed: (conv_id, turn, tool, arg, result_ids, error)."""
+    _, calls = assistant(*_inputs(spark, base_dir))
+    return calls
+
+
 def run_tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     return tool_calls(spark, base_dir)
 
@@ -146,21 +166,17 @@ def answers(state: DataFrame, calls: DataFrame, shoppers: DataFrame, faq: DataFr
 
 
 def grounded_answers(spark: SparkSession, base_dir: str) -> DataFrame:
-    state, _ = _state_and_ids(spark, base_dir)
-    return answers(
-        state, tool_calls(spark, base_dir), read_table(spark, base_dir, "shoppers"),
-        read_table(spark, base_dir, "faq_entries"), read_table(spark, base_dir, "catalog_products"),
-    )
+    turns, shoppers, faq, catalog = _inputs(spark, base_dir)
+    state, calls = assistant(turns, shoppers, faq, catalog)
+    return answers(state, calls, shoppers, faq, catalog)
 
 
 def support_assistant_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole support job: tool calls are written once (``support_tool_calls``)
     and reused for the answers and the trace, both written as tables."""
-    calls = write_table(tool_calls(spark, base_dir), result_path(spark, "support_tool_calls", out_dir))
+    turns, shoppers, faq, catalog = _inputs(spark, base_dir)
+    state, calls = assistant(turns, shoppers, faq, catalog)
+    calls = write_table(calls, result_path(spark, "support_tool_calls", out_dir))
     write_table(U.trace(calls), result_path(spark, "support_tool_trace", out_dir))
-    state, _ = _state_and_ids(spark, base_dir)
-    replies = answers(
-        state, calls, read_table(spark, base_dir, "shoppers"),
-        read_table(spark, base_dir, "faq_entries"), read_table(spark, base_dir, "catalog_products"),
-    )
+    replies = answers(state, calls, shoppers, faq, catalog)
     return write_table(replies, result_path(spark, "support_answers", out_dir))
