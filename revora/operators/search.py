@@ -29,6 +29,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,10 +174,10 @@ def _block_top_k(k: int, chunk: int = 512):
                 used = np.unique(q_cols[hit])
                 lut[used] = np.arange(len(used))
                 qm = np.zeros((len(part), len(used)))
-                qm[q_rows[hit], lut[q_cols[hit]]] = q_w[hit]
+                np.add.at(qm, (q_rows[hit], lut[q_cols[hit]]), q_w[hit])
                 sel = lut[d_cols] >= 0
                 dm = np.zeros((len(d), len(used)))
-                dm[d_rows[sel], lut[d_cols[sel]]] = d_w[sel]
+                np.add.at(dm, (d_rows[sel], lut[d_cols[sel]]), d_w[sel])
                 scores = qm @ dm.T
                 lut[used] = -1
             scores = np.round(scores, 6)
@@ -190,6 +191,28 @@ def _block_top_k(k: int, chunk: int = 512):
     return score
 
 
+def _vector_arrays(df: DataFrame, key: str) -> DataFrame:
+    empty_t, empty_w = F.array().cast("array<string>"), F.array().cast("array<double>")
+    return df.select(
+        key, *[c for c in df.columns if c not in (key, "vector")],
+        F.coalesce(F.col("vector.token"), empty_t).alias("tokens"),
+        F.coalesce(F.col("vector.weight"), empty_w).alias("weights"),
+    )
+
+
+def blocked_top_k(queries: DataFrame, index: DataFrame, group: list[str], k: int) -> DataFrame:
+    """Score every query against the index rows sharing its group key, keep
+    the k best per query per group, then merge to the k best per query.
+
+    Both inputs carry ``vector`` plus the group columns; every group is a
+    bounded cogroup scored by the NumPy kernel.
+    """
+    q = _vector_arrays(queries.select("qid", "vector", *group), "qid")
+    d = _vector_arrays(index.select("id", "vector", *group), "id")
+    cand = q.groupBy(*group).cogroup(d.groupBy(*group)).applyInPandas(_block_top_k(k), KNN_SCHEMA)
+    return top_k_per_group(cand, ["qid"], [F.desc("search_score"), F.asc("id")], k)
+
+
 def knn_join(queries: DataFrame, index: DataFrame, k: int, query_block_rows: int = 4096,
              index_block_rows: int = 4096, query_count: int | None = None,
              index_count: int | None = None) -> DataFrame:
@@ -199,29 +222,64 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, query_block_rows: int
     Every query gets min(k, index rows) rows, zero scores included, ties going
     to the lowest id.
     """
+    # Both sides are persisted before counting so the count does not run
+    # their upstream plans a second time.
+    if query_count is None:
+        queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
+    if index_count is None:
+        index = index.persist(StorageLevel.MEMORY_AND_DISK)
     n_q = query_count if query_count is not None else queries.count()
     n_d = index_count if index_count is not None else index.count()
     parts = max(1, math.ceil(n_q / query_block_rows))
     blocks = max(1, math.ceil(n_d / index_block_rows))
     q = queries.select(
-        "qid",
-        F.col("vector.token").alias("tokens"),
-        F.col("vector.weight").alias("weights"),
+        "qid", "vector",
         F.pmod(F.xxhash64("qid"), F.lit(parts)).alias("qp"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("ib"),
     )
     d = index.select(
-        "id",
-        F.coalesce(F.col("vector.token"), F.array().cast("array<string>")).alias("tokens"),
-        F.coalesce(F.col("vector.weight"), F.array().cast("array<double>")).alias("weights"),
+        "id", "vector",
         F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("ib"),
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("qp"),
     )
-    q = q.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>"))).withColumn(
-        "weights", F.coalesce("weights", F.array().cast("array<double>"))
+    return blocked_top_k(q, d, ["qp", "ib"], k)
+
+
+def ivf_knn_join(queries: DataFrame, index: DataFrame, centroids: DataFrame, probe_queries: DataFrame,
+                 doc_cells: DataFrame, k: int, nprobe: int, query_block_rows: int = 4096,
+                 cell_block_rows: int = 4096) -> DataFrame:
+    """Approximate top-k: each query is scored exactly against the index rows
+    of its ``nprobe`` nearest cells only.
+
+    ``centroids`` (cell, vector) and ``probe_queries`` (qid, vector) live in
+    the clustering space; ``doc_cells`` (id, cell) assigns index rows to
+    cells. Large cells are split into blocks of at most ``cell_block_rows``
+    rows, so no cogroup grows with a hot cell. Scores are exact cosines of
+    the original vectors.
+    """
+    probes = knn_join(probe_queries, centroids.select(F.col("cell").alias("id"), "vector"), nprobe).select(
+        "qid", F.col("id").alias("cell")
     )
-    cand = q.groupBy("qp", "ib").cogroup(d.groupBy("qp", "ib")).applyInPandas(_block_top_k(k), KNN_SCHEMA)
-    return top_k_per_group(cand, ["qid"], [F.desc("search_score"), F.asc("id")], k)
+    # One row per cell: bounded by the number of cells.
+    sizes = doc_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_n")).select(
+        "cell", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(cell_block_rows))).cast("int").alias("_nb")
+    )
+    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
+    n_q = queries.count()
+    parts = max(1, math.ceil(n_q * nprobe / query_block_rows))
+    q = (
+        queries.select("qid", "vector").join(probes, "qid")
+        .join(F.broadcast(sizes), "cell")
+        .select("qid", "vector", "cell", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("cb"),
+                F.pmod(F.xxhash64("qid"), F.lit(parts)).alias("qp"))
+    )
+    d = (
+        index.select("id", "vector").join(doc_cells, "id")
+        .join(F.broadcast(sizes), "cell")
+        .select("id", "vector", "cell", F.pmod(F.xxhash64("id"), F.col("_nb")).alias("cb"),
+                F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("qp"))
+    )
+    return blocked_top_k(q, d, ["qp", "cell", "cb"], k)
 
 
 def band_then_limit(ranked: DataFrame, lo: float, hi: float, final_k: int) -> DataFrame:

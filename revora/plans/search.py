@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer, Normalizer
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,17 +61,19 @@ def similar_products(spark: SparkSession, base_dir: str, descricao: str | None =
     """Top 10 by score, then the 0.003-0.99 band, then at most 3 rows.
 
     Without ``descricao`` the query text is the description of the lowest
-    catalog id that has one (computed by Spark, not on the driver).
+    catalog id that has one; it is picked by Spark and searched through the
+    batch path, never collected to the driver.
     """
     index = product_index(spark, base_dir)
     if descricao is not None:
         return S.search_one(spark, index, descricao, ["product", "description"], SIMILAR_FIRST_K,
                             SIMILAR_BAND, SIMILAR_FINAL_K)
-    view = "_revora_catalog_index"
-    index.createOrReplaceTempView(view)
-    param = f"(SELECT min_by(description, id) FROM {view} WHERE description IS NOT NULL)"
-    return spark.sql(S.search_one_sql(view, param, ["product", "description"], SIMILAR_FIRST_K,
-                                      SIMILAR_BAND, SIMILAR_FINAL_K))
+    catalog = read_table(spark, base_dir, "catalog_products").where(F.col("description").isNotNull())
+    first = catalog.agg(F.min("id").alias("query_id"), F.min_by("description", "id").alias("description"))
+    found = similar_products_for(first.where(F.col("query_id").isNotNull()), index)
+    return found.join(index.select("id", "product", "description"), "id").select(
+        "id", "product", "description", "search_score"
+    )
 
 
 # ------------------------------------------------------------- many queries
@@ -191,3 +196,86 @@ def embed_texts(spark: SparkSession, base_dir: str, model: str = MODEL_ID,
         "id", F.lit(model_id).alias("model_id"),
         vector_to_array("unit").cast("array<float>").alias("vector"),
     )
+
+
+# ------------------------------------------------------- approximate search
+
+CLUSTER_DIM = 1024
+
+
+def _hashed(df: DataFrame, text_col: str, dim: int = CLUSTER_DIM) -> DataFrame:
+    """Add ``features`` (hashed token counts, for KMeans) and ``hvector``
+    (the same counts as sparse (bucket, weight) arrays, for probing)."""
+    A.ensure_registered(df.sparkSession)
+    toks = df.withColumn("_toks", F.coalesce(F.expr(A.tokens_sql(A.norm_sql(f"`{text_col}`"))),
+                                             F.array().cast("array<string>")))
+    hashed = HashingTF(inputCol="_toks", outputCol="features", numFeatures=dim).transform(toks)
+    dense = vector_to_array("features")
+    sparse = F.filter(
+        F.transform(dense, lambda x, i: F.struct(i.cast("string").alias("token"), x.alias("weight"))),
+        lambda e: e["weight"] != 0,
+    )
+    return hashed.withColumn("hvector", sparse).drop("_toks")
+
+
+def cluster_vectors(catalog: DataFrame, nlist: int, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """KMeans cells of catalog descriptions: (id, cell) and (cell, vector).
+
+    Spark ML's KMeans (cosine distance, k-means|| start) refines the cells
+    iteratively over the distributed vectors; texts without tokens, which
+    have no direction, go to cell 0. The centroids are a model of ``nlist``
+    rows of ``CLUSTER_DIM`` weights, built from the fitted model.
+    """
+    spark = catalog.sparkSession
+    hashed = _hashed(catalog.select("id", "description"), "description")
+    nonzero = hashed.where(F.size("hvector") > 0)
+    model = KMeans(k=nlist, distanceMeasure="cosine", seed=seed, maxIter=30,
+                   featuresCol="features", predictionCol="cell").fit(nonzero)
+    cells = model.transform(nonzero).select("id", "cell").unionByName(
+        hashed.where(F.size("hvector") == 0).select("id", F.lit(0).alias("cell"))
+    )
+    centers = [
+        (i, [(str(j), float(w)) for j, w in enumerate(c) if w != 0.0])
+        for i, c in enumerate(model.clusterCenters())
+    ]
+    centroids = spark.createDataFrame(centers, "cell int, vector array<struct<token:string,weight:double>>")
+    return cells, centroids
+
+
+def product_vector_clusters(spark: SparkSession, base_dir: str, nlist: int | None = None) -> DataFrame:
+    """Cell of every catalog row, with the cosine to its cell's centroid."""
+    catalog = read_table(spark, base_dir, "catalog_products")
+    n = catalog.count()
+    nlist = nlist or max(1, round(math.sqrt(n)))
+    cells, centroids = cluster_vectors(catalog, nlist)
+    hashed = _hashed(catalog.select("id", "description"), "description").select("id", "hvector")
+    joined = hashed.join(cells, "id").join(centroids.withColumnRenamed("vector", "_c"), "cell")
+    norm = F.sqrt(F.aggregate("hvector", F.lit(0.0), lambda a, e: a + e["weight"] * e["weight"]))
+    return joined.select(
+        "id", "cell",
+        round_score(F.try_divide(cosine("hvector", "_c"), norm)).alias("similarity_to_centroid"),
+    )
+
+
+def approx_knn_by_text(df: DataFrame, text_col: str, catalog: DataFrame, index: DataFrame, k: int,
+                       nlist: int, nprobe: int) -> DataFrame:
+    queries, mapping = distinct_text_queries(df, text_col)
+    probe = _hashed(mapping, "_qtext").select("qid", F.col("hvector").alias("vector"))
+    cells, centroids = cluster_vectors(catalog, nlist)
+    ranked = S.ivf_knn_join(queries, index.select("id", "vector"), centroids, probe, cells, k, nprobe)
+    return df.join(mapping, df[text_col] == mapping["_qtext"]).join(ranked, "qid").drop("_qtext", "qid")
+
+
+def review_product_knn_approx(spark: SparkSession, base_dir: str, k: int = 5, nlist: int | None = None,
+                              nprobe: int | None = None) -> DataFrame:
+    """Inverted-file form of review_product_knn: each negative review is
+    scored exactly against the catalog rows of its nearest cells only.
+    With ``nprobe == nlist`` it returns exactly review_product_knn."""
+    catalog = read_table(spark, base_dir, "catalog_products")
+    n = catalog.count()
+    nlist = nlist or max(1, round(math.sqrt(n)))
+    nprobe = min(nlist, nprobe or max(1, math.ceil(nlist / 4)))
+    negatives = _negative_reviews(spark, base_dir).select("review_id", "review_text")
+    nearest = approx_knn_by_text(negatives, "review_text", catalog, product_index(spark, base_dir), k,
+                                 nlist, nprobe)
+    return nearest.select("review_id", "id", "search_score", F.col("rank").cast("int"))
