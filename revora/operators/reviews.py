@@ -23,7 +23,11 @@ def latest_reviews(raw: DataFrame) -> DataFrame:
     The aggregate is keyed by review_id, which is near-unique, so the shuffle
     is balanced even when one customer writes a large share of the reviews.
     """
-    latest = raw.groupBy("review_id").agg(
+    # Explicit hash partitioning on the key: the aggregate reuses it (one
+    # shuffle), and the text rules that follow run on every partition
+    # instead of the few that adaptive coalescing would keep for small data.
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    latest = raw.repartition(parts, "review_id").groupBy("review_id").agg(
         F.max(F.struct("loaded_at", "review_text", "review_date", "customer_id")).alias("r")
     )
     return latest.select(

@@ -28,7 +28,10 @@ TOOL_ORDER = (TOOL_CUSTOMER, TOOL_SIMILAR, TOOL_FAQ)
 def clean_turns(raw: DataFrame) -> DataFrame:
     """One row per (conv_id, turn): among resent copies the one with text
     wins, then the earliest sent_at, then the smallest text."""
-    best = raw.groupBy("conv_id", "turn").agg(
+    # Partitioned by conversation: the aggregate and every later window over
+    # conv_id reuse this one shuffle.
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best = raw.repartition(parts, "conv_id").groupBy("conv_id", "turn").agg(
         F.min(F.struct(F.col("text").isNull().alias("n"), "sent_at", "text", "role")).alias("b")
     )
     return best.select("conv_id", "turn", "b.role", "b.text", "b.sent_at")
