@@ -27,11 +27,15 @@ NFC_FUNCTION = "revora_nfc"
 ANALYSIS_TYPE = "struct<product:string,sentiment:string,reasons:array<string>>"
 
 
-@F.pandas_udf(T.StringType())
-def nfc_batch(s: pd.Series) -> pd.Series:
+def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else None)
 
 
+# Marked non-deterministic only so that the optimizer never copies it into a
+# pushed-down filter: it then runs once per row instead of once per use.
+nfc_batch = F.pandas_udf(_nfc, T.StringType()).asNondeterministic()
+
+
 def _quote_list(words: Sequence[str]) -> str:
     return ", ".join("'" + w.replace("'", "''") + "'" for w in words)
 

@@ -16,23 +16,25 @@ from revora.functions.text import has_letter_or_digit, strip_ws
 REVIEW_COLUMNS = ["review_id", "review_date", "customer_id", "review_text", "loaded_at"]
 
 
-def latest_reviews(raw: DataFrame) -> DataFrame:
+def latest_reviews(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per review_id: the latest loaded_at wins, then the greatest text
     in code-point order with NULL lowest. Exact repeats collapse naturally.
 
+    ``columns`` limits the carried columns (review_id, review_text and
+    loaded_at are always kept), so unused columns are pruned at the scan.
     The aggregate is keyed by review_id, which is near-unique, so the shuffle
     is balanced even when one customer writes a large share of the reviews.
     """
+    extra = [c for c in (columns or ("review_date", "customer_id")) if c not in ("review_id", "review_text", "loaded_at")]
     # Explicit hash partitioning on the key: the aggregate reuses it (one
     # shuffle), and the text rules that follow run on every partition
     # instead of the few that adaptive coalescing would keep for small data.
     parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     latest = raw.repartition(parts, "review_id").groupBy("review_id").agg(
-        F.max(F.struct("loaded_at", "review_text", "review_date", "customer_id")).alias("r")
-    )
-    return latest.select(
-        "review_id", "r.review_date", "r.customer_id", "r.review_text", "r.loaded_at"
+        F.max(F.struct("loaded_at", "review_text", *extra)).alias("r")
     )
+    keep = [c for c in REVIEW_COLUMNS if c == "review_id" or c in ("review_text", "loaded_at") or c in extra]
+    return latest.select(*[c if c == "review_id" else F.col(f"r.{c}").alias(c) for c in keep])
 
 
 def usable_text(c: str = "review_text"):
@@ -67,9 +69,9 @@ def clean_reviews(raw: DataFrame, shoppers: DataFrame) -> tuple[DataFrame, DataF
     return clean, quarantine
 
 
-def clean_reviews_only(raw: DataFrame) -> DataFrame:
+def clean_reviews_only(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Clean reviews without the shopper flag, for queries that do not need it."""
-    usable, _ = split_usable(latest_reviews(raw))
+    usable, _ = split_usable(latest_reviews(raw, columns))
     return usable
 
 

@@ -207,8 +207,10 @@ def blocked_top_k(queries: DataFrame, index: DataFrame, group: list[str], k: int
     Both inputs carry ``vector`` plus the group columns; every group is a
     bounded cogroup scored by the NumPy kernel.
     """
-    q = _vector_arrays(queries.select("qid", "vector", *group), "qid")
-    d = _vector_arrays(index.select("id", "vector", *group), "id")
+    # Group keys must have one type on both sides: the two sides are hash
+    # partitioned independently, and INT and BIGINT values hash differently.
+    q = _vector_arrays(queries.select("qid", "vector", *[F.col(g).cast("int").alias(g) for g in group]), "qid")
+    d = _vector_arrays(index.select("id", "vector", *[F.col(g).cast("int").alias(g) for g in group]), "id")
     cand = q.groupBy(*group).cogroup(d.groupBy(*group)).applyInPandas(_block_top_k(k), KNN_SCHEMA)
     return top_k_per_group(cand, ["qid"], [F.desc("search_score"), F.asc("id")], k)
 

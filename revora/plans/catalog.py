@@ -93,3 +93,65 @@ def faq_conflicting_answers(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("id_count") >= 2)
         .withColumn("conflicting", F.col("distinct_answers") > 1)
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+COMPACT_CHANGE_LOG_SQL = """
+SELECT DISTINCT id, change_type, version, changed_at, product, description
+FROM (SELECT *, max(version) OVER (PARTITION BY id) AS top FROM product_changes)
+WHERE version = top
+"""
+
+_MERGED_STATE_SQL = """
+WITH events AS (
+  SELECT id, {a}, {b}, 0 AS version, 'insert' AS change_type FROM {snapshot}
+  UNION ALL
+  SELECT id, {a}, {b}, version, change_type FROM {log}
+  WHERE change_type IN ('insert', 'update', 'delete')
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) AS rn FROM events
+)
+SELECT id, {a}, {b}, version FROM ranked WHERE rn = 1 AND change_type <> 'delete'
+"""
+
+MERGE_PRODUCT_CHANGES_SQL = _MERGED_STATE_SQL.format(
+    a="product", b="description", snapshot="catalog_products", log="product_changes"
+)
+MERGE_FAQ_CHANGES_SQL = _MERGED_STATE_SQL.format(
+    a="question", b="answer", snapshot="faq_entries", log="faq_changes"
+)
+
+CATALOG_SNAPSHOT_DIFF_SQL = f"""
+WITH new AS ({MERGE_PRODUCT_CHANGES_SQL})
+SELECT coalesce(o.id, n.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       o.product AS old_product, o.description AS old_description,
+       n.product AS new_product, n.description AS new_description
+FROM catalog_products o FULL OUTER JOIN new n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL
+   OR o.product IS DISTINCT FROM n.product OR o.description IS DISTINCT FROM n.description
+"""
+
+_KEY_SQL = "trim(regexp_replace(lower(nfc_normalize({c})), '\\s+', ' ', 'g'))"
+
+CATALOG_DUPLICATE_NAMES_SQL = f"""
+SELECT {_KEY_SQL.format(c='product')} AS name,
+       count(DISTINCT id) AS id_count,
+       list_sort(list(DISTINCT id)) AS ids,
+       count(DISTINCT description) AS distinct_descriptions
+FROM catalog_products
+GROUP BY 1
+HAVING count(DISTINCT id) >= 2
+"""
+
+FAQ_CONFLICTING_ANSWERS_SQL = f"""
+SELECT {_KEY_SQL.format(c='question')} AS normalized_question,
+       count(DISTINCT id) AS id_count,
+       list_sort(list(DISTINCT id)) AS ids,
+       count(DISTINCT {_KEY_SQL.format(c='answer')}) AS distinct_answers,
+       count(DISTINCT {_KEY_SQL.format(c='answer')}) > 1 AS conflicting
+FROM faq_entries
+GROUP BY 1
+HAVING count(DISTINCT id) >= 2
+"""

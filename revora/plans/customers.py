@@ -41,3 +41,21 @@ def customer_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lookup tool answered for every customer id seen in the reviews."""
     requests = read_table(spark, base_dir, "product_reviews").select("customer_id")
     return lookup_customers(requests, read_table(spark, base_dir, "shoppers"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+CUSTOMER_ORDER_COUNTS_SQL = """
+SELECT s.customer_id,
+       coalesce(p.n, 0) AS derived_order_count,
+       s.order_count AS exported_order_count,
+       CASE WHEN s.order_count IS NULL THEN NULL ELSE coalesce(p.n, 0) = s.order_count END AS counts_agree
+FROM shoppers s
+LEFT JOIN (SELECT customer_id, count(DISTINCT order_id) AS n FROM purchases GROUP BY customer_id) p
+  ON p.customer_id = s.customer_id
+"""
+
+CUSTOMER_LOOKUP_SQL = """
+SELECT s.customer_id, s.first_name, s.last_name, s.order_count
+FROM shoppers s
+WHERE s.customer_id IN (SELECT customer_id FROM product_reviews WHERE customer_id IS NOT NULL)
+"""

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revora.functions import analysis as A
-from revora.functions.generation import fix_grammar_text, translate_words, with_extractive_summary
+from revora.functions.generation import SENTENCE_SPLIT, fix_grammar_text, translate_words, with_extractive_summary
 from revora.functions.lexicon import DEFAULT_REASON_INSTRUCTION
-from revora.functions.text import prompt_concat, strip_ws
+from revora.functions.text import normalise_key, prompt_concat, strip_ws
 from revora.operators import inference as I
 from revora.operators import reviews as R
+from revora.operators.ordering import top_k_per_group
 from revora.sources.tables import read_table
 
 SENTIMENT_INSTRUCTIONS = (
@@ -119,3 +120,24 @@ def generate_text(spark: SparkSession, base_dir: str, model: str = "template-rep
     prompted = rows.select("review_id", instruction.alias("instruction"))
     answered = I.query_model(prompted, "instruction", model)
     return answered.select("review_id", "instruction", "model", F.col("answer").alias("generated_text"), "error")
+
+
+def product_summaries_by_sentence(spark: SparkSession, base_dir: str, per_product: int = 3) -> DataFrame:
+    """Summary of all reviews of a product: the sentences (normalised) that
+    the most reviews of that product contain, most frequent first.
+
+    Sentences are counted per (product, sentence) with map-side partial
+    aggregation, so a product with a third of all reviews is still spread
+    over its many sentence keys; only the top rows per product are kept.
+    """
+    analysed = R.with_product(_clean(spark, base_dir).select("review_id", "review_text"))
+    sentences = analysed.where(F.col("product").isNotNull()).select(
+        "review_id", "product",
+        F.explode(F.array_distinct(F.split(F.trim("review_text"), SENTENCE_SPLIT))).alias("sentence"),
+    )
+    keyed = sentences.withColumn("_key", normalise_key("sentence")).where(F.col("_key").rlike(r"[\p{L}\p{N}]"))
+    counts = keyed.groupBy("product", "_key").agg(
+        F.countDistinct("review_id").alias("reviews"), F.min("sentence").alias("sentence")
+    )
+    top = top_k_per_group(counts, ["product"], [F.desc("reviews"), F.asc("_key")], per_product)
+    return top.select("product", F.col("rank").cast("int").alias("rank"), "sentence", "reviews")

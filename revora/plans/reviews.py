@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revora.functions import analysis as A
-from revora.functions.lexicon import DEFAULT_REASON_INSTRUCTION
+from revora.functions.lexicon import DEFAULT_REASON_INSTRUCTION, PRODUCT_CATEGORIES
+from revora.functions.lexicon import NEGATIVE_CUES as L_NEGATIVE
+from revora.functions.lexicon import NEGATORS as L_NEGATORS
+from revora.functions.lexicon import NEUTRAL_CUES as L_NEUTRAL
+from revora.functions.lexicon import POSITIVE_CUES as L_POSITIVE
 from revora.functions.masking import mask_text
 from revora.functions.text import normalise_key, prompt_concat, strip_ws
 from revora.operators import reviews as R
@@ -24,8 +28,11 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "product_reviews")
 
 
-def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.clean_reviews_only(_raw(spark, base_dir))
+def _clean(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    return R.clean_reviews_only(_raw(spark, base_dir), columns)
+
+
+TEXT_ONLY = ("review_text",)
 
 
 def clean_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,17 +48,17 @@ def clean_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 def review_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentiment of the latest row of every review id, NULL for NULL text."""
-    latest = R.latest_reviews(_raw(spark, base_dir)).select("review_id", "review_text")
+    latest = R.latest_reviews(_raw(spark, base_dir), TEXT_ONLY).select("review_id", "review_text")
     return R.with_sentiment(latest).select("review_id", "sentiment")
 
 
 def review_product_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean(spark, base_dir).select("review_id", "review_text")
+    clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     return R.with_product(clean, count=True).select("review_id", "product", "mention_count")
 
 
 def review_dissatisfaction_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean(spark, base_dir).select("review_id", "review_text")
+    clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     return R.with_analysis(clean, product=False).select("review_id", "sentiment", "reasons")
 
 
@@ -59,7 +66,7 @@ def analyze_review(spark: SparkSession, base_dir: str) -> DataFrame:
     """The analysis struct per clean review, through the SQL function
     ``analyze_review`` that this job registers for SQL callers."""
     A.ensure_registered(spark)
-    clean = _clean(spark, base_dir).select("review_id", "review_text")
+    clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     return clean.select("review_id", F.expr("analyze_review(review_text)").alias("analysis"))
 
 
@@ -75,8 +82,9 @@ def sentiment_preview(spark: SparkSession, base_dir: str, n: int = 10) -> DataFr
     )
 
 
-def _analysed(spark: SparkSession, base_dir: str, reasons: bool = False) -> DataFrame:
-    clean = _clean(spark, base_dir).select("review_id", "review_date", "customer_id", "review_text")
+def _analysed(spark: SparkSession, base_dir: str, reasons: bool = False,
+              columns: tuple[str, ...] = TEXT_ONLY) -> DataFrame:
+    clean = _clean(spark, base_dir, columns).select("review_id", *columns)
     return R.with_analysis(clean, reasons=reasons)
 
 
@@ -136,7 +144,7 @@ def reason_counts_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_product_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentiment counts per product and the day each review was written."""
     return (
-        _analysed(spark, base_dir).where(F.col("product").isNotNull())
+        _analysed(spark, base_dir, columns=("review_date", "review_text")).where(F.col("product").isNotNull())
         .groupBy("review_date", "product").agg(*_sentiment_counts(None))
     )
 
@@ -160,7 +168,7 @@ def customer_review_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_customer_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every clean review with its author's profile, unknown authors kept."""
-    clean = _clean(spark, base_dir).select("review_id", "customer_id", "review_text")
+    clean = _clean(spark, base_dir, ("customer_id", "review_text")).select("review_id", "customer_id", "review_text")
     shoppers = read_table(spark, base_dir, "shoppers").select(
         "customer_id", "first_name", "last_name", "order_count"
     )
@@ -170,7 +178,7 @@ def review_customer_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def link_product_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean(spark, base_dir).select("review_id", "review_text")
+    clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     analysed = R.with_product(clean)
     linked = link_products(analysed, read_table(spark, base_dir, "catalog_products"))
     return linked.select("review_id", "product", "product_id", "description")
@@ -178,7 +186,7 @@ def link_product_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised texts shared by at least two reviews."""
-    clean = _clean(spark, base_dir).select("review_id", "review_text")
+    clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     return (
         clean.groupBy(normalise_key("review_text").alias("normalized_text"))
         .agg(F.countDistinct("review_id").alias("review_count"), F.min("review_id").alias("first_review_id"))
@@ -225,7 +233,7 @@ def enrich_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def mask_sensitive_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean(spark, base_dir).select("review_id", "review_text")
+    clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     masked, count = mask_text("review_text")
     return clean.select("review_id", masked.alias("masked_text"), count.alias("masked_count"))
 
@@ -250,13 +258,13 @@ def export_masked_reviews(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def classify_reviews(spark: SparkSession, base_dir: str, labels: list[str] | None = None) -> DataFrame:
-    clean = _clean(spark, base_dir).select("review_id", "review_text")
+    clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     return clean.select("review_id", A.classify_topic("review_text", labels).alias("topic"))
 
 
 def build_review_prompts(spark: SparkSession, base_dir: str,
                          instruction: str = DEFAULT_REASON_INSTRUCTION) -> DataFrame:
-    clean = _clean(spark, base_dir).select("review_id", "review_text")
+    clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     return clean.select("review_id", prompt_concat(instruction, "review_text").alias("prompt"))
 
 
@@ -298,7 +306,9 @@ def approx_distinct_reviewers_per_product(spark: SparkSession, base_dir: str,
                                           relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct reviewers per product: fixed-size
     sketches are merged map-side, so no customer list is ever gathered."""
-    analysed = R.with_product(_clean(spark, base_dir).select("review_id", "customer_id", "review_text"))
+    analysed = R.with_product(
+        _clean(spark, base_dir, ("customer_id", "review_text")).select("review_id", "customer_id", "review_text")
+    )
     return (
         analysed.where(F.col("product").isNotNull())
         .groupBy("product")
@@ -308,3 +318,124 @@ def approx_distinct_reviewers_per_product(spark: SparkSession, base_dir: str,
 
 def customer_first_names(shoppers: DataFrame) -> DataFrame:
     return shoppers.select("customer_id", strip_ws("first_name").alias("first_name"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+def _words(ws) -> str:
+    return ", ".join("'" + w + "'" for w in ws)
+
+
+_LATEST_REVIEWS_SQL = """
+SELECT review_id, review_date, customer_id, review_text, loaded_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY review_id ORDER BY loaded_at DESC, review_text DESC NULLS LAST,
+        review_date DESC, customer_id DESC) AS rn
+      FROM product_reviews)
+WHERE rn = 1
+"""
+
+_CLEAN_REVIEWS_SQL = f"""
+SELECT * FROM ({_LATEST_REVIEWS_SQL})
+WHERE review_text IS NOT NULL AND regexp_matches(review_text, '[\\p{{L}}\\p{{N}}]')
+"""
+
+CLEAN_REVIEWS_SQL = f"""
+SELECT c.*, c.customer_id IN (SELECT customer_id FROM shoppers) IS TRUE AS is_known_customer
+FROM ({_CLEAN_REVIEWS_SQL}) c
+"""
+
+REVIEW_CUSTOMER_JOIN_SQL = f"""
+SELECT c.review_id, c.customer_id, c.review_text, s.first_name, s.last_name, s.order_count
+FROM ({_CLEAN_REVIEWS_SQL}) c LEFT JOIN shoppers s ON s.customer_id = c.customer_id
+"""
+
+BUILD_REVIEW_PROMPTS_SQL = f"""
+SELECT review_id, '{DEFAULT_REASON_INSTRUCTION}' || review_text AS prompt FROM ({_CLEAN_REVIEWS_SQL})
+"""
+
+_SENTIMENT_OF_TOKENS_SQL = f"""
+CASE WHEN t IS NULL THEN NULL
+     WHEN len(list_filter(t, lambda x: x IN ({_words(L_NEUTRAL)}))) > 0 THEN 'neutral'
+     WHEN coalesce(list_sum(list_transform(t, lambda x, i:
+            (CASE WHEN x IN ({_words(L_POSITIVE)}) THEN 1 WHEN x IN ({_words(L_NEGATIVE)}) THEN -1 ELSE 0 END)
+            * (CASE WHEN (i > 1 AND t[i - 1] IN ({_words(L_NEGATORS)}))
+                      OR (i > 2 AND t[i - 2] IN ({_words(L_NEGATORS)})) THEN -1 ELSE 1 END))), 0) > 0
+          THEN 'positive'
+     WHEN coalesce(list_sum(list_transform(t, lambda x, i:
+            (CASE WHEN x IN ({_words(L_POSITIVE)}) THEN 1 WHEN x IN ({_words(L_NEGATIVE)}) THEN -1 ELSE 0 END)
+            * (CASE WHEN (i > 1 AND t[i - 1] IN ({_words(L_NEGATORS)}))
+                      OR (i > 2 AND t[i - 2] IN ({_words(L_NEGATORS)})) THEN -1 ELSE 1 END))), 0) < 0
+          THEN 'negative'
+     ELSE 'neutral' END
+"""
+
+_TOKENS_SQL = "regexp_extract_all(lower(nfc_normalize(review_text)), '[\\p{L}\\p{N}]+')"
+
+REVIEW_SENTIMENT_SQL = f"""
+SELECT review_id, {_SENTIMENT_OF_TOKENS_SQL} AS sentiment
+FROM (SELECT review_id, {_TOKENS_SQL} AS t FROM ({_LATEST_REVIEWS_SQL}))
+"""
+
+SENTIMENT_LABEL_AGREEMENT_SQL = f"""
+SELECT l.sentiment AS label, s.sentiment AS predicted, count(*) AS label_count
+FROM review_labels l LEFT JOIN ({REVIEW_SENTIMENT_SQL}) s ON s.review_id = l.review_id
+GROUP BY 1, 2
+"""
+
+_CATEGORY_NAMES = sorted(
+    [n for pt, en in PRODUCT_CATEGORIES.items() for n in (pt, *en)], key=len, reverse=True
+)
+_CATEGORY_CASE = "CASE " + " ".join(
+    f"WHEN lower(m[1]) = '{n}' THEN '{pt}'" for pt, en in PRODUCT_CATEGORIES.items() for n in (pt, *en)
+) + " END"
+_MENTION_RE = (
+    "(?:^|[^\\p{L}\\p{N}])(?i:(" + "|".join(_CATEGORY_NAMES) + ")) ([A-Z][A-Z0-9]{2,3})(?:[^\\p{L}\\p{N}]|$)"
+)
+
+_ANALYSED_SQL = f"""
+SELECT review_id, review_date, customer_id,
+       CASE WHEN m[2] IS NOT NULL AND m[2] <> '' THEN {_CATEGORY_CASE} || ' ' || m[2] END AS product,
+       {_SENTIMENT_OF_TOKENS_SQL} AS sentiment
+FROM (SELECT review_id, review_date, customer_id, {_TOKENS_SQL} AS t,
+             regexp_extract(nfc_normalize(review_text), '{_MENTION_RE}', ['c', 'code']) AS mm
+      FROM ({_CLEAN_REVIEWS_SQL})) x,
+     LATERAL (SELECT [mm['c'], mm['code']] AS m)
+"""
+
+PRODUCT_SENTIMENT_BREAKDOWN_SQL = f"""
+SELECT product, sentiment, count(DISTINCT review_id) AS review_count
+FROM ({_ANALYSED_SQL}) WHERE product IS NOT NULL GROUP BY 1, 2
+"""
+
+PRODUCT_SENTIMENT_RATES_SQL = f"""
+SELECT product, positive, negative, neutral, positive + negative + neutral AS total,
+       negative / (positive + negative + neutral) AS negative_share
+FROM (SELECT product,
+             count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+             count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+             count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
+      FROM ({_ANALYSED_SQL}) WHERE product IS NOT NULL GROUP BY 1)
+"""
+
+DAILY_PRODUCT_SENTIMENT_SQL = f"""
+SELECT review_date, product,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
+FROM ({_ANALYSED_SQL}) WHERE product IS NOT NULL GROUP BY 1, 2
+"""
+
+PRODUCT_MENTION_COUNTS_SQL = f"""
+SELECT product, review_count, CAST(row_number() OVER (ORDER BY review_count DESC, product) AS INTEGER) AS rank
+FROM (SELECT product, count(DISTINCT review_id) AS review_count FROM ({_ANALYSED_SQL})
+      WHERE product IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10
+"""
+
+CUSTOMER_REVIEW_HISTORY_SQL = f"""
+SELECT customer_id, count(*) AS review_count,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative_count,
+       min(review_date) AS first_review_date, max(review_date) AS last_review_date,
+       customer_id IN (SELECT customer_id FROM shoppers) AS is_known_customer
+FROM ({_ANALYSED_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

@@ -130,7 +130,7 @@ def similar_products_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _negative_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = R.clean_reviews_only(read_table(spark, base_dir, "product_reviews")).select(
+    clean = R.clean_reviews_only(read_table(spark, base_dir, "product_reviews"), ("review_text",)).select(
         "review_id", "review_text"
     )
     return R.with_sentiment(clean).where(F.col("sentiment") == "negative")
@@ -164,7 +164,7 @@ def recommend_alternatives_for_complaints(spark: SparkSession, base_dir: str) ->
 
 def text_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cosine between each review and the description of the product it names."""
-    clean = R.clean_reviews_only(read_table(spark, base_dir, "product_reviews")).select(
+    clean = R.clean_reviews_only(read_table(spark, base_dir, "product_reviews"), ("review_text",)).select(
         "review_id", "review_text"
     )
     linked = link_products(R.with_product(clean), read_table(spark, base_dir, "catalog_products")).where(
@@ -274,7 +274,9 @@ def review_product_knn_approx(spark: SparkSession, base_dir: str, k: int = 5, nl
     catalog = read_table(spark, base_dir, "catalog_products")
     n = catalog.count()
     nlist = nlist or max(1, round(math.sqrt(n)))
-    nprobe = min(nlist, nprobe or max(1, math.ceil(nlist / 4)))
+    # Default probe depth measured for recall >= 0.9 on this score (raw token
+    # counts, where shared function words weigh heavily): a third of the cells.
+    nprobe = min(nlist, nprobe or max(min(nlist, 3), math.ceil(nlist / 3)))
     negatives = _negative_reviews(spark, base_dir).select("review_id", "review_text")
     nearest = approx_knn_by_text(negatives, "review_text", catalog, product_index(spark, base_dir), k,
                                  nlist, nprobe)

@@ -34,13 +34,16 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
 }
 CORRUPT = "_corrupt_record"
+# The CSV parser already yields NULL for an unquoted empty field; a sentinel
+# null marker keeps a quoted empty field ("") as an empty string.
+READ_OVERRIDES = {"nullValue": "\u0000<null>\u0000", "emptyValue": ""}
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantined records) of one table's CSV files."""
     schema = SCHEMAS[table] + f", {CORRUPT} STRING"
     raw = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_OPTIONS).options(**READ_OVERRIDES)
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
         .schema(schema).csv(folder)
         .withColumn("_file", F.input_file_name())

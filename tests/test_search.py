@@ -61,6 +61,25 @@ def test_knn_join_matches_brute_force(spark, k, blocks):
         assert [(i, s) for _, i, s in sorted(by_q[qid])] == expected, qid
 
 
+def test_knn_join_with_many_partitions(spark):
+    # Without adaptive coalescing every cogroup key must meet its partner
+    # across several shuffle partitions.
+    docs = list(enumerate(_texts(80, 5), start=1))
+    queries = [(i, t) for i, t in enumerate(_texts(60, 6), start=1) if t is not None]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        q = with_token_vector(spark.createDataFrame(queries, "qid long, text string"), "text", "vector")
+        got = S.knn_join(q, _index(spark, docs), 2, query_block_rows=7, index_block_rows=9).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(got) == 2 * len(queries)
+    by_q = {}
+    for r in got:
+        by_q.setdefault(r["qid"], []).append((r["rank"], r["id"], r["search_score"]))
+    for qid, text in queries:
+        assert [(i, s) for _, i, s in sorted(by_q[qid])] == B.top_k(text, docs, 2)
+
+
 def test_single_search_null_empty_and_zero(spark):
     index = _index(spark, [(1, "tela boa"), (2, "bateria ruim")])
     assert S.search_one(spark, index, None, ["text"], 1).count() == 0
