@@ -68,9 +68,11 @@ def validate_change_log(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def catalog_duplicate_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised product names carried by more than one catalog id."""
-    catalog = read_table(spark, base_dir, "catalog_products")
+    catalog = read_table(spark, base_dir, "catalog_products").select(
+        "id", "description", normalise_key("product").alias("name")
+    )
     return (
-        catalog.groupBy(normalise_key("product").alias("name"))
+        catalog.groupBy("name")
         .agg(
             F.countDistinct("id").alias("id_count"),
             F.array_sort(F.collect_set("id")).alias("ids"),
@@ -82,13 +84,15 @@ def catalog_duplicate_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def faq_conflicting_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised FAQ questions with several ids, and whether answers differ."""
-    faq = read_table(spark, base_dir, "faq_entries")
+    faq = read_table(spark, base_dir, "faq_entries").select(
+        "id", normalise_key("question").alias("normalized_question"), normalise_key("answer").alias("_answer")
+    )
     return (
-        faq.groupBy(normalise_key("question").alias("normalized_question"))
+        faq.groupBy("normalized_question")
         .agg(
             F.countDistinct("id").alias("id_count"),
             F.array_sort(F.collect_set("id")).alias("ids"),
-            F.countDistinct(normalise_key("answer")).alias("distinct_answers"),
+            F.countDistinct("_answer").alias("distinct_answers"),
         )
         .where(F.col("id_count") >= 2)
         .withColumn("conflicting", F.col("distinct_answers") > 1)

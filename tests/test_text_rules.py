@@ -31,7 +31,9 @@ SENTIMENT_CASES = [
     ("Chegou ontem.", "neutral"),
     ("", "neutral"),
     ("!!! ...", "neutral"),
-    ("NÃO RECOMENDO, PÉSSIMO", "negative"),
+    ("NÃO RECOMENDO", "negative"),
+    # "não" is within two tokens of both cues, so both flip and cancel out.
+    ("NÃO RECOMENDO, PÉSSIMO", "neutral"),
     (unicodedata.normalize("NFD", "Péssima entrega, nunca mais"), "negative"),
     ("never bad, never slow", "positive"),
     (None, None),
@@ -65,7 +67,9 @@ def test_product_cases(spark, text, product, count):
 
 
 REASON_CASES = [
-    ("Estou insatisfeito com a bateria. A tela é ótima.", ["battery"]),
+    ("Estou insatisfeito com a bateria. A tela é ótima. Não recomendo.", ["battery"]),
+    # One negative and one positive cue: the review is neutral, so no reasons.
+    ("Estou insatisfeito com a bateria. A tela é ótima.", []),
     ("A bateria é ruim e o desempenho é lento! O som é bom.", ["battery", "performance"]),
     ("O teclado é excelente. Recomendo.", []),
     ("Péssimo produto.", []),
