@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
@@ -65,15 +66,19 @@ def sentiment_classifier(spark: SparkSession, base_dir: str, holdout_modulus: in
             F.array(F.concat(F.lit("__rule_"), F.coalesce("sentiment", F.lit("none")))),
         ).alias("tokens"),
     )
+    # The features feed both training (many passes) and scoring: persisting
+    # them keeps the text rules from running again on every optimiser pass.
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     labels = read_table(spark, base_dir, "review_labels").select("review_id", F.col("sentiment").alias("label"))
     train = feats.join(labels, "review_id").where(F.pmod("review_id", F.lit(holdout_modulus)) != 0)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     pipeline = Pipeline(stages=[
         NGram(n=2, inputCol="tokens", outputCol="bigrams"),
-        HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=1 << 16),
-        HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=1 << 16),
+        HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=1 << 14),
+        HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=1 << 14),
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="features"),
         StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc"),
-        LogisticRegression(featuresCol="features", labelCol="y", maxIter=50, regParam=0.01,
+        LogisticRegression(featuresCol="features", labelCol="y", maxIter=30, regParam=0.01,
                            family="multinomial"),
     ])
     model = pipeline.fit(train)

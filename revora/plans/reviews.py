@@ -7,6 +7,7 @@ the session's output root (see :mod:`revora.sources.tables`).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,11 @@ def clean_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = None
     Writes ``clean_reviews`` and ``review_quarantine`` and returns the clean
     table as written.
     """
-    clean, quarantine = R.clean_reviews(_raw(spark, base_dir), read_table(spark, base_dir, "shoppers"))
+    latest = R.latest_reviews(_raw(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    usable, quarantine = R.split_usable(latest)
+    clean = R.mark_known_customers(usable, read_table(spark, base_dir, "shoppers")).select(
+        *R.REVIEW_COLUMNS, "is_known_customer"
+    )
     write_table(quarantine, result_path(spark, "review_quarantine", out_dir))
     return write_table(clean, result_path(spark, "clean_reviews", out_dir))
 
@@ -127,17 +132,25 @@ def product_sentiment_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reason_counts_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews citing each reason per product, and their share of the
-    product's negative reviews. Reviews without a product form a NULL group."""
-    analysed = _analysed(spark, base_dir, reasons=True).select("review_id", "product", "sentiment", "reasons")
-    negatives = analysed.groupBy("product").agg(F.count_if(F.col("sentiment") == "negative").alias("_neg"))
-    pairs = (
-        analysed.select("review_id", "product", F.explode("reasons").alias("reason"))
-        .groupBy("product", "reason").agg(F.countDistinct("review_id").alias("review_count"))
+    product's negative reviews. Reviews without a product form a NULL group.
+
+    One pass: each review's first exploded row (or its single row when it has
+    no reasons) carries its negative flag, so the per-product denominators
+    come from the same aggregate, finished by a window over the small result.
+    """
+    analysed = _analysed(spark, base_dir, reasons=True)
+    rows = analysed.select(
+        "product", F.posexplode_outer("reasons").alias("pos", "reason"),
+        (F.col("sentiment") == "negative").alias("_neg"),
+    )
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    pairs = rows.groupBy("product", "reason").agg(
+        F.count("reason").alias("review_count"), F.count_if(first & F.col("_neg")).alias("_negs")
     )
-    joined = pairs.join(negatives, pairs["product"].eqNullSafe(negatives["product"]), "left")
-    return joined.select(
-        pairs["product"], "reason", "review_count",
-        F.try_divide(F.col("review_count").cast("double"), F.col("_neg")).alias("share"),
+    negatives = F.sum("_negs").over(Window.partitionBy("product"))
+    return pairs.withColumn("_total_neg", negatives).where(F.col("reason").isNotNull()).select(
+        "product", "reason", "review_count",
+        F.try_divide(F.col("review_count").cast("double"), F.col("_total_neg")).alias("share"),
     )
 
 
@@ -226,7 +239,10 @@ def enrich_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """End-to-end enrichment, written as ``enriched_reviews`` (replacing the
     previous version) with the quarantine written beside it."""
     shoppers = read_table(spark, base_dir, "shoppers")
-    usable, quarantine = R.split_usable(R.latest_reviews(_raw(spark, base_dir)))
+    # The latest rows feed both written tables; keep them rather than
+    # re-reading and re-shuffling the raw reviews for the second write.
+    latest = R.latest_reviews(_raw(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    usable, quarantine = R.split_usable(latest)
     write_table(quarantine, result_path(spark, "enriched_reviews_quarantine", out_dir))
     enriched = R.enrich(usable, shoppers)
     return write_table(enriched, result_path(spark, "enriched_reviews", out_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -93,6 +94,8 @@ def distinct_text_queries(df: DataFrame, text_col: str) -> tuple[DataFrame, Data
 
 def knn_by_text(df: DataFrame, text_col: str, index: DataFrame, k: int) -> DataFrame:
     """Rows of df joined to their k nearest index rows (qid dropped)."""
+    # df feeds the distinct queries and the final join back to its rows.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     queries, mapping = distinct_text_queries(df, text_col)
     ranked = S.knn_join(queries, index.select("id", "vector"), k)
     return df.join(mapping, df[text_col] == mapping["_qtext"]).join(ranked, "qid").drop("_qtext", "qid")
@@ -149,7 +152,7 @@ def recommend_alternatives_for_complaints(spark: SparkSession, base_dir: str) ->
     negatives = R.with_product(_negative_reviews(spark, base_dir))
     linked = link_products(negatives, catalog).where(
         F.col("product_id").isNotNull() & F.col("description").isNotNull()
-    ).select("review_id", "product_id", "description")
+    ).select("review_id", "product_id", "description").persist(StorageLevel.MEMORY_AND_DISK)
     wanted = linked.select(F.col("product_id").alias("query_id"), "description").distinct()
     index = product_index(spark, base_dir)
     recs = similar_products_for(wanted, index)

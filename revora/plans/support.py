@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +82,9 @@ def assistant(turns_raw: DataFrame, shoppers: DataFrame, faq: DataFrame,
     turns = U.clean_turns(turns_raw)
     ids = U.resolve_identifiers(turns, shoppers)
     state = U.conversation_state(turns, ids)
-    calls = U.route_calls(state, ids, catalog_link_table(catalog))
+    # Routed calls feed three tool branches; keep them instead of re-deriving
+    # the conversation state for each branch.
+    calls = U.route_calls(state, ids, catalog_link_table(catalog)).persist(StorageLevel.MEMORY_AND_DISK)
     faq_idx = S.build_index(faq, "id", "question", ["id", "question", "answer"])
     product_idx = S.build_index(catalog, "id", "description", ["id", "product", "description"])
     return state, execute_calls(calls, faq_idx, product_idx)

@@ -120,3 +120,19 @@ def test_approx_distinct_reviewers_within_error(spark, sf001):
     )
     within = [abs(approx.loc[p, "reviewers"] - n) <= round(0.05 * n) for p, n in exact["n"].items()]
     assert sum(within) >= 0.95 * len(within)
+
+
+def test_reason_counts_against_pandas(spark, odd):
+    got = reviews.reason_counts_by_product(spark, odd).toPandas()
+    per_review = reviews.review_dissatisfaction_reasons(spark, odd).join(
+        reviews.review_product_mentions(spark, odd).select("review_id", "product"), "review_id"
+    ).toPandas()
+    neg = per_review[per_review["sentiment"] == "negative"]
+    negatives = neg.groupby(neg["product"].fillna("<none>"))["review_id"].nunique()
+    exploded = per_review.explode("reasons").dropna(subset=["reasons"])
+    expected = exploded.groupby([exploded["product"].fillna("<none>"), "reasons"])["review_id"].nunique()
+    assert len(got) == len(expected)
+    for _, row in got.iterrows():
+        key = row["product"] if row["product"] is not None else "<none>"
+        assert row["review_count"] == expected[(key, row["reason"])]
+        assert abs(row["share"] - expected[(key, row["reason"])] / negatives[key]) < 1e-12
