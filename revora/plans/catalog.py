@@ -137,10 +137,16 @@ WHERE o.id IS NULL OR n.id IS NULL
    OR o.product IS DISTINCT FROM n.product OR o.description IS DISTINCT FROM n.description
 """
 
-_KEY_SQL = "trim(regexp_replace(lower(nfc_normalize({c})), '\\s+', ' ', 'g'))"
+# Unicode White_Space: ASCII controls, NEL and every separator (\p{Z}).
+WHITE_SPACE_RUN_SQL = "[\\t\\n\\x0B\\f\\r\\x85\\p{Z}]+"
+
+
+def _key_sql(c: str) -> str:
+    return "trim(regexp_replace(lower(nfc_normalize(" + c + ")), '" + WHITE_SPACE_RUN_SQL + "', ' ', 'g'))"
+
 
 CATALOG_DUPLICATE_NAMES_SQL = f"""
-SELECT {_KEY_SQL.format(c='product')} AS name,
+SELECT {_key_sql('product')} AS name,
        count(DISTINCT id) AS id_count,
        list_sort(list(DISTINCT id)) AS ids,
        count(DISTINCT description) AS distinct_descriptions
@@ -150,11 +156,11 @@ HAVING count(DISTINCT id) >= 2
 """
 
 FAQ_CONFLICTING_ANSWERS_SQL = f"""
-SELECT {_KEY_SQL.format(c='question')} AS normalized_question,
+SELECT {_key_sql('question')} AS normalized_question,
        count(DISTINCT id) AS id_count,
        list_sort(list(DISTINCT id)) AS ids,
-       count(DISTINCT {_KEY_SQL.format(c='answer')}) AS distinct_answers,
-       count(DISTINCT {_KEY_SQL.format(c='answer')}) > 1 AS conflicting
+       count(DISTINCT {_key_sql('answer')}) AS distinct_answers,
+       count(DISTINCT {_key_sql('answer')}) > 1 AS conflicting
 FROM faq_entries
 GROUP BY 1
 HAVING count(DISTINCT id) >= 2

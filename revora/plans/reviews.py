@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revora.functions import analysis as A
-from revora.functions.lexicon import DEFAULT_REASON_INSTRUCTION, PRODUCT_CATEGORIES
+from revora.functions.lexicon import ASPECT_WORDS, DEFAULT_REASON_INSTRUCTION, PRODUCT_CATEGORIES
 from revora.functions.lexicon import NEGATIVE_CUES as L_NEGATIVE
 from revora.functions.lexicon import NEGATORS as L_NEGATORS
 from revora.functions.lexicon import NEUTRAL_CUES as L_NEUTRAL
@@ -22,6 +22,7 @@ from revora.functions.text import normalise_key, prompt_concat, strip_ws
 from revora.operators import reviews as R
 from revora.operators.linking import link_products
 from revora.operators.ordering import global_row_number
+from revora.plans.catalog import WHITE_SPACE_RUN_SQL
 from revora.sources.tables import read_table, result_path, write_table
 
 
@@ -455,3 +456,69 @@ SELECT customer_id, count(*) AS review_count,
        customer_id IN (SELECT customer_id FROM shoppers) AS is_known_customer
 FROM ({_ANALYSED_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
+
+FOLLOWUP_QUEUE_SQL = f"""
+SELECT a.review_id, a.customer_id, a.review_date, CAST(coalesce(s.order_count, 0) AS INTEGER) AS order_count,
+       row_number() OVER (ORDER BY coalesce(s.order_count, 0) DESC, a.review_date, a.review_id) AS priority
+FROM ({_ANALYSED_SQL}) a LEFT JOIN shoppers s ON s.customer_id = a.customer_id
+WHERE a.sentiment = 'negative'
+"""
+
+CUSTOMER_VALUE_AT_RISK_SQL = f"""
+WITH neg AS (
+  SELECT customer_id, count(*) AS negative_reviews, max(review_date) AS last_negative_date
+  FROM ({_ANALYSED_SQL}) WHERE sentiment = 'negative' AND customer_id IS NOT NULL GROUP BY 1
+), orders AS (
+  SELECT customer_id, count(DISTINCT order_id) AS orders,
+         sum(amount) FILTER (WHERE status = 'delivered') AS delivered
+  FROM purchases GROUP BY 1
+)
+SELECT n.customer_id, n.negative_reviews, coalesce(o.orders, 0) AS orders,
+       coalesce(o.delivered, 0.0) AS delivered_amount, n.last_negative_date
+FROM neg n LEFT JOIN orders o ON o.customer_id = n.customer_id
+WHERE n.customer_id IN (SELECT customer_id FROM shoppers)
+"""
+
+SENTIMENT_PREVIEW_SQL = f"""
+SELECT review_id, review_date, customer_id, review_text, {_SENTIMENT_OF_TOKENS_SQL} AS sentiment
+FROM (SELECT *, {_TOKENS_SQL} AS t FROM ({_CLEAN_REVIEWS_SQL}) ORDER BY review_id LIMIT 10)
+"""
+
+DUPLICATE_REVIEW_TEXTS_SQL = f"""
+SELECT trim(regexp_replace(lower(nfc_normalize(review_text)), '{WHITE_SPACE_RUN_SQL}', ' ', 'g')) AS normalized_text,
+       count(DISTINCT review_id) AS review_count, min(review_id) AS first_review_id
+FROM ({_CLEAN_REVIEWS_SQL}) GROUP BY 1 HAVING count(DISTINCT review_id) >= 2
+"""
+
+_HITS = ", ".join(
+    f"len(list_filter(t, lambda x: x IN ({_words(ws)}))) AS h{i}" for i, ws in enumerate(ASPECT_WORDS.values())
+)
+_BEST = "greatest(" + ", ".join(f"h{i}" for i in range(len(ASPECT_WORDS))) + ")"
+CLASSIFY_REVIEWS_SQL = f"""
+SELECT review_id,
+       CASE WHEN {_BEST} = 0 THEN NULL
+            {" ".join(f"WHEN h{i} = {_BEST} THEN '{a}'" for i, a in enumerate(ASPECT_WORDS))} END AS topic
+FROM (SELECT review_id, {_HITS} FROM (SELECT review_id, {_TOKENS_SQL} AS t FROM ({_CLEAN_REVIEWS_SQL})))
+"""
+
+_ASPECT_OF_WORD = "CASE " + " ".join(
+    f"WHEN w IN ({_words(ws)}) THEN '{a}'" for a, ws in ASPECT_WORDS.items()
+) + " END"
+_NEGATIVE_SENTENCE = f"""len(list_filter(list_transform(st, lambda x, i:
+    (CASE WHEN x IN ({_words(L_POSITIVE)}) THEN 1 WHEN x IN ({_words(L_NEGATIVE)}) THEN -1 ELSE 0 END)
+    * (CASE WHEN (i > 1 AND st[i - 1] IN ({_words(L_NEGATORS)}))
+              OR (i > 2 AND st[i - 2] IN ({_words(L_NEGATORS)})) THEN -1 ELSE 1 END)), lambda p: p < 0)) > 0"""
+
+REVIEW_DISSATISFACTION_REASONS_SQL = f"""
+SELECT review_id, sentiment,
+       CASE WHEN sentiment = 'negative' THEN
+         coalesce(list_sort(list_distinct(list_filter(flatten(list_transform(
+           list_filter(list_transform(regexp_split_to_array(lower(nfc_normalize(review_text)), '[.!?\\r\\n]'),
+                                      lambda s: regexp_extract_all(s, '[\\p{{L}}\\p{{N}}]+')),
+                       lambda st: {_NEGATIVE_SENTENCE}),
+           lambda st: list_transform(st, lambda w: {_ASPECT_OF_WORD}))), lambda a: a IS NOT NULL))),
+           CAST([] AS VARCHAR[]))
+       ELSE CAST([] AS VARCHAR[]) END AS reasons
+FROM (SELECT review_id, review_text, {_SENTIMENT_OF_TOKENS_SQL} AS sentiment
+      FROM (SELECT *, {_TOKENS_SQL} AS t FROM ({_CLEAN_REVIEWS_SQL})))
+"""

@@ -34,6 +34,13 @@ CASES = [
     ("daily_product_sentiment", reviews.daily_product_sentiment, reviews.DAILY_PRODUCT_SENTIMENT_SQL),
     ("product_mention_counts", reviews.product_mention_counts, reviews.PRODUCT_MENTION_COUNTS_SQL),
     ("customer_review_history", reviews.customer_review_history, reviews.CUSTOMER_REVIEW_HISTORY_SQL),
+    ("followup_queue", reviews.followup_queue, reviews.FOLLOWUP_QUEUE_SQL),
+    ("customer_value_at_risk", reviews.customer_value_at_risk, reviews.CUSTOMER_VALUE_AT_RISK_SQL),
+    ("sentiment_preview", reviews.sentiment_preview, reviews.SENTIMENT_PREVIEW_SQL),
+    ("duplicate_review_texts", reviews.duplicate_review_texts, reviews.DUPLICATE_REVIEW_TEXTS_SQL),
+    ("classify_reviews", reviews.classify_reviews, reviews.CLASSIFY_REVIEWS_SQL),
+    ("review_dissatisfaction_reasons", reviews.review_dissatisfaction_reasons,
+     reviews.REVIEW_DISSATISFACTION_REASONS_SQL),
 ]
 
 
