@@ -141,12 +141,13 @@ WHERE o.id IS NULL OR n.id IS NULL
 WHITE_SPACE_RUN_SQL = "[\\t\\n\\x0B\\f\\r\\x85\\p{Z}]+"
 
 
-def _key_sql(c: str) -> str:
+def key_sql(c: str) -> str:
+    """Reference-SQL form of the normalised comparison key."""
     return "trim(regexp_replace(lower(nfc_normalize(" + c + ")), '" + WHITE_SPACE_RUN_SQL + "', ' ', 'g'))"
 
 
 CATALOG_DUPLICATE_NAMES_SQL = f"""
-SELECT {_key_sql('product')} AS name,
+SELECT {key_sql('product')} AS name,
        count(DISTINCT id) AS id_count,
        list_sort(list(DISTINCT id)) AS ids,
        count(DISTINCT description) AS distinct_descriptions
@@ -156,11 +157,11 @@ HAVING count(DISTINCT id) >= 2
 """
 
 FAQ_CONFLICTING_ANSWERS_SQL = f"""
-SELECT {_key_sql('question')} AS normalized_question,
+SELECT {key_sql('question')} AS normalized_question,
        count(DISTINCT id) AS id_count,
        list_sort(list(DISTINCT id)) AS ids,
-       count(DISTINCT {_key_sql('answer')}) AS distinct_answers,
-       count(DISTINCT {_key_sql('answer')}) > 1 AS conflicting
+       count(DISTINCT {key_sql('answer')}) AS distinct_answers,
+       count(DISTINCT {key_sql('answer')}) > 1 AS conflicting
 FROM faq_entries
 GROUP BY 1
 HAVING count(DISTINCT id) >= 2

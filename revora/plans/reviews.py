@@ -22,7 +22,7 @@ from revora.functions.text import normalise_key, prompt_concat, strip_ws
 from revora.operators import reviews as R
 from revora.operators.linking import link_products
 from revora.operators.ordering import global_row_number
-from revora.plans.catalog import WHITE_SPACE_RUN_SQL
+from revora.plans.catalog import WHITE_SPACE_RUN_SQL, key_sql as _key_sql
 from revora.sources.tables import read_table, result_path, write_table
 
 
@@ -522,3 +522,27 @@ SELECT review_id, sentiment,
 FROM (SELECT review_id, review_text, {_SENTIMENT_OF_TOKENS_SQL} AS sentiment
       FROM (SELECT *, {_TOKENS_SQL} AS t FROM ({_CLEAN_REVIEWS_SQL})))
 """
+
+# A trailing letter or digit after the code is captured (not excluded), so a
+# valid mention is one whose third group is empty; the separator after a code
+# is never consumed and can start the next mention.
+_MENTION_COUNT_RE = (
+    "(?:^|[^\\p{L}\\p{N}])(?i:(" + "|".join(_CATEGORY_NAMES) + ")) ([A-Z][A-Z0-9]{2,3})([\\p{L}\\p{N}]?)"
+)
+
+REVIEW_PRODUCT_MENTIONS_SQL = f"""
+SELECT a.review_id, a.product,
+       CAST(len(list_filter(regexp_extract_all(nfc_normalize(c.review_text), '{_MENTION_COUNT_RE}', 3),
+                            lambda g: g = '')) AS INTEGER) AS mention_count
+FROM ({_ANALYSED_SQL}) a JOIN ({_CLEAN_REVIEWS_SQL}) c ON c.review_id = a.review_id
+"""
+
+LINK_PRODUCT_MENTIONS_SQL = f"""
+WITH names AS (
+  SELECT {_key_sql('product')} AS name, id, description,
+         row_number() OVER (PARTITION BY {_key_sql('product')} ORDER BY id) AS rn
+  FROM catalog_products
+)
+SELECT a.review_id, a.product, n.id AS product_id, n.description
+FROM ({_ANALYSED_SQL}) a LEFT JOIN names n ON n.rn = 1 AND n.name = {_key_sql('a.product')}
+"""

@@ -41,6 +41,8 @@ CASES = [
     ("classify_reviews", reviews.classify_reviews, reviews.CLASSIFY_REVIEWS_SQL),
     ("review_dissatisfaction_reasons", reviews.review_dissatisfaction_reasons,
      reviews.REVIEW_DISSATISFACTION_REASONS_SQL),
+    ("review_product_mentions", reviews.review_product_mentions, reviews.REVIEW_PRODUCT_MENTIONS_SQL),
+    ("link_product_mentions", reviews.link_product_mentions, reviews.LINK_PRODUCT_MENTIONS_SQL),
 ]
 
 
