@@ -9,6 +9,7 @@ session's checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,24 +77,29 @@ def write_versioned(df: DataFrame, path: str) -> DataFrame:
     """Write a table whose new content may derive from its previous content.
 
     Spark cannot overwrite a folder it is reading, so each write goes to a new
-    ``v=<id>`` folder and the table is always read from the latest one named
-    in the small ``_current`` pointer file written last.
+    ``v=<id>`` folder, and a new entry under ``_commits`` (named by time, never
+    overwritten) publishes it after the data is complete. Readers take the
+    latest commit, so an interrupted write leaves the previous version in
+    place.
     """
     spark = df.sparkSession
     version = uuid.uuid4().hex
     target = f"{path}/v={version}"
     df.write.mode("errorifexists").parquet(target)
-    spark.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("overwrite").text(
-        f"{path}/_current"
-    )
+    commit = f"{time.time_ns():020d}-{version}"
+    spark.createDataFrame([(commit, version)], "commit STRING, version STRING").coalesce(1).write.mode(
+        "errorifexists"
+    ).json(f"{path}/_commits/{commit}")
     return spark.read.parquet(target)
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest committed version of a table written by write_versioned."""
     try:
-        rows = spark.read.text(f"{path}/_current").take(1)
+        commits = spark.read.schema("commit STRING, version STRING").json(f"{path}/_commits/*")
     except Exception:
         return None
-    if not rows:
+    latest = commits.orderBy(commits["commit"].desc()).take(1)
+    if not latest:
         return None
-    return spark.read.parquet(f"{path}/v={rows[0][0]}")
+    return spark.read.parquet(f"{path}/v={latest[0]['version']}")
