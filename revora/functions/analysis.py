@@ -4,36 +4,30 @@ Each rule (sentiment, product mention, dissatisfaction reasons, topic) is a
 builder that returns SQL expression text over an input expression. The same
 text backs the DataFrame helpers (through ``F.expr``) and the SQL functions
 registered by :func:`register_sql_functions`, so SQL callers and DataFrame
-jobs can never disagree. All of it runs in the JVM; only NFC composition of
-texts that contain combining marks goes through a small Arrow UDF.
+jobs can never disagree. All of it runs in the JVM, including the Unicode NFC
+composition of texts that contain combining marks.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revora.functions import lexicon as L
 
 SENTIMENTS = ("positive", "negative", "neutral")
 TOKEN_RE = r"[\p{L}\p{N}]+"
 SENTENCE_BREAK_RE = r"[.!?\r\n]"
-NFC_FUNCTION = "revora_nfc"
 ANALYSIS_TYPE = "struct<product:string,sentiment:string,reasons:array<string>>"
 
 
-def _nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else None)
-
-
-# Marked non-deterministic only so that the optimizer never copies it into a
-# pushed-down filter: it then runs once per row instead of once per use.
-nfc_batch = F.pandas_udf(_nfc, T.StringType()).asNondeterministic()
+# Unicode NFC composition runs in the JVM through ICU4J, which Spark ships
+# for its collations: the static Normalizer.compose(String, boolean) is called
+# with reflect(), so no row ever leaves the JVM and the expression can sit in
+# persistent SQL functions. Only texts with a combining mark can change.
+ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 def _quote_list(words: Sequence[str]) -> str:
@@ -45,7 +39,10 @@ def _raw(pattern: str) -> str:
 
 
 def nfc_sql(x: str) -> str:
-    return f"coalesce({NFC_FUNCTION}(CASE WHEN ({x}) RLIKE {_raw(r'\p{M}')} THEN ({x}) END), ({x}))"
+    return (
+        f"CASE WHEN ({x}) RLIKE {_raw(r'\p{M}')} "
+        f"THEN reflect('{ICU_NORMALIZER}', 'compose', ({x}), false) ELSE ({x}) END"
+    )
 
 
 def norm_sql(x: str) -> str:
@@ -61,9 +58,9 @@ def polarity_sql(toks: str, v: str = "t") -> str:
     """Per token of an array: +1 / -1 for a positive / negative cue, 0 otherwise,
     flipped when a negator is among the preceding tokens."""
     # Each token is zipped with the tokens 1..window places before it, so the
-    # lambda only reads its own struct (Spark forbids Python UDF inputs, such
-    # as NFC text, inside lambda bodies). concat() keeps the zip's field names
-    # positional even when the tokens are a named lambda variable.
+    # lambda only reads its own struct and never re-evaluates the token array
+    # per element. concat() keeps the zip's field names positional even when
+    # the tokens are a named lambda variable.
     negs = _quote_list(L.NEGATORS)
     window = range(1, L.NEGATION_WINDOW + 1)
     shifted = ", ".join(
@@ -176,12 +173,11 @@ def analyze_sql(x: str) -> str:
 # ---------------------------------------------------------------- registration
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Register the NFC helper and the analysis functions for SQL callers.
+    """Register the analysis functions for SQL callers.
 
     ``analyze_review(text)`` returns the product/sentiment/reasons struct;
     ``review_sentiment(text)`` and ``review_product(text)`` return one field.
     """
-    spark.udf.register(NFC_FUNCTION, nfc_batch)
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION analyze_review(text STRING) "
         f"RETURNS {ANALYSIS_TYPE} RETURN {analyze_sql('analyze_review.text')}"

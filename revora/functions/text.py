@@ -1,10 +1,9 @@
 """Column-level text normalisation and tokenisation.
 
 Everything here returns a ``Column`` built from Spark's own functions, so it
-runs inside the JVM and stays in whole-stage code generation. The one
-exception is Unicode NFC composition, which Spark SQL lacks: it runs in an
-Arrow-batched pandas UDF that only ever receives the rare texts holding a
-combining mark (every other row is sent as NULL and passes through).
+runs inside the JVM. Unicode NFC composition, which Spark SQL lacks as a
+function, calls ICU4J (shipped with Spark) through ``reflect`` and only for
+the rare texts that hold a combining mark.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revora.functions.analysis import nfc_batch
+from revora.functions.analysis import ICU_NORMALIZER
 
 # A token is a maximal run of Unicode letters and digits.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -26,13 +25,14 @@ def col_of(c: Column | str) -> Column:
 
 
 def nfc(c: Column | str) -> Column:
-    """Unicode NFC form of a string column.
+    """Unicode NFC form of a string column, composed in the JVM by ICU4J.
 
     Only strings containing a combining mark can change under NFC, so only
-    those are shipped to Python; the rest keep their value unchanged.
+    those are composed; the rest keep their value unchanged.
     """
     c = col_of(c)
-    return F.coalesce(nfc_batch(F.when(c.rlike(COMBINING_MARK), c)), c)
+    composed = F.reflect(F.lit(ICU_NORMALIZER), F.lit("compose"), c, F.lit(False))
+    return F.when(c.rlike(COMBINING_MARK), composed).otherwise(c)
 
 
 def lower_nfc(c: Column | str) -> Column:

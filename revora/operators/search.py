@@ -78,7 +78,7 @@ def query_weights_sql(param: str) -> str:
     Written without subqueries so that it can read a SQL function parameter;
     it is evaluated once, in a one-row derived table (see search_one_sql).
     """
-    toks = A.tokens_sql(f"lower({param})")
+    toks = A.tokens_sql(A.norm_sql(param))
     uniq = f"array_distinct({toks})"
     counts = f"transform({uniq}, qt -> CAST(size(filter({toks}, qy -> qy = qt)) AS DOUBLE))"
     norm = f"sqrt(aggregate({counts}, CAST(0 AS DOUBLE), (qa, qx) -> qa + qx * qx))"
@@ -121,14 +121,12 @@ def search_one_sql(index: str, param: str, columns: Sequence[str], k: int,
 def search_one(spark: SparkSession, index: DataFrame, query: str | None, columns: Sequence[str], k: int,
                band: tuple[float, float] | None = None, final_k: int | None = None) -> DataFrame:
     """DataFrame form of :func:`search_one_sql` for a Python string query."""
-    import unicodedata
-
     view = f"_revora_index_{uuid.uuid4().hex[:12]}"
     index.createOrReplaceTempView(view)
     if query is None:
         return spark.sql(search_one_sql(view, "CAST(NULL AS STRING)", columns, k, band, final_k))
     sql = search_one_sql(view, ":q", columns, k, band, final_k)
-    return spark.sql(sql, args={"q": unicodedata.normalize("NFC", query)})
+    return spark.sql(sql, args={"q": query})
 
 
 # --------------------------------------------------------- many queries (kNN)

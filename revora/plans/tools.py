@@ -2,15 +2,14 @@
 
 The three tools become persistent SQL table functions in a namespace, each
 with a comment saying when to use it, so an assistant or an analyst can call
-them with a literal (``SELECT * FROM ns.consultar_faq('...')``) or a column
-(``SELECT * FROM requests r, LATERAL ns.consultar_cliente(r.id)``). Function
+them, after ``USE ns``, with a literal (``SELECT * FROM consultar_faq('...')``)
+or a column (``SELECT * FROM requests r, LATERAL consultar_cliente(r.id)``). Function
 bodies are plain SQL over tables registered in the same namespace; Spark
 inlines them into the caller's plan, so filters reach the scans.
 
-Persistent SQL functions cannot call session-scoped Python functions, so the
-tool bodies tokenise the query text without NFC composition; callers that
-may send decomposed accents should compose them first (the DataFrame forms
-in :mod:`revora.plans.search` do).
+The bodies use only built-in SQL (NFC composition included, through ICU4J),
+so they are valid persistent functions. Spark resolves table functions only
+by bare name: call them after ``USE <namespace>``.
 """
 
 from __future__ import annotations
