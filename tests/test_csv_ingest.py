@@ -15,6 +15,7 @@ def test_values_round_trip_and_bad_records_quarantined(spark, scratch):
     folder = os.path.join(scratch, "csv_reviews")
     os.makedirs(folder, exist_ok=True)
     nfd = unicodedata.normalize("NFD", "câmera")
+    # Made-up review records, including deliberately malformed ones.
     body = (
         '1,2024-01-02,10,"  Padded, with comma  ",2024-01-03 04:05:06.123456\n'
         '2,2024-01-02,,"He said ""ótimo""\nsecond line 😍",2024-01-03 04:05:06.000001\n'

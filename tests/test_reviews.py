@@ -21,6 +21,7 @@ def _raw(spark, rows):
 
 
 def test_latest_row_rules(spark):
+    # Made-up reviews and customers for the test.
     rows = [
         (1, D0, 10, "antigo", T0),
         (1, D0, 10, "novo b", T0 + dt.timedelta(days=1)),

@@ -39,6 +39,7 @@ def test_clean_turns_resolves_resends(spark):
 
 
 def test_identifiers_found_unknown_ambiguous(spark):
+    # Made-up chat turns and taxpayer-style numbers for the test.
     turns = U.clean_turns(_turns(spark, [
         (1, 1, "user", "meu cpf é 000.111.222-33", 0),
         (1, 2, "user", "ou 00011122244 talvez", 1),

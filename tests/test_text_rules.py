@@ -98,6 +98,7 @@ def test_topic_ties_and_errors(spark):
         A.classify_topic("t", ["battery", "price"])
 
 
+# Made-up e-mails, phones, taxpayer numbers and addresses for the test.
 MASK_CASES = [
     ("fale com joao.silva@mail.com.br hoje", "fale com [EMAIL] hoje", 1),
     ("ligue (11) 91234-5678 ou (21)3456-7890", "ligue [PHONE] ou [PHONE]", 2),
