@@ -162,3 +162,14 @@ def usage_counts(calls: DataFrame) -> DataFrame:
         F.count_if(F.size("result_ids") > 0).alias("with_results"),
         F.count_if(F.col("error").isNotNull()).alias("errors"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+CLEAN_CHAT_TURNS_SQL = """
+SELECT conv_id, turn, role, text, sent_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY conv_id, turn ORDER BY (text IS NULL), sent_at, text, role) AS rn
+  FROM chat_turns)
+WHERE rn = 1
+"""

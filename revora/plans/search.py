@@ -16,7 +16,8 @@ from revora.functions.vectors import MODEL_ID, cosine, round_score, with_token_v
 from revora.operators import reviews as R
 from revora.operators import search as S
 from revora.operators.linking import link_products
-from revora.operators.support import clean_turns
+from revora.operators.support import CLEAN_CHAT_TURNS_SQL, clean_turns
+from revora.plans.reviews import CLEAN_REVIEWS_SQL, LINK_PRODUCT_MENTIONS_SQL, REVIEW_SENTIMENT_SQL
 from revora.sources.tables import read_table, result_path, write_table
 
 DEFAULT_QUESTION = "Qual o prazo de devolução?"
@@ -284,3 +285,83 @@ def review_product_knn_approx(spark: SparkSession, base_dir: str, k: int = 5, nl
     nearest = approx_knn_by_text(negatives, "review_text", catalog, product_index(spark, base_dir), k,
                                  nlist, nprobe)
     return nearest.select("review_id", "id", "search_score", F.col("rank").cast("int"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). The
+# all-pairs products below are a statement of the result for checking only;
+# the Spark jobs above never build pair lists.
+def _token_counts_sql(source: str, key: str, text: str) -> str:
+    return (
+        f"SELECT k, tok, count(*) AS n FROM (SELECT {key} AS k, "
+        f"unnest(regexp_extract_all(lower(nfc_normalize({text})), '[\\p{{L}}\\p{{N}}]+')) AS tok "
+        f"FROM ({source})) GROUP BY ALL"
+    )
+
+
+def _top_k_sql(queries: str, docs: str, k: int) -> str:
+    """(qid, id, search_score, rank) over queries (qid, text) and docs (id, text)."""
+    return f"""
+WITH qc AS ({_token_counts_sql(queries, 'qid', 'text')}),
+     dc AS ({_token_counts_sql(docs, 'id', 'text')}),
+     qn AS (SELECT k, sqrt(sum(n * n)) AS norm FROM qc GROUP BY k),
+     dn AS (SELECT k, sqrt(sum(n * n)) AS norm FROM dc GROUP BY k),
+     dots AS (SELECT qc.k AS qid, dc.k AS id, sum(qc.n * dc.n) AS dot
+              FROM qc JOIN dc ON qc.tok = dc.tok GROUP BY ALL),
+     pairs AS (SELECT q.qid, d.id FROM (SELECT qid FROM ({queries})) q, (SELECT id FROM ({docs})) d),
+     scored AS (
+       SELECT p.qid, p.id,
+              round(CASE WHEN qn.norm IS NULL OR dn.norm IS NULL THEN 0.0
+                         ELSE coalesce(dots.dot, 0) / (qn.norm * dn.norm) END, 6) AS search_score
+       FROM pairs p LEFT JOIN dots ON dots.qid = p.qid AND dots.id = p.id
+       LEFT JOIN qn ON qn.k = p.qid LEFT JOIN dn ON dn.k = p.id)
+SELECT qid, id, search_score,
+       CAST(row_number() OVER (PARTITION BY qid ORDER BY search_score DESC, id) AS INTEGER) AS rank
+FROM scored QUALIFY rank <= {k}
+"""
+
+
+REVIEW_PRODUCT_KNN_SQL = f"""
+SELECT qid AS review_id, id, search_score, rank FROM ({_top_k_sql(
+    "SELECT c.review_id AS qid, c.review_text AS text FROM (" + CLEAN_REVIEWS_SQL + ") c "
+    "JOIN (" + REVIEW_SENTIMENT_SQL + ") s ON s.review_id = c.review_id WHERE s.sentiment = 'negative'",
+    "SELECT id, description AS text FROM catalog_products", 5)})
+"""
+
+SIMILAR_PRODUCTS_BATCH_SQL = f"""
+SELECT query_id, id, search_score, CAST(rn AS INTEGER) AS rank
+FROM (SELECT qid AS query_id, id, search_score,
+             row_number() OVER (PARTITION BY qid ORDER BY search_score DESC, id) AS rn
+      FROM ({_top_k_sql("SELECT id AS qid, description AS text FROM catalog_products WHERE description IS NOT NULL",
+                        "SELECT id, description AS text FROM catalog_products", 10)})
+      WHERE search_score BETWEEN 0.003 AND 0.99)
+WHERE rn <= 3
+"""
+
+FAQ_LOOKUP_BATCH_SQL = f"""
+WITH turns AS ({CLEAN_CHAT_TURNS_SQL}),
+     best AS ({_top_k_sql(
+         "SELECT conv_id * 1000000 + turn AS qid, text FROM (" + CLEAN_CHAT_TURNS_SQL + ") "
+         "WHERE role = 'user' AND text IS NOT NULL",
+         "SELECT id, question AS text FROM faq_entries", 1)})
+SELECT t.conv_id, t.turn, f.id, f.question, f.answer, b.search_score
+FROM turns t JOIN best b ON b.qid = t.conv_id * 1000000 + t.turn JOIN faq_entries f ON f.id = b.id
+"""
+
+TEXT_SIMILARITY_SQL = f"""
+WITH linked AS (
+  SELECT l.review_id, l.product_id, l.description, c.review_text
+  FROM ({LINK_PRODUCT_MENTIONS_SQL}) l JOIN ({CLEAN_REVIEWS_SQL}) c ON c.review_id = l.review_id
+  WHERE l.product_id IS NOT NULL),
+     rc AS ({_token_counts_sql("SELECT * FROM linked", 'review_id', 'review_text')}),
+     dc AS ({_token_counts_sql("SELECT DISTINCT product_id, description FROM linked", 'product_id', 'description')}),
+     rn AS (SELECT k, sqrt(sum(n * n)) AS norm FROM rc GROUP BY k),
+     dn AS (SELECT k, sqrt(sum(n * n)) AS norm FROM dc GROUP BY k),
+     dots AS (SELECT l.review_id, sum(rc.n * dc.n) AS dot FROM linked l
+              JOIN rc ON rc.k = l.review_id JOIN dc ON dc.k = l.product_id AND dc.tok = rc.tok GROUP BY ALL)
+SELECT l.review_id, l.product_id,
+       CASE WHEN l.description IS NULL THEN NULL
+            WHEN rn.norm IS NULL OR dn.norm IS NULL THEN 0.0
+            ELSE round(coalesce(d.dot, 0) / (rn.norm * dn.norm), 6) END AS similarity
+FROM linked l LEFT JOIN dots d ON d.review_id = l.review_id
+LEFT JOIN rn ON rn.k = l.review_id LEFT JOIN dn ON dn.k = l.product_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from revora.operators import search as S
 from revora.operators import support as U
+from revora.operators.support import CLEAN_CHAT_TURNS_SQL
 from revora.operators.linking import catalog_link_table
 from revora.plans import search as P
 from revora.sources.tables import read_table, result_path, write_table
@@ -183,14 +184,3 @@ def support_assistant_batch(spark: SparkSession, base_dir: str, out_dir: str | N
     write_table(U.trace(calls), result_path(spark, "support_tool_trace", out_dir))
     replies = answers(state, calls, shoppers, faq, catalog)
     return write_table(replies, result_path(spark, "support_answers", out_dir))
-
-
-# Reference SQL (DuckDB, tables registered as views under their names).
-CLEAN_CHAT_TURNS_SQL = """
-SELECT conv_id, turn, role, text, sent_at
-FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY conv_id, turn ORDER BY (text IS NULL), sent_at, text, role) AS rn
-  FROM chat_turns)
-WHERE rn = 1
-"""

@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from revora.plans import catalog, customers, reviews, support
+from revora.plans import catalog, customers, reviews, search, support
 
 TABLES = ("product_reviews", "review_labels", "shoppers", "purchases", "catalog_products",
           "product_changes", "faq_entries", "faq_changes", "chat_turns")
@@ -43,6 +43,10 @@ CASES = [
      reviews.REVIEW_DISSATISFACTION_REASONS_SQL),
     ("review_product_mentions", reviews.review_product_mentions, reviews.REVIEW_PRODUCT_MENTIONS_SQL),
     ("link_product_mentions", reviews.link_product_mentions, reviews.LINK_PRODUCT_MENTIONS_SQL),
+    ("review_product_knn", search.review_product_knn, search.REVIEW_PRODUCT_KNN_SQL),
+    ("similar_products_batch", search.similar_products_batch, search.SIMILAR_PRODUCTS_BATCH_SQL),
+    ("faq_lookup_batch", search.faq_lookup_batch, search.FAQ_LOOKUP_BATCH_SQL),
+    ("text_similarity", search.text_similarity, search.TEXT_SIMILARITY_SQL),
 ]
 
 
