@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revora.operators import reviews as R
 from revora.operators import search as S
 from revora.operators import support as U
 from revora.operators.support import CLEAN_CHAT_TURNS_SQL
@@ -122,9 +123,11 @@ def answers(state: DataFrame, calls: DataFrame, shoppers: DataFrame, faq: DataFr
             catalog: DataFrame) -> DataFrame:
     """Reply per user turn, grounded in the tool results of that turn.
 
-    A turn that asks for something while no customer is identified gets a
-    request for the taxpayer number first; a turn whose tools found nothing
-    says the answer is unknown. Every reply cites only retrieved rows.
+    A user turn while no customer is identified gets a request for the
+    taxpayer number first. Otherwise the reply comes from that turn's tool
+    results (customer, similar products, FAQ answer), or acknowledges a
+    complaint analysed with the review rules (product and reasons), or says
+    the answer is unknown. Every reply cites only retrieved or derived rows.
     """
     per_tool = calls.groupBy("conv_id", "turn").agg(
         F.max(F.when(F.col("tool") == U.TOOL_CUSTOMER, F.element_at("result_ids", 1))).alias("_cust"),
@@ -141,28 +144,32 @@ def answers(state: DataFrame, calls: DataFrame, shoppers: DataFrame, faq: DataFr
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_pname"))),
                                       lambda s: s["_pname"]), ", ").alias("_sim_names"))
     )
-    user = state.where((F.col("role") == "user") & F.col("text").isNotNull())
+    user = R.with_analysis(state.where((F.col("role") == "user") & F.col("text").isNotNull()), "text")
     j = (
         user.join(per_tool, ["conv_id", "turn"], "left")
         .join(names, "_cust", "left")
         .join(answers_tbl, "_faq", "left")
         .join(sims, ["conv_id", "turn"], "left")
     )
-    has_tool = F.col("_cust").isNotNull() | F.col("_faq").isNotNull() | F.col("_sim").isNotNull()
+    complaint = (F.col("sentiment") == "negative") & F.coalesce(F.col("product"), F.col("last_product")).isNotNull()
     kind = (
-        F.when(F.col("_cust").isNotNull(), "customer_identified")
+        F.when(F.col("needs_identifier"), "ask_identifier")
+        .when(F.col("_cust").isNotNull(), "customer_identified")
         .when(F.col("_sim_names").isNotNull(), "similar_products")
         .when(F.col("_answer").isNotNull(), "faq")
-        .when(F.col("needs_identifier") & (has_tool | F.col("last_product").isNotNull()), "ask_identifier")
-        .when(F.col("_sim").isNotNull() | F.col("_sim_err").isNotNull() | F.col("_faq").isNotNull(), "unknown")
-        .when(F.col("needs_identifier"), "ask_identifier")
+        .when(complaint, "complaint_acknowledged")
         .otherwise("unknown")
     )
+    about = F.coalesce(F.col("product"), F.col("last_product"))
+    problems = F.when(F.size("reasons") > 0, F.concat(F.lit(" ("), F.array_join("reasons", ", "), F.lit(")")))
     reply = (
         F.when(kind == "customer_identified",
                F.concat(F.lit("Obrigado, "), F.coalesce("_first", F.lit("cliente")), F.lit("! Como posso ajudar?")))
         .when(kind == "similar_products", F.concat(F.lit("Produtos semelhantes: "), F.col("_sim_names"), F.lit(".")))
         .when(kind == "faq", F.col("_answer"))
+        .when(kind == "complaint_acknowledged",
+              F.concat(F.lit("Sinto muito pelo problema com o seu "), about, F.coalesce(problems, F.lit("")),
+                       F.lit(". Vou registrar a sua reclamação.")))
         .when(kind == "ask_identifier", F.lit("Para continuar, por favor informe o seu CPF."))
         .otherwise(F.lit("Desculpe, não sei a resposta para isso."))
     )

@@ -92,3 +92,31 @@ def test_trace_orders_steps(spark):
     assert [s["step"] for s in got[2]["steps"]] == [1, 2]
     assert got[2]["call_count"] == 2 and not got[2]["failed"]
     assert got[3]["failed"] and got[3]["steps"][0]["result_count"] == 0
+
+
+def test_five_turn_conversation_answers(spark):
+    # Made-up conversation, customer, catalog and FAQ for the test.
+    raw = _turns(spark, [
+        (9, 1, "user", "Olá, bom dia", 0),
+        (9, 2, "user", "Meu CPF é 000.111.222-33", 1),
+        (9, 3, "user", "Comprei um tablet KQ7 e a bateria é péssima", 2),
+        (9, 4, "user", "Pode recomendar algo parecido?", 3),
+        (9, 5, "user", "Como funciona a troca?", 4),
+    ])
+    catalog = spark.createDataFrame(
+        [(1, "tablet KQ7", "Tablet leve com tela grande e bateria de longa duração"),
+         (2, "tablet ZZ9", "Tablet leve com tela grande e bateria forte"),
+         (3, "teclado AB1", "Teclado mecânico silencioso")], SCHEMAS["catalog_products"])
+    faq = spark.createDataFrame(
+        [(10, "Como funciona a troca de produtos?", "Você pode trocar em até 7 dias."),
+         (11, "Como rastrear meu pedido?", "Use o aplicativo.")], SCHEMAS["faq_entries"])
+    from revora.plans.support import answers, assistant
+
+    state, calls = assistant(raw, _shoppers(spark), faq, catalog)
+    got = {r["turn"]: (r["answer_type"], r["answer"])
+           for r in answers(state, calls, _shoppers(spark), faq, catalog).collect()}
+    assert got[1][0] == "ask_identifier"
+    assert got[2][0] == "customer_identified" and "Ana" in got[2][1]
+    assert got[3][0] == "complaint_acknowledged" and "tablet KQ7" in got[3][1] and "battery" in got[3][1]
+    assert got[4][0] == "similar_products" and "tablet ZZ9" in got[4][1]
+    assert got[5][0] == "faq" and got[5][1] == "Você pode trocar em até 7 dias."
