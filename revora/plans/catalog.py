@@ -166,3 +166,34 @@ FROM faq_entries
 GROUP BY 1
 HAVING count(DISTINCT id) >= 2
 """
+
+_SUSPECT_SQL = """
+WITH pv AS (
+  SELECT id, version, count(*) AS copies, any_value(change_type) AS change_type,
+         max(CASE WHEN {text} IS NULL THEN 1 ELSE 0 END) AS null_text
+  FROM {log} GROUP BY id, version
+), ev AS (
+  SELECT id, version, change_type FROM pv WHERE change_type IN ('insert', 'update', 'delete')
+  UNION ALL SELECT id, 0, 'insert' FROM {snapshot}
+), tl AS (
+  SELECT *, lag(change_type) OVER (PARTITION BY id ORDER BY version) AS prev FROM ev
+)
+SELECT '{log}' AS source, id, version, 'replay' AS reason, copies FROM pv WHERE copies > 1
+UNION ALL
+SELECT '{log}', id, version, 'bad_change_type', 1 FROM pv
+WHERE change_type IS NULL OR change_type NOT IN ('insert', 'update', 'delete')
+UNION ALL
+SELECT '{log}', id, version, 'missing_text', 1 FROM pv
+WHERE change_type IN ('insert', 'update') AND null_text = 1
+UNION ALL
+SELECT '{log}', id, version, 'absent_key', 1 FROM tl
+WHERE change_type IN ('update', 'delete') AND (prev IS NULL OR prev NOT IN ('insert', 'update'))
+"""
+
+VALIDATE_CHANGE_LOG_SQL = (
+    "SELECT * FROM ("
+    + _SUSPECT_SQL.format(text="description", log="product_changes", snapshot="catalog_products")
+    + ") UNION ALL SELECT * FROM ("
+    + _SUSPECT_SQL.format(text="question", log="faq_changes", snapshot="faq_entries")
+    + ")"
+)

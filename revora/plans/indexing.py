@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from revora.operators import changes as C
 from revora.operators.indexing import refresh_index
 from revora.plans import search as P
-from revora.plans.catalog import FAQ_VALUES, PRODUCT_VALUES, merged_state
+from revora.plans.catalog import (
+    FAQ_VALUES,
+    MERGE_FAQ_CHANGES_SQL,
+    MERGE_PRODUCT_CHANGES_SQL,
+    PRODUCT_VALUES,
+    merged_state,
+)
 from revora.sources.tables import result_path, write_versioned
 
 
@@ -29,3 +35,17 @@ def faq_index_apply_changes(spark: SparkSession, base_dir: str, out_dir: str | N
     updated = refresh_index(prior, live, "question", FAQ_VALUES)
     written = write_versioned(updated, result_path(spark, "faq_index_live", out_dir))
     return written.select("id", "question", "answer", "reembedded")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+PRODUCT_INDEX_APPLY_CHANGES_SQL = f"""
+SELECT m.id, m.product, m.description,
+       (c.id IS NULL OR m.description IS DISTINCT FROM c.description) AS reembedded
+FROM ({MERGE_PRODUCT_CHANGES_SQL}) m LEFT JOIN catalog_products c ON c.id = m.id
+"""
+
+FAQ_INDEX_APPLY_CHANGES_SQL = f"""
+SELECT m.id, m.question, m.answer,
+       (f.id IS NULL OR m.question IS DISTINCT FROM f.question) AS reembedded
+FROM ({MERGE_FAQ_CHANGES_SQL}) m LEFT JOIN faq_entries f ON f.id = m.id
+"""

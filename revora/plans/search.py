@@ -365,3 +365,25 @@ SELECT l.review_id, l.product_id,
 FROM linked l LEFT JOIN dots d ON d.review_id = l.review_id
 LEFT JOIN rn ON rn.k = l.review_id LEFT JOIN dn ON dn.k = l.product_id
 """
+
+BUILD_FAQ_INDEX_SQL = f"""
+SELECT id, question, answer, sha256(question) AS text_hash, '{MODEL_ID}' AS model_id FROM faq_entries
+"""
+
+BUILD_PRODUCT_INDEX_SQL = f"""
+SELECT id, product, description, sha256(description) AS text_hash, '{MODEL_ID}' AS model_id
+FROM catalog_products
+"""
+
+FAQ_LOOKUP_SQL = f"""
+SELECT f.id, f.question, f.answer, b.search_score
+FROM ({_top_k_sql("SELECT 1 AS qid, '" + DEFAULT_QUESTION + "' AS text",
+                  "SELECT id, question AS text FROM faq_entries", 1)}) b
+JOIN faq_entries f ON f.id = b.id
+"""
+
+SIMILAR_PRODUCTS_SQL = f"""
+SELECT c.id, c.product, c.description, s.search_score
+FROM ({SIMILAR_PRODUCTS_BATCH_SQL}) s JOIN catalog_products c ON c.id = s.id
+WHERE s.query_id = (SELECT min(id) FROM catalog_products WHERE description IS NOT NULL)
+"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revora.plans.catalog import FAQ_VALUES, PRODUCT_VALUES
+from revora.plans.catalog import FAQ_VALUES, MERGE_FAQ_CHANGES_SQL, MERGE_PRODUCT_CHANGES_SQL, PRODUCT_VALUES
+from revora.plans.reviews import PRODUCT_SENTIMENT_BREAKDOWN_SQL
 from revora.sources.tables import read_table
 from revora.streaming import index_sync as X
 from revora.streaming import logs
@@ -61,3 +62,10 @@ def support_stream_answers(spark: SparkSession, base_dir: str, out_dir: str | No
         read_table(spark, base_dir, "catalog_products"), job, out_dir, max_files_per_trigger,
     )
     return SS.current_answers(spark, out)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): once
+# the whole log is consumed, the streams hold the batch results.
+STREAM_PRODUCT_SENTIMENT_COUNTS_SQL = PRODUCT_SENTIMENT_BREAKDOWN_SQL
+INDEX_SYNC_TRIGGERED_SQL = f"SELECT id, product, description FROM ({MERGE_PRODUCT_CHANGES_SQL})"
+FAQ_INDEX_SYNC_TRIGGERED_SQL = f"SELECT id, question, answer FROM ({MERGE_FAQ_CHANGES_SQL})"

@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from revora.plans import catalog, customers, reviews, search, support
+from revora.plans import catalog, customers, indexing, reviews, search, streams, support
 
 TABLES = ("product_reviews", "review_labels", "shoppers", "purchases", "catalog_products",
           "product_changes", "faq_entries", "faq_changes", "chat_turns")
@@ -47,6 +47,17 @@ CASES = [
     ("similar_products_batch", search.similar_products_batch, search.SIMILAR_PRODUCTS_BATCH_SQL),
     ("faq_lookup_batch", search.faq_lookup_batch, search.FAQ_LOOKUP_BATCH_SQL),
     ("text_similarity", search.text_similarity, search.TEXT_SIMILARITY_SQL),
+    ("validate_change_log", catalog.validate_change_log, catalog.VALIDATE_CHANGE_LOG_SQL),
+    ("product_index_apply_changes", indexing.product_index_apply_changes, indexing.PRODUCT_INDEX_APPLY_CHANGES_SQL),
+    ("faq_index_apply_changes", indexing.faq_index_apply_changes, indexing.FAQ_INDEX_APPLY_CHANGES_SQL),
+    ("index_sync_triggered", streams.index_sync_triggered, streams.INDEX_SYNC_TRIGGERED_SQL),
+    ("faq_index_sync_triggered", streams.faq_index_sync_triggered, streams.FAQ_INDEX_SYNC_TRIGGERED_SQL),
+    ("stream_product_sentiment_counts", streams.stream_product_sentiment_counts,
+     streams.STREAM_PRODUCT_SENTIMENT_COUNTS_SQL),
+    ("build_faq_index", search.build_faq_index, search.BUILD_FAQ_INDEX_SQL),
+    ("build_product_index", search.build_product_index, search.BUILD_PRODUCT_INDEX_SQL),
+    ("faq_lookup", search.faq_lookup, search.FAQ_LOOKUP_SQL),
+    ("similar_products", search.similar_products, search.SIMILAR_PRODUCTS_SQL),
 ]
 
 
