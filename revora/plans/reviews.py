@@ -402,10 +402,10 @@ GROUP BY 1, 2
 _CATEGORY_NAMES = sorted(
     [n for pt, en in PRODUCT_CATEGORIES.items() for n in (pt, *en)], key=len, reverse=True
 )
-_CATEGORY_CASE = "CASE " + " ".join(
+CATEGORY_CASE_SQL = _CATEGORY_CASE = "CASE " + " ".join(
     f"WHEN lower(m[1]) = '{n}' THEN '{pt}'" for pt, en in PRODUCT_CATEGORIES.items() for n in (pt, *en)
 ) + " END"
-_MENTION_RE = (
+MENTION_SQL_RE = _MENTION_RE = (
     "(?:^|[^\\p{L}\\p{N}])(?i:(" + "|".join(_CATEGORY_NAMES) + ")) ([A-Z][A-Z0-9]{2,3})(?:[^\\p{L}\\p{N}]|$)"
 )
 

@@ -387,3 +387,13 @@ SELECT c.id, c.product, c.description, s.search_score
 FROM ({SIMILAR_PRODUCTS_BATCH_SQL}) s JOIN catalog_products c ON c.id = s.id
 WHERE s.query_id = (SELECT min(id) FROM catalog_products WHERE description IS NOT NULL)
 """
+
+RECOMMEND_ALTERNATIVES_FOR_COMPLAINTS_SQL = f"""
+WITH neg AS (
+  SELECT l.review_id, l.product_id
+  FROM ({LINK_PRODUCT_MENTIONS_SQL}) l JOIN ({REVIEW_SENTIMENT_SQL}) s ON s.review_id = l.review_id
+  WHERE s.sentiment = 'negative' AND l.product_id IS NOT NULL AND l.description IS NOT NULL)
+SELECT n.review_id, n.product_id, r.id AS recommended_id, c.product AS recommended_product, r.search_score, r.rank
+FROM neg n JOIN ({SIMILAR_PRODUCTS_BATCH_SQL}) r ON r.query_id = n.product_id
+JOIN catalog_products c ON c.id = r.id
+"""

@@ -12,6 +12,7 @@ from revora.operators import support as U
 from revora.operators.support import CLEAN_CHAT_TURNS_SQL
 from revora.operators.linking import catalog_link_table
 from revora.plans import search as P
+from revora.plans.reviews import CATEGORY_CASE_SQL, MENTION_SQL_RE
 from revora.sources.tables import read_table, result_path, write_table
 
 
@@ -191,3 +192,41 @@ def support_assistant_batch(spark: SparkSession, base_dir: str, out_dir: str | N
     write_table(U.trace(calls), result_path(spark, "support_tool_trace", out_dir))
     replies = answers(state, calls, shoppers, faq, catalog)
     return write_table(replies, result_path(spark, "support_answers", out_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_IDENTIFIER_SQL_RE = "(?:^|[^0-9])([0-9]{3}\\.?[0-9]{3}\\.?[0-9]{3}-?[0-9]{2})(?:[^0-9]|$)"
+
+RESOLVE_CUSTOMER_IDENTIFIER_SQL = f"""
+WITH turns AS ({CLEAN_CHAT_TURNS_SQL}),
+ids AS (
+  SELECT conv_id, turn, regexp_replace(regexp_extract(text, '{_IDENTIFIER_SQL_RE}', 1), '[^0-9]', '', 'g') AS tax_digits
+  FROM turns WHERE role = 'user' AND text IS NOT NULL),
+owners AS (
+  SELECT regexp_replace(tax_id, '[^0-9]', '', 'g') AS tax_digits, count(DISTINCT customer_id) AS n,
+         min(customer_id) AS cid
+  FROM shoppers WHERE tax_id IS NOT NULL GROUP BY 1)
+SELECT i.conv_id, i.turn, i.tax_digits, CASE WHEN o.n = 1 THEN o.cid END AS customer_id,
+       CASE WHEN o.n IS NULL THEN 'unknown' WHEN o.n = 1 THEN 'found' ELSE 'ambiguous' END AS status
+FROM ids i LEFT JOIN owners o ON o.tax_digits = i.tax_digits
+WHERE i.tax_digits <> ''
+"""
+
+CONVERSATION_STATE_SQL = f"""
+WITH turns AS ({CLEAN_CHAT_TURNS_SQL}),
+found AS (SELECT conv_id, turn, customer_id FROM ({RESOLVE_CUSTOMER_IDENTIFIER_SQL}) WHERE status = 'found'),
+marked AS (
+  SELECT t.conv_id, t.turn, t.role, f.customer_id AS cid,
+         CASE WHEN t.role = 'user' AND m[2] IS NOT NULL AND m[2] <> '' THEN {CATEGORY_CASE_SQL} || ' ' || m[2] END AS prod
+  FROM turns t LEFT JOIN found f ON f.conv_id = t.conv_id AND f.turn = t.turn,
+       LATERAL (SELECT regexp_extract(nfc_normalize(t.text), '{MENTION_SQL_RE}', ['c', 'code']) AS mm),
+       LATERAL (SELECT [mm['c'], mm['code']] AS m)),
+carried AS (
+  SELECT conv_id, turn, role,
+         last_value(cid IGNORE NULLS) OVER w AS customer_id,
+         last_value(prod IGNORE NULLS) OVER w AS last_product
+  FROM marked
+  WINDOW w AS (PARTITION BY conv_id ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT conv_id, turn, role, customer_id, last_product, (role = 'user' AND customer_id IS NULL) AS needs_identifier
+FROM carried
+"""

@@ -58,6 +58,10 @@ CASES = [
     ("build_product_index", search.build_product_index, search.BUILD_PRODUCT_INDEX_SQL),
     ("faq_lookup", search.faq_lookup, search.FAQ_LOOKUP_SQL),
     ("similar_products", search.similar_products, search.SIMILAR_PRODUCTS_SQL),
+    ("recommend_alternatives_for_complaints", search.recommend_alternatives_for_complaints,
+     search.RECOMMEND_ALTERNATIVES_FOR_COMPLAINTS_SQL),
+    ("resolve_customer_identifier", support.resolve_customer_identifier, support.RESOLVE_CUSTOMER_IDENTIFIER_SQL),
+    ("conversation_state", support.conversation_state, support.CONVERSATION_STATE_SQL),
 ]
 
 
