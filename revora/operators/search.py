@@ -253,31 +253,35 @@ def ivf_knn_join(queries: DataFrame, index: DataFrame, centroids: DataFrame, pro
 
     ``centroids`` (cell, vector) and ``probe_queries`` (qid, vector) live in
     the clustering space; ``doc_cells`` (id, cell) assigns index rows to
-    cells. Large cells are split into blocks of at most ``cell_block_rows``
-    rows, so no cogroup grows with a hot cell. Scores are exact cosines of
-    the original vectors.
+    cells. Each cell is split into index blocks of at most
+    ``cell_block_rows`` rows and its probing queries into parts of about
+    ``query_block_rows``; an index row is copied only to the query parts of
+    its own cell, so shuffle volume follows the probes, not all queries.
+    Scores are exact cosines of the original vectors.
     """
     probes = knn_join(probe_queries, centroids.select(F.col("cell").alias("id"), "vector"), nprobe).select(
         "qid", F.col("id").alias("cell")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per cell (bounded by the number of cells): index blocks and
+    # query parts of every cell.
+    doc_sizes = doc_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
+    query_sizes = probes.groupBy("cell").agg(F.count(F.lit(1)).alias("_m"))
+    plan = doc_sizes.join(query_sizes, "cell", "inner").select(
+        "cell",
+        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(cell_block_rows))).cast("int").alias("_nb"),
+        F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(query_block_rows))).cast("int").alias("_np"),
     )
-    # One row per cell: bounded by the number of cells.
-    sizes = doc_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_n")).select(
-        "cell", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(cell_block_rows))).cast("int").alias("_nb")
-    )
-    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
-    n_q = queries.count()
-    parts = max(1, math.ceil(n_q * nprobe / query_block_rows))
     q = (
         queries.select("qid", "vector").join(probes, "qid")
-        .join(F.broadcast(sizes), "cell")
+        .join(F.broadcast(plan), "cell")
         .select("qid", "vector", "cell", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("cb"),
-                F.pmod(F.xxhash64("qid"), F.lit(parts)).alias("qp"))
+                F.pmod(F.xxhash64("qid"), F.col("_np")).alias("qp"))
     )
     d = (
         index.select("id", "vector").join(doc_cells, "id")
-        .join(F.broadcast(sizes), "cell")
+        .join(F.broadcast(plan), "cell")
         .select("id", "vector", "cell", F.pmod(F.xxhash64("id"), F.col("_nb")).alias("cb"),
-                F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("qp"))
+                F.explode(F.sequence(F.lit(0), F.col("_np") - 1)).alias("qp"))
     )
     return blocked_top_k(q, d, ["qp", "cell", "cb"], k)
 
