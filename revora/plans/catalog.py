@@ -40,6 +40,8 @@ def merge_product_changes(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def merge_faq_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current FAQ after upserting its change log; the state with tombstones is written as a new
+    version of ``faq_state``."""
     state = merged_state(spark, base_dir, "faq_entries", "faq_changes", FAQ_VALUES)
     written = write_versioned(state, result_path(spark, "faq_state", out_dir))
     return C.live_rows(written, FAQ_VALUES)

@@ -106,6 +106,7 @@ def translate_reviews(spark: SparkSession, base_dir: str, target: str = "en") ->
 
 
 def fix_grammar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean reviews with spacing, repeated words, sentence capitals and the final stop corrected."""
     clean = _clean(spark, base_dir).select("review_id", "review_text")
     return clean.select("review_id", fix_grammar_text(F.col("review_text")).alias("corrected_text"))
 

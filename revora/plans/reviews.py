@@ -59,11 +59,15 @@ def review_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_product_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First product mention of each clean review (lower-case Portuguese category, space, code) and the
+    number of mentions."""
     clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     return R.with_product(clean, count=True).select("review_id", "product", "mention_count")
 
 
 def review_dissatisfaction_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentiment and the sorted aspects named in negative sentences; empty for reviews that are not
+    negative."""
     clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     return R.with_analysis(clean, product=False).select("review_id", "sentiment", "reasons")
 
@@ -109,6 +113,7 @@ def product_mention_counts(spark: SparkSession, base_dir: str, n: int | None = 1
 
 
 def product_sentiment_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean reviews per mentioned product and sentiment."""
     return (
         _analysed(spark, base_dir).where(F.col("product").isNotNull())
         .groupBy("product", "sentiment").agg(F.countDistinct("review_id").alias("review_count"))
@@ -120,6 +125,7 @@ def _sentiment_counts(df: DataFrame) -> list:
 
 
 def product_sentiment_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per product: counts per sentiment, their total and the negative share."""
     rates = (
         _analysed(spark, base_dir).where(F.col("product").isNotNull())
         .groupBy("product").agg(*_sentiment_counts(None))
@@ -192,6 +198,8 @@ def review_customer_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def link_product_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each clean review's product linked to the lowest catalog id with the same normalised name, with
+    its description."""
     clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     analysed = R.with_product(clean)
     linked = link_products(analysed, read_table(spark, base_dir, "catalog_products"))
@@ -250,6 +258,8 @@ def enrich_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def mask_sensitive_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean review text with e-mails, phones, taxpayer numbers and IP addresses replaced by tags, and
+    the number of replaced spans."""
     clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     masked, count = mask_text("review_text")
     return clean.select("review_id", masked.alias("masked_text"), count.alias("masked_count"))
@@ -275,12 +285,15 @@ def export_masked_reviews(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def classify_reviews(spark: SparkSession, base_dir: str, labels: list[str] | None = None) -> DataFrame:
+    """Topic of each clean review: the label whose words occur most, ties to the earlier label, NULL
+    without hits."""
     clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     return clean.select("review_id", A.classify_topic("review_text", labels).alias("topic"))
 
 
 def build_review_prompts(spark: SparkSession, base_dir: str,
                          instruction: str = DEFAULT_REASON_INSTRUCTION) -> DataFrame:
+    """One model prompt per clean review: the instruction followed directly by the review text."""
     clean = _clean(spark, base_dir, TEXT_ONLY).select("review_id", "review_text")
     return clean.select("review_id", prompt_concat(instruction, "review_text").alias("prompt"))
 
@@ -334,6 +347,7 @@ def approx_distinct_reviewers_per_product(spark: SparkSession, base_dir: str,
 
 
 def customer_first_names(shoppers: DataFrame) -> DataFrame:
+    """Shopper ids with their first names stripped of surrounding white space."""
     return shoppers.select("customer_id", strip_ws("first_name").alias("first_name"))
 
 

@@ -29,11 +29,13 @@ SIMILAR_FINAL_K = 3
 # ------------------------------------------------------------------ indexes
 
 def faq_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """FAQ index rows (id, question, answer, text_hash, model_id, vector), not written."""
     faq = read_table(spark, base_dir, "faq_entries")
     return S.build_index(faq, "id", "question", ["id", "question", "answer"])
 
 
 def product_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog index rows (id, product, description, text_hash, model_id, vector), not written."""
     catalog = read_table(spark, base_dir, "catalog_products")
     return S.build_index(catalog, "id", "description", ["id", "product", "description"])
 
@@ -263,6 +265,7 @@ def product_vector_clusters(spark: SparkSession, base_dir: str, nlist: int | Non
 
 def approx_knn_by_text(df: DataFrame, text_col: str, catalog: DataFrame, index: DataFrame, k: int,
                        nlist: int, nprobe: int) -> DataFrame:
+    """Rows of df joined to their approximate k nearest index rows through the cells of the catalog."""
     queries, mapping = distinct_text_queries(df, text_col)
     probe = _hashed(mapping, "_qtext").select("qid", F.col("hvector").alias("vector"))
     cells, centroids = cluster_vectors(catalog, nlist)

@@ -31,6 +31,7 @@ def review_stream_enrichment(spark: SparkSession, base_dir: str, out_dir: str |
 
 def stream_product_sentiment_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-product sentiment counts kept current from the review stream."""
     job = logs.job_id("stream_product_sentiment_counts", base_dir)
     out = SR.run_sentiment_counts(spark, base_dir, job, out_dir, max_files_per_trigger)
     return SR.current_counts(spark, out)
@@ -47,6 +48,7 @@ def index_sync_triggered(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def faq_index_sync_triggered(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """FAQ index brought up to date with all pending FAQ changes."""
     job = logs.job_id("faq_index_sync_triggered", base_dir)
     out = X.run_index_sync(spark, base_dir, "faq_changes", read_table(spark, base_dir, "faq_entries"),
                            "question", FAQ_VALUES, job, out_dir, max_files_per_trigger)

@@ -17,10 +17,13 @@ from revora.sources.tables import read_table, result_path, write_table
 
 
 def clean_chat_turns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per conversation turn, resends resolved (text first, then earliest, then smallest text)."""
     return U.clean_turns(read_table(spark, base_dir, "chat_turns"))
 
 
 def resolve_customer_identifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Taxpayer-style number found in each user turn and the shopper it identifies (found, unknown or
+    ambiguous)."""
     turns = clean_chat_turns(spark, base_dir)
     return U.resolve_identifiers(turns, read_table(spark, base_dir, "shoppers"))
 
@@ -32,6 +35,8 @@ def _state_and_ids(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
 
 
 def conversation_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer and last product carried forward by turn order, and whether the turn must first ask for
+    the identifier."""
     state, _ = _state_and_ids(spark, base_dir)
     return state.select("conv_id", "turn", "role", "customer_id", "last_product", "needs_identifier")
 
@@ -107,6 +112,7 @@ def tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tool calls made from the chats with their results: customer id, product ids or FAQ id, or an error."""
     return tool_calls(spark, base_dir)
 
 
@@ -117,6 +123,7 @@ def tool_trace(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
 
 
 def support_tool_usage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calls, conversations, calls with results and errors per tool."""
     return U.usage_counts(tool_calls(spark, base_dir))
 
 
@@ -178,6 +185,7 @@ def answers(state: DataFrame, calls: DataFrame, shoppers: DataFrame, faq: DataFr
 
 
 def grounded_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A reply per user turn grounded in that turn's tool results (see :func:`answers`)."""
     turns, shoppers, faq, catalog = _inputs(spark, base_dir)
     state, calls = assistant(turns, shoppers, faq, catalog)
     return answers(state, calls, shoppers, faq, catalog)

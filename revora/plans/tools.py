@@ -86,4 +86,5 @@ def publish_tools(spark: SparkSession, base_dir: str, namespace: str = "revora_t
 
 
 def publish_tool_functions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the three tools in the default namespace and list them."""
     return publish_tools(spark, base_dir)
