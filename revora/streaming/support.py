@@ -1,8 +1,9 @@
 """Streaming support answers: answer chat turns as they arrive.
 
-Every micro-batch appends its raw turns to a batch-partitioned turn log, then
-re-answers only the conversations it touched, reading those conversations'
-turns from the whole log (a semi-join on conv_id). A late turn therefore
+Every micro-batch appends its raw turns to a turn log partitioned by batch
+and by conversation bucket, then re-answers only the conversations it
+touched, reading their turns from the touched buckets only (partition
+pruning, then a semi-join on conv_id). A late turn therefore
 takes its own place and updates the answers of the turns after it, and a
 restart resumes from the checkpoint without losing or doubling turns.
 """
@@ -21,19 +22,31 @@ ANSWER_SCHEMA = (
 )
 
 
+CONVERSATION_BUCKETS = 256
+
+
 def run_support_answers(spark: SparkSession, folder: str, shoppers: DataFrame, faq: DataFrame,
                         catalog: DataFrame, job: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> str:
     out = logs.output_path(spark, job, out_dir)
     turn_log, answer_log = f"{out}/turns", f"{out}/answers"
     turns = logs.stream_source(spark, folder, "chat_turns", SCHEMAS["chat_turns"], max_files_per_trigger)
+    bucket = F.pmod(F.xxhash64("conv_id"), F.lit(CONVERSATION_BUCKETS)).cast("int")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        logs.write_batch(batch, turn_log, batch_id)
+        # The turn log is partitioned by conversation bucket, so re-reading the
+        # touched conversations scans only their buckets (at most the bucket
+        # count of small values comes back to the driver).
+        keyed = batch.withColumn("conv_bucket", bucket)
+        keyed.write.mode("overwrite").partitionBy("conv_bucket").parquet(f"{turn_log}/batch_id={batch_id}")
+        buckets = [r[0] for r in keyed.select("conv_bucket").distinct().collect()]
         touched = batch.select("conv_id").distinct()
-        history = logs.read_log(spark, turn_log, SCHEMAS["chat_turns"] + ", batch_id BIGINT").where(
-            F.col("batch_id") <= batch_id
-        ).drop("batch_id").join(touched, "conv_id", "left_semi")
+        history = (
+            logs.read_log(spark, turn_log, SCHEMAS["chat_turns"] + ", batch_id BIGINT, conv_bucket INT")
+            .where((F.col("batch_id") <= batch_id) & F.col("conv_bucket").isin(buckets))
+            .drop("batch_id", "conv_bucket")
+            .join(touched, "conv_id", "left_semi")
+        )
         state, calls = assistant(history, shoppers, faq, catalog)
         logs.write_batch(answers(state, calls, shoppers, faq, catalog), answer_log, batch_id)
 

@@ -80,3 +80,20 @@ def test_index_sync_equals_apply_changes(spark, sf0001, scratch):
     assert _rows(got, cols) == _rows(expected, cols)
     merged = catalog.merge_product_changes(spark, sf0001, out_dir=f"{scratch}/merge_ref")
     assert _rows(got, cols) == _rows(merged, cols)
+
+
+def test_support_stream_equals_batch_answers(spark, sf0001, scratch):
+    from revora.plans import support
+
+    folder, chunks = _split_folder(sf0001, "chat_turns", 3)
+    shutil.copy(f"{sf0001}/faq_entries.parquet", f"{folder}/faq_entries.parquet")
+    _write(folder, "chat_turns", chunks[1], 0)  # later turns arrive first
+    out = f"{scratch}/stream_support"
+    streams.support_stream_answers(spark, folder, out_dir=out, max_files_per_trigger=1)
+    _write(folder, "chat_turns", chunks[0], 1)
+    _write(folder, "chat_turns", chunks[2], 2)
+    _write(folder, "chat_turns", chunks[1], 3)  # a replayed delivery
+    got = streams.support_stream_answers(spark, folder, out_dir=out, max_files_per_trigger=1)
+    expected = support.grounded_answers(spark, sf0001)
+    cols = ["conv_id", "turn", "customer_id", "answer_type", "answer"]
+    assert _rows(got, cols) == _rows(expected, cols)
