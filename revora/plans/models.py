@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +53,10 @@ def sentiment_classifier(spark: SparkSession, base_dir: str, holdout_modulus: in
     """Sentiment learned from human labels, predicted for every clean review.
 
     Features are the review's tokens, its token bigrams and the rule-based
-    verdict as an extra token, hashed into a fixed-size vector; a
-    multinomial logistic regression is trained on every label row except the
-    held-out reviews (review_id modulo ``holdout_modulus`` equal to 0).
+    verdict as an extra token, hashed into a fixed-size vector. A
+    multinomial Naive Bayes model is trained on every label row except the
+    held-out reviews (review_id modulo ``holdout_modulus`` equal to 0): one
+    aggregation pass over the labels, so training cost stays linear at scale.
     """
     A.ensure_registered(spark)
     clean = R.with_sentiment(_clean(spark, base_dir).select("review_id", "review_text"))
@@ -66,8 +67,8 @@ def sentiment_classifier(spark: SparkSession, base_dir: str, holdout_modulus: in
             F.array(F.concat(F.lit("__rule_"), F.coalesce("sentiment", F.lit("none")))),
         ).alias("tokens"),
     )
-    # The features feed both training (many passes) and scoring: persisting
-    # them keeps the text rules from running again on every optimiser pass.
+    # The features feed both training and scoring: persisting them keeps the
+    # text rules from running twice.
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     labels = read_table(spark, base_dir, "review_labels").select("review_id", F.col("sentiment").alias("label"))
     train = feats.join(labels, "review_id").where(F.pmod("review_id", F.lit(holdout_modulus)) != 0)
@@ -78,8 +79,7 @@ def sentiment_classifier(spark: SparkSession, base_dir: str, holdout_modulus: in
         HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=1 << 14),
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="features"),
         StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc"),
-        LogisticRegression(featuresCol="features", labelCol="y", maxIter=30, regParam=0.01,
-                           family="multinomial"),
+        NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial"),
     ])
     model = pipeline.fit(train)
     indexer = model.stages[-2]
