@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revora.sources.tables import checkpoint_root
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -30,6 +32,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], col: str = "row_nu
                       partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n in the given total order, in parallel."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)

@@ -53,10 +53,17 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; it must be set."""
+    """The shared checkpoint folder the session names (``spark.checkpoint.dir``).
+
+    Only when the session names none, a ``_checkpoints`` folder under the
+    session's output root (by default its warehouse, shared storage on a
+    cluster) is set as the checkpoint folder.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir (a folder shared by the cluster)")
+        root = f"{output_root(spark)}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
