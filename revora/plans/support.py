@@ -12,7 +12,10 @@ from revora.operators import support as U
 from revora.operators.support import CLEAN_CHAT_TURNS_SQL
 from revora.operators.linking import catalog_link_table
 from revora.plans import search as P
+from revora.functions.lexicon import SIMILAR_REQUEST_WORDS
+from revora.plans.catalog import WHITE_SPACE_RUN_SQL, key_sql
 from revora.plans.reviews import CATEGORY_CASE_SQL, MENTION_SQL_RE
+from revora.plans.search import SIMILAR_PRODUCTS_BATCH_SQL, _top_k_sql
 from revora.sources.tables import read_table, result_path, write_table
 
 
@@ -238,3 +241,54 @@ carried AS (
 SELECT conv_id, turn, role, customer_id, last_product, (role = 'user' AND customer_id IS NULL) AS needs_identifier
 FROM carried
 """
+
+def _strip_sql(c: str) -> str:
+    return "regexp_replace(" + c + ", '^" + WHITE_SPACE_RUN_SQL + "|" + WHITE_SPACE_RUN_SQL + "$', '', 'g')"
+
+
+_WANTS_SIMILAR_SQL = " OR ".join(f"contains(lower(u.text), '{w}')" for w in SIMILAR_REQUEST_WORDS)
+
+RUN_TOOL_CALLS_SQL = f"""
+WITH st AS ({CONVERSATION_STATE_SQL}),
+turns AS ({CLEAN_CHAT_TURNS_SQL}),
+ids AS ({RESOLVE_CUSTOMER_IDENTIFIER_SQL}),
+links AS (
+  SELECT {key_sql('product')} AS name, id, description,
+         row_number() OVER (PARTITION BY {key_sql('product')} ORDER BY id) AS rn
+  FROM catalog_products),
+u AS (
+  SELECT s.conv_id, s.turn, t.text, l.id AS pid, l.description AS descr
+  FROM st s JOIN turns t ON t.conv_id = s.conv_id AND t.turn = s.turn
+  LEFT JOIN links l ON l.rn = 1 AND l.name = {key_sql('s.last_product')}
+  WHERE s.role = 'user' AND t.text IS NOT NULL),
+flags AS (
+  SELECT u.*, ({_WANTS_SIMILAR_SQL}) AS wants,
+         {_strip_sql('u.text')} LIKE '%?' AS asks
+  FROM u),
+sim AS (
+  SELECT query_id, list(id ORDER BY rank) AS ids FROM ({SIMILAR_PRODUCTS_BATCH_SQL}) GROUP BY query_id),
+faq_best AS ({_top_k_sql(
+    "SELECT conv_id * 1000000 + turn AS qid, text FROM (" + CLEAN_CHAT_TURNS_SQL + ") "
+    "WHERE role = 'user' AND text IS NOT NULL",
+    "SELECT id, question AS text FROM faq_entries", 1)})
+SELECT f.conv_id, f.turn, 'consultar_cliente' AS tool, CAST(i.customer_id AS VARCHAR) AS arg,
+       [i.customer_id] AS result_ids, CAST(NULL AS VARCHAR) AS error
+FROM flags f JOIN ids i ON i.conv_id = f.conv_id AND i.turn = f.turn WHERE i.status = 'found'
+UNION ALL
+SELECT f.conv_id, f.turn, 'buscar_produtos_semelhantes',
+       CASE WHEN f.descr IS NOT NULL THEN f.descr END,
+       CASE WHEN f.descr IS NOT NULL THEN coalesce(s.ids, CAST([] AS BIGINT[])) ELSE CAST([] AS BIGINT[]) END,
+       CASE WHEN f.descr IS NULL THEN 'no_product' END
+FROM flags f LEFT JOIN sim s ON s.query_id = f.pid WHERE f.wants
+UNION ALL
+SELECT f.conv_id, f.turn, 'consultar_faq', f.text,
+       CASE WHEN b.id IS NOT NULL THEN [b.id] ELSE CAST([] AS BIGINT[]) END, CAST(NULL AS VARCHAR)
+FROM flags f LEFT JOIN faq_best b ON b.qid = f.conv_id * 1000000 + f.turn WHERE f.asks AND NOT f.wants
+"""
+
+SUPPORT_TOOL_USAGE_COUNTS_SQL = f"""
+SELECT tool, count(*) AS calls, count(DISTINCT conv_id) AS conversations,
+       count(*) FILTER (WHERE len(result_ids) > 0) AS with_results,
+       count(*) FILTER (WHERE error IS NOT NULL) AS errors
+FROM ({RUN_TOOL_CALLS_SQL}) GROUP BY tool
+"""
