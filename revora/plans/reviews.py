@@ -120,7 +120,7 @@ def product_sentiment_breakdown(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
-def _sentiment_counts(df: DataFrame) -> list:
+def _sentiment_counts() -> list:
     return [F.count_if(F.col("sentiment") == s).alias(s) for s in ("positive", "negative", "neutral")]
 
 
@@ -128,7 +128,7 @@ def product_sentiment_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per product: counts per sentiment, their total and the negative share."""
     rates = (
         _analysed(spark, base_dir).where(F.col("product").isNotNull())
-        .groupBy("product").agg(*_sentiment_counts(None))
+        .groupBy("product").agg(*_sentiment_counts())
     )
     total = F.col("positive") + F.col("negative") + F.col("neutral")
     return rates.select(
@@ -165,7 +165,7 @@ def daily_product_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sentiment counts per product and the day each review was written."""
     return (
         _analysed(spark, base_dir, columns=("review_date", "review_text")).where(F.col("product").isNotNull())
-        .groupBy("review_date", "product").agg(*_sentiment_counts(None))
+        .groupBy("review_date", "product").agg(*_sentiment_counts())
     )
 
 
@@ -346,11 +346,6 @@ def approx_distinct_reviewers_per_product(spark: SparkSession, base_dir: str,
     )
 
 
-def customer_first_names(shoppers: DataFrame) -> DataFrame:
-    """Shopper ids with their first names stripped of surrounding white space."""
-    return shoppers.select("customer_id", strip_ws("first_name").alias("first_name"))
-
-
 # Reference SQL (DuckDB, tables registered as views under their names).
 def _words(ws) -> str:
     return ", ".join("'" + w + "'" for w in ws)
