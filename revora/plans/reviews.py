@@ -555,3 +555,41 @@ WITH names AS (
 SELECT a.review_id, a.product, n.id AS product_id, n.description
 FROM ({_ANALYSED_SQL}) a LEFT JOIN names n ON n.rn = 1 AND n.name = {_key_sql('a.product')}
 """
+
+# RE2 has no look-around: a numeric span's "no digit next to it" rule is
+# stated with captured boundary characters, and each rule runs twice so that
+# a span whose boundary character the previous match consumed is caught too.
+_OCTET_SQL = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
+_MASK_SQL_RULES = (
+    ("EMAIL", "[\\p{L}\\p{N}._%+-]+@[\\p{L}\\p{N}-]+(?:\\.[\\p{L}\\p{N}-]+)+", False),
+    ("PHONE", "\\([0-9]{2}\\) ?[0-9]{4,5}-[0-9]{4}", True),
+    ("TAX_ID", "(?:[0-9]{3}\\.[0-9]{3}\\.[0-9]{3}-[0-9]{2}|[0-9]{11})", True),
+    ("IP", _OCTET_SQL + "(?:\\." + _OCTET_SQL + "){3}", True),
+)
+
+
+def _mask_sql(text: str) -> tuple[str, str]:
+    count = "0"
+    for label, pattern, bounded in _MASK_SQL_RULES:
+        passes = 2 if bounded else 1
+        for _ in range(passes):
+            rx = f"(^|[^0-9])({pattern})([^0-9]|$)" if bounded else pattern
+            repl = f"\\1[{label}]\\3" if bounded else f"[{label}]"
+            count = f"({count} + len(regexp_extract_all({text}, '{rx}')))"
+            text = f"regexp_replace({text}, '{rx}', '{repl}', 'g')"
+    return text, count
+
+
+_MASKED_TEXT_SQL, _MASKED_COUNT_SQL = _mask_sql("review_text")
+
+MASK_SENSITIVE_TEXT_SQL = f"""
+SELECT review_id, {_MASKED_TEXT_SQL} AS masked_text, CAST({_MASKED_COUNT_SQL} AS INTEGER) AS masked_count
+FROM ({_CLEAN_REVIEWS_SQL})
+"""
+
+EXPORT_MASKED_REVIEWS_SQL = f"""
+SELECT strftime(review_date, '%Y-%m') AS review_month, count(*) AS row_count,
+       count(*) FILTER (WHERE masked_count > 0) AS masked_rows
+FROM (SELECT review_date, {_MASKED_COUNT_SQL} AS masked_count FROM ({_CLEAN_REVIEWS_SQL}))
+GROUP BY 1
+"""

@@ -62,6 +62,8 @@ CASES = [
      search.RECOMMEND_ALTERNATIVES_FOR_COMPLAINTS_SQL),
     ("resolve_customer_identifier", support.resolve_customer_identifier, support.RESOLVE_CUSTOMER_IDENTIFIER_SQL),
     ("conversation_state", support.conversation_state, support.CONVERSATION_STATE_SQL),
+    ("mask_sensitive_text", reviews.mask_sensitive_text, reviews.MASK_SENSITIVE_TEXT_SQL),
+    ("export_masked_reviews", reviews.export_masked_reviews, reviews.EXPORT_MASKED_REVIEWS_SQL),
     ("run_tool_calls", support.run_tool_calls, support.RUN_TOOL_CALLS_SQL),
     ("support_tool_usage_counts", support.support_tool_usage_counts, support.SUPPORT_TOOL_USAGE_COUNTS_SQL),
 ]
