@@ -16,6 +16,8 @@ from revora.functions.text import normalise_key, prompt_concat, strip_ws
 from revora.operators import inference as I
 from revora.operators import reviews as R
 from revora.operators.ordering import top_k_per_group
+from revora.plans.catalog import key_sql
+from revora.plans.reviews import _ANALYSED_SQL, _CLEAN_REVIEWS_SQL
 from revora.sources.tables import read_table
 
 SENTIMENT_INSTRUCTIONS = (
@@ -147,3 +149,25 @@ def product_summaries_by_sentence(spark: SparkSession, base_dir: str, per_produc
     )
     top = top_k_per_group(counts, ["product"], [F.desc("reviews"), F.asc("_key")], per_product)
     return top.select("product", F.col("rank").cast("int").alias("rank"), "sentence", "reviews")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). RE2
+# has no look-behind: sentence ends are first marked with a separator
+# character, then the text is split on it.
+PRODUCT_SUMMARIES_BY_SENTENCE_SQL = f"""
+WITH a AS ({_ANALYSED_SQL}),
+c AS ({_CLEAN_REVIEWS_SQL}),
+s AS (
+  SELECT a.review_id, a.product,
+         unnest(list_distinct(string_split(
+           regexp_replace(regexp_replace(trim(c.review_text), '([.!?])[ \\t\\n\\x0B\\f\\r]+', '\\1' || chr(1), 'g'),
+                          '[\\r\\n]+', chr(1), 'g'), chr(1)))) AS sentence
+  FROM a JOIN c ON c.review_id = a.review_id WHERE a.product IS NOT NULL),
+k AS (SELECT review_id, product, sentence, {key_sql('sentence')} AS key FROM s),
+counted AS (
+  SELECT product, key, count(DISTINCT review_id) AS reviews, min(sentence) AS sentence
+  FROM k WHERE regexp_matches(key, '[\\p{{L}}\\p{{N}}]') GROUP BY product, key)
+SELECT product, CAST(rn AS INTEGER) AS rank, sentence, reviews
+FROM (SELECT *, row_number() OVER (PARTITION BY product ORDER BY reviews DESC, key) AS rn FROM counted)
+WHERE rn <= 3
+"""

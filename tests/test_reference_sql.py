@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from revora.plans import catalog, customers, indexing, reviews, search, streams, support
+from revora.plans import catalog, customers, indexing, models, reviews, search, streams, support
 
 TABLES = ("product_reviews", "review_labels", "shoppers", "purchases", "catalog_products",
           "product_changes", "faq_entries", "faq_changes", "chat_turns")
@@ -63,6 +63,8 @@ CASES = [
     ("resolve_customer_identifier", support.resolve_customer_identifier, support.RESOLVE_CUSTOMER_IDENTIFIER_SQL),
     ("conversation_state", support.conversation_state, support.CONVERSATION_STATE_SQL),
     ("mask_sensitive_text", reviews.mask_sensitive_text, reviews.MASK_SENSITIVE_TEXT_SQL),
+    ("product_summaries_by_sentence", models.product_summaries_by_sentence,
+     models.PRODUCT_SUMMARIES_BY_SENTENCE_SQL),
     ("export_masked_reviews", reviews.export_masked_reviews, reviews.EXPORT_MASKED_REVIEWS_SQL),
     ("run_tool_calls", support.run_tool_calls, support.RUN_TOOL_CALLS_SQL),
     ("support_tool_usage_counts", support.support_tool_usage_counts, support.SUPPORT_TOOL_USAGE_COUNTS_SQL),
