@@ -292,3 +292,5 @@ SELECT tool, count(*) AS calls, count(DISTINCT conv_id) AS conversations,
        count(*) FILTER (WHERE error IS NOT NULL) AS errors
 FROM ({RUN_TOOL_CALLS_SQL}) GROUP BY tool
 """
+
+ROUTE_REQUESTS_SQL = f"SELECT conv_id, turn, tool, arg, error FROM ({RUN_TOOL_CALLS_SQL})"
