@@ -149,3 +149,11 @@ def test_build_index_rejects_duplicate_keys(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b")], "id long, text string")
     with pytest.raises(S.DuplicateKeyError):
         S.check_unique_key(df, "id")
+
+
+def test_knn_join_empty_sides(spark):
+    docs = _index(spark, [(1, "tela boa"), (2, "bateria")])
+    q = with_token_vector(spark.createDataFrame([(1, "tela")], "qid long, text string"), "text", "vector")
+    assert S.knn_join(q, docs.where(F.lit(False)), 3).count() == 0
+    assert S.knn_join(q.where(F.lit(False)), docs, 3).count() == 0
+    assert [(r["id"], r["rank"]) for r in S.knn_join(q, docs, 5).collect()] == [(1, 1), (2, 2)]
