@@ -137,3 +137,16 @@ def test_reason_counts_against_pandas(spark, odd):
         key = row["product"] if row["product"] is not None else "<none>"
         assert row["review_count"] == expected[(key, row["reason"])]
         assert abs(row["share"] - expected[(key, row["reason"])] / negatives[key]) < 1e-12
+
+
+def test_masked_export_replaces_on_rerun(spark, odd, scratch):
+    folder = f"{scratch}/masked_export"
+    first = reviews.export_masked_reviews(spark, odd, folder=folder).collect()
+    again = reviews.export_masked_reviews(spark, odd, folder=folder).collect()
+    written = spark.read.parquet(folder)
+    clean = reviews.clean_reviews(spark, odd, out_dir=f"{scratch}/clean_for_export")
+    assert written.count() == clean.count() == sum(r["row_count"] for r in again)
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert "review_text" not in written.columns
+    leaked = written.where(F.col("masked_text").rlike(r"[\w.%+-]+@[\w-]+\.[\w.-]+|\(\d{2}\) ?\d{4,5}-\d{4}"))
+    assert leaked.count() == 0
