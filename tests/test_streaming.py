@@ -97,3 +97,17 @@ def test_support_stream_equals_batch_answers(spark, sf0001, scratch):
     expected = support.grounded_answers(spark, sf0001)
     cols = ["conv_id", "turn", "customer_id", "answer_type", "answer"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_faq_index_sync_equals_apply_changes(spark, sf001, scratch):
+    folder, chunks = _split_folder(sf001, "faq_changes", 3)
+    order = [1, 2, 0, 1]  # out of order, with a replay
+    out = f"{scratch}/faq_sync"
+    _write(folder, "faq_changes", chunks[order[0]], 0)
+    streams.faq_index_sync_triggered(spark, folder, out_dir=out, max_files_per_trigger=1)
+    for n, i in enumerate(order[1:], start=1):
+        _write(folder, "faq_changes", chunks[i], n)
+    got = streams.faq_index_sync_triggered(spark, folder, out_dir=out, max_files_per_trigger=2)
+    expected = indexing.faq_index_apply_changes(spark, sf001, out_dir=f"{scratch}/faq_apply_ref")
+    cols = ["id", "question", "answer"]
+    assert _rows(got, cols) == _rows(expected, cols)
