@@ -26,8 +26,9 @@ SENTIMENT_INSTRUCTIONS = (
 )
 
 
-def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.clean_reviews_only(read_table(spark, base_dir, "product_reviews"))
+def _clean(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = ("review_text",)) -> DataFrame:
+    """Clean reviews carrying only the named columns (pruned at the scan)."""
+    return R.clean_reviews_only(read_table(spark, base_dir, "product_reviews"), columns)
 
 
 def prompt_model_query(spark: SparkSession, base_dir: str, model: str = "keyword-reasons/v1",
@@ -116,7 +117,7 @@ def fix_grammar(spark: SparkSession, base_dir: str) -> DataFrame:
 def generate_text(spark: SparkSession, base_dir: str, model: str = "template-reply/v1") -> DataFrame:
     """A generated reply per negative clean review, from an instruction that
     names the customer, the product and the problems."""
-    clean = _clean(spark, base_dir).select("review_id", "customer_id", "review_text")
+    clean = _clean(spark, base_dir, ("customer_id", "review_text")).select("review_id", "customer_id", "review_text")
     analysed = R.with_analysis(clean).where(F.col("sentiment") == "negative")
     shoppers = read_table(spark, base_dir, "shoppers").select("customer_id", strip_ws("first_name").alias("first_name"))
     rows = analysed.join(shoppers, "customer_id", "left")
