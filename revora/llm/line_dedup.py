@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revora.llm.expressions import let
 from revora.llm.tables import materialize, read_documents, unused_name
 
 WINDOW_LINES = 3
@@ -27,21 +28,21 @@ def _windows(docs: DataFrame) -> DataFrame:
         F.filter(line, lambda x: x["x"] != ""),
         lambda x: F.struct(x["i"].alias("i"), F.xxhash64(x["x"]).alias("a"), F.xxhash64(F.lit(1), x["x"]).alias("b")),
     )
-    lines = docs.select("doc_id", "key", hashed.alias("l"))
-    last = F.greatest(F.size("l") - WINDOW_LINES, F.lit(0))
-
-    def window(k):
-        own = F.slice("l", k + 1, F.lit(WINDOW_LINES))
-        return F.struct(
-            F.get(own, F.lit(0))["i"].alias("from"),
-            F.element_at(own, -1)["i"].alias("to"),
-            F.xxhash64(own["a"]).alias("a"),
-            F.xxhash64(own["b"]).alias("b"),
-        )
-
-    return lines.where(F.size("l") > 0).select(
-        "doc_id", "key", F.inline(F.transform(F.sequence(F.lit(0), last), window))
-    )
+
+    def windows(lines):
+        def window(k):
+            own = F.slice(lines, k + 1, F.lit(WINDOW_LINES))
+            return F.struct(
+                F.get(own, F.lit(0))["i"].alias("from"),
+                F.element_at(own, -1)["i"].alias("to"),
+                F.xxhash64(own["a"]).alias("a"),
+                F.xxhash64(own["b"]).alias("b"),
+            )
+
+        last = F.greatest(F.size(lines) - WINDOW_LINES, F.lit(0))
+        return F.when(F.size(lines) > 0, F.transform(F.sequence(F.lit(0), last), window))
+
+    return docs.select("doc_id", "key", F.inline(let(hashed, windows)))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -83,11 +84,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     key, gone = unused_name(docs, "key"), unused_name(docs, "removed")
     removed = removed.select(F.col("key").alias(key), F.col("removed").alias(gone))
     joined = docs.withColumn(key, F.xxhash64(F.col("doc_id").cast("bigint"), text)).join(removed, key, "left")
-    lines = F.split(text, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
-    kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    def kept(lines):
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
     return joined.select(
-        *[F.when(F.col(gone).isNull(), text).otherwise(kept).alias(c) if c == "text" else F.col(f"`{c}`")
+        *[F.when(F.col(gone).isNull(), text).otherwise(let(F.split(text, "\n"), kept)).alias(c) if c == "text" else F.col(f"`{c}`")
           for c in docs.columns if c != "n_lines_removed"],
         F.coalesce(F.size(gone), F.lit(0)).cast("bigint").alias("n_lines_removed"),
     )

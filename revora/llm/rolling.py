@@ -9,7 +9,7 @@ take a few vector operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -78,16 +78,21 @@ def byte_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without space, tab, \\n, \\v, \\f, \\r),
-    and for each text the number of words before it."""
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~((data == 32) | ((data >= 9) & (data <= 13)))
+def in_words(data: np.ndarray) -> np.ndarray:
+    """Which bytes are no space, tab, \\n, \\v, \\f or \\r."""
+    return ~((data == 32) | ((data >= 9) & (data <= 13)))
+
+
+def word_spans(chosen: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of chosen bytes within each text, and for each
+    text the number of runs before it."""
+    inside = np.zeros(len(chosen) + 2, bool)
+    inside[1:-1] = chosen
     change = inside[1:] != inside[:-1]
     starts = inside[1:] & change
     ends = inside[:-1] & change
     cut = offsets[1:-1]
-    cut = cut[(cut > 0) & (cut < len(data))]
+    cut = cut[(cut > 0) & (cut < len(chosen))]
     touching = cut[inside[cut] & inside[cut + 1]]  # two texts meet inside a run
     starts[touching] = True
     ends[touching] = True
@@ -105,7 +110,7 @@ def shingle_sets(column: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
     lower = _codes().copy()
     lower[65:91] = lower[97:123]
     for _, data, offsets in byte_chunks(column):
-        starts, ends, first = word_spans(data, offsets)
+        starts, ends, first = word_spans(in_words(data), offsets)
         words = substring_hash(prefix_hash(lower[data]), starts, ends)
         steps = powers(size + 1)[0]
         full = len(words) - size + 1
@@ -120,7 +125,3 @@ def shingle_sets(column: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
                 yield mix(np.sum(words[a:b] * steps[: b - a], keepdims=True) + np.uint64(b - a))
             else:
                 yield np.zeros(0, np.uint64)
-
-
-def concat(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.Table.from_batches(list(batches), schema).combine_chunks().to_batches()[0]
