@@ -22,9 +22,9 @@ from revora.llm.rolling import _codes, byte_chunks, prefix_hash, substring_hash
 from revora.llm.tables import read_documents
 from revora.sources.tables import table_path
 
-GRAM = 8         # characters of a q-gram
+GRAM = 12        # characters of a q-gram
 WINDOW = 64      # characters of a benchmark window
-EDITS = 5        # edits that a full window may have
+EDITS = 4        # edits that a full window may have
 SHORTEST = 24    # shorter benchmark texts are ordinary phrases, not passages
 BLOCK_CHARS = 2_000_000  # benchmark characters that a task holds at once
 TABLE_BITS = 22
