@@ -180,8 +180,9 @@ def assign_sequences(pieces: DataFrame, length: int = SEQUENCE_TOKENS, group_pie
 def sequences(placed: DataFrame, pieces: DataFrame) -> DataFrame:
     """The token ids of every sequence, from placed pieces and pieces with ids."""
     keys = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    joined = placed.join(pieces.dropDuplicates(keys), [placed[k].eqNullSafe(pieces[k]) for k in keys])
-    parts = F.array_sort(F.collect_list(F.struct(placed["offset"], placed["doc_id"], pieces["ids"])))
+    own = pieces.dropDuplicates(keys).select(*[F.col(k).alias(f"own_{k}") for k in keys], "ids")
+    joined = placed.join(own, [F.col(k).eqNullSafe(F.col(f"own_{k}")) for k in keys])
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return joined.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id",
         F.col("parts.doc_id").alias("doc_ids"),
