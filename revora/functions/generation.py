@@ -57,7 +57,7 @@ def fix_grammar_text(text: Column) -> Column:
     t = F.regexp_replace(t, r"(?iu)\b([\p{L}]+)( \1\b)+", "$1")
     t = F.trim(t)
     sentences = F.split(t, r"(?<=[.!?]) ")
-    capital = F.transform(sentences, lambda s: F.concat(F.upper(F.substring(s, 1, 1)), F.substring(s, 2, 1 << 30)))
+    capital = F.transform(sentences, lambda s: F.concat(F.upper(F.substring(s, 1, 1)), F.substring(s, F.lit(2), F.length(s))))
     joined = F.array_join(capital, " ")
     return F.when(joined.rlike(r"[.!?…]$") | (joined == ""), joined).otherwise(F.concat(joined, F.lit(".")))
 

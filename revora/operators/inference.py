@@ -106,24 +106,31 @@ def register_model(name: str, backend: Backend, price_per_1k_tokens: float = 0.0
     PRICES[name] = price_per_1k_tokens
 
 
+def _ask(backend: Backend, chunk: list[str], retries: int) -> list[tuple[str | None, str | None]]:
+    """(answer, error) for each prompt. A chunk that keeps failing is asked again
+    prompt by prompt, so an error stays with the prompt that causes it."""
+    error = None
+    for _ in range(retries + 1):
+        try:
+            got = backend(chunk)
+            if len(got) != len(chunk):
+                raise ValueError(f"backend returned {len(got)} answers for {len(chunk)} prompts")
+            return [(answer, None) for answer in got]
+        except Exception as exc:  # the error is kept per row, not raised
+            error = f"{type(exc).__name__}: {exc}"
+    if len(chunk) == 1:
+        return [(None, error)]
+    return [_ask(backend, [prompt], retries)[0] for prompt in chunk]
+
+
 def _run_batches(model: str, backend: Backend, retries: int, batch_rows: int):
     def run(batches):
         for pdf in batches:
             prompts = pdf["prompt"].tolist()
             for start in range(0, len(prompts), batch_rows):
                 chunk = prompts[start:start + batch_rows]
-                answers: list[str | None] = [None] * len(chunk)
-                errors: list[str | None] = [None] * len(chunk)
                 began = time.perf_counter()
-                for attempt in range(retries + 1):
-                    try:
-                        got = backend(chunk)
-                        if len(got) != len(chunk):
-                            raise ValueError(f"backend returned {len(got)} answers for {len(chunk)} prompts")
-                        answers, errors = list(got), [None] * len(chunk)
-                        break
-                    except Exception as exc:  # the error is kept per row, not raised
-                        errors = [f"{type(exc).__name__}: {exc}"[:500]] * len(chunk)
+                answers, errors = zip(*_ask(backend, chunk, retries))
                 elapsed = (time.perf_counter() - began) * 1000.0 / max(len(chunk), 1)
                 yield pd.DataFrame({
                     "prompt": chunk,

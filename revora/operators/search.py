@@ -29,13 +29,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revora.functions import analysis as A
 from revora.functions.vectors import MODEL_ID, with_token_vector
 from revora.operators.ordering import top_k_per_group
+from revora.sources.tables import materialize
 
 
 class DuplicateKeyError(ValueError):
@@ -222,12 +222,12 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, query_block_rows: int
     Every query gets min(k, index rows) rows, zero scores included, ties going
     to the lowest id.
     """
-    # Both sides are persisted before counting so the count does not run
+    # Both sides are stored before counting so the count does not run
     # their upstream plans a second time.
     if query_count is None:
-        queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
+        queries = materialize(queries)
     if index_count is None:
-        index = index.persist(StorageLevel.MEMORY_AND_DISK)
+        index = materialize(index)
     n_q = query_count if query_count is not None else queries.count()
     n_d = index_count if index_count is not None else index.count()
     parts = max(1, math.ceil(n_q / query_block_rows))
@@ -259,9 +259,9 @@ def ivf_knn_join(queries: DataFrame, index: DataFrame, centroids: DataFrame, pro
     its own cell, so shuffle volume follows the probes, not all queries.
     Scores are exact cosines of the original vectors.
     """
-    probes = knn_join(probe_queries, centroids.select(F.col("cell").alias("id"), "vector"), nprobe).select(
+    probes = materialize(knn_join(probe_queries, centroids.select(F.col("cell").alias("id"), "vector"), nprobe).select(
         "qid", F.col("id").alias("cell")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
     # One row per cell (bounded by the number of cells): index blocks and
     # query parts of every cell.
     doc_sizes = doc_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))

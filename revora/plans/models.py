@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
@@ -18,7 +17,7 @@ from revora.operators import reviews as R
 from revora.operators.ordering import top_k_per_group
 from revora.plans.catalog import key_sql
 from revora.plans.reviews import _ANALYSED_SQL, _CLEAN_REVIEWS_SQL
-from revora.sources.tables import read_table
+from revora.sources.tables import materialize, read_table
 
 SENTIMENT_INSTRUCTIONS = (
     "Classifique o sentimento da avaliação como positive, negative ou neutral. Avaliação: ",
@@ -70,12 +69,12 @@ def sentiment_classifier(spark: SparkSession, base_dir: str, holdout_modulus: in
             F.array(F.concat(F.lit("__rule_"), F.coalesce("sentiment", F.lit("none")))),
         ).alias("tokens"),
     )
-    # The features feed both training and scoring: persisting them keeps the
+    # The features feed both training and scoring: storing them keeps the
     # text rules from running twice.
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    feats = materialize(feats)
     labels = read_table(spark, base_dir, "review_labels").select("review_id", F.col("sentiment").alias("label"))
     train = feats.join(labels, "review_id").where(F.pmod("review_id", F.lit(holdout_modulus)) != 0)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = materialize(train)
     pipeline = Pipeline(stages=[
         NGram(n=2, inputCol="tokens", outputCol="bigrams"),
         HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=1 << 14),
@@ -105,7 +104,7 @@ def translate_reviews(spark: SparkSession, base_dir: str, target: str = "en") ->
         raise ValueError("only Portuguese to English ('en') is available offline")
     clean = _clean(spark, base_dir).select("review_id", "review_text")
     return clean.select("review_id", F.lit(target).alias("language"),
-                        translate_words(F.col("review_text")).alias("translated_text"))
+                        translate_words(F.expr(A.nfc_sql("review_text"))).alias("translated_text"))
 
 
 def fix_grammar(spark: SparkSession, base_dir: str) -> DataFrame:

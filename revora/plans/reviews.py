@@ -7,7 +7,6 @@ the session's output root (see :mod:`revora.sources.tables`).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from revora.operators import reviews as R
 from revora.operators.linking import link_products
 from revora.operators.ordering import global_row_number
 from revora.plans.catalog import WHITE_SPACE_RUN_SQL, key_sql as _key_sql
-from revora.sources.tables import read_table, result_path, write_table
+from revora.sources.tables import materialize, read_table, result_path, write_table
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def clean_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = None
     Writes ``clean_reviews`` and ``review_quarantine`` and returns the clean
     table as written.
     """
-    latest = R.latest_reviews(_raw(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = materialize(R.latest_reviews(_raw(spark, base_dir)))
     usable, quarantine = R.split_usable(latest)
     clean = R.mark_known_customers(usable, read_table(spark, base_dir, "shoppers")).select(
         *R.REVIEW_COLUMNS, "is_known_customer"
@@ -250,7 +249,7 @@ def enrich_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     shoppers = read_table(spark, base_dir, "shoppers")
     # The latest rows feed both written tables; keep them rather than
     # re-reading and re-shuffling the raw reviews for the second write.
-    latest = R.latest_reviews(_raw(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = materialize(R.latest_reviews(_raw(spark, base_dir)))
     usable, quarantine = R.split_usable(latest)
     write_table(quarantine, result_path(spark, "enriched_reviews_quarantine", out_dir))
     enriched = R.enrich(usable, shoppers)

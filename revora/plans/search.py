@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +17,7 @@ from revora.operators import search as S
 from revora.operators.linking import link_products
 from revora.operators.support import CLEAN_CHAT_TURNS_SQL, clean_turns
 from revora.plans.reviews import CLEAN_REVIEWS_SQL, LINK_PRODUCT_MENTIONS_SQL, REVIEW_SENTIMENT_SQL
-from revora.sources.tables import read_table, result_path, write_table
+from revora.sources.tables import materialize, read_table, result_path, write_table
 
 DEFAULT_QUESTION = "Qual o prazo de devolução?"
 SIMILAR_FIRST_K = 10
@@ -61,15 +60,18 @@ def faq_lookup(spark: SparkSession, base_dir: str, pergunta: str | None = DEFAUL
     return S.search_one(spark, faq_index(spark, base_dir), pergunta, ["question", "answer"], 1)
 
 
-def similar_products(spark: SparkSession, base_dir: str, descricao: str | None = None) -> DataFrame:
+OF_FIRST_PRODUCT = "\0"  # stands for the description of the lowest catalog id
+
+
+def similar_products(spark: SparkSession, base_dir: str, descricao: str | None = OF_FIRST_PRODUCT) -> DataFrame:
     """Top 10 by score, then the 0.003-0.99 band, then at most 3 rows.
 
     Without ``descricao`` the query text is the description of the lowest
     catalog id that has one; it is picked by Spark and searched through the
-    batch path, never collected to the driver.
+    batch path, never collected to the driver. A NULL gives no rows.
     """
     index = product_index(spark, base_dir)
-    if descricao is not None:
+    if descricao != OF_FIRST_PRODUCT:
         return S.search_one(spark, index, descricao, ["product", "description"], SIMILAR_FIRST_K,
                             SIMILAR_BAND, SIMILAR_FINAL_K)
     catalog = read_table(spark, base_dir, "catalog_products").where(F.col("description").isNotNull())
@@ -85,12 +87,11 @@ def similar_products(spark: SparkSession, base_dir: str, descricao: str | None =
 def distinct_text_queries(df: DataFrame, text_col: str) -> tuple[DataFrame, DataFrame]:
     """(queries with qid and vector, mapping text -> qid).
 
-    Identical texts are scored once. The qid is a 64-bit hash of the text;
-    the mapping join uses the text itself, so a hash collision could only
-    merge two queries' candidate lists, never mislabel a row.
+    Identical texts are scored once. The texts are stored with their qid, a
+    plain row number, so no two texts can share one.
     """
     texts = df.select(F.col(text_col).alias("_qtext")).where(F.col("_qtext").isNotNull()).distinct()
-    texts = texts.withColumn("qid", F.xxhash64("_qtext"))
+    texts = materialize(texts.withColumn("qid", F.monotonically_increasing_id()))
     queries = with_token_vector(texts, "_qtext", "vector").select("qid", "vector")
     return queries, texts
 
@@ -98,7 +99,7 @@ def distinct_text_queries(df: DataFrame, text_col: str) -> tuple[DataFrame, Data
 def knn_by_text(df: DataFrame, text_col: str, index: DataFrame, k: int) -> DataFrame:
     """Rows of df joined to their k nearest index rows (qid dropped)."""
     # df feeds the distinct queries and the final join back to its rows.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = materialize(df)
     queries, mapping = distinct_text_queries(df, text_col)
     ranked = S.knn_join(queries, index.select("id", "vector"), k)
     return df.join(mapping, df[text_col] == mapping["_qtext"]).join(ranked, "qid").drop("_qtext", "qid")
@@ -153,9 +154,9 @@ def recommend_alternatives_for_complaints(spark: SparkSession, base_dir: str) ->
     """Up to three similar products for each negative review of a catalog product."""
     catalog = read_table(spark, base_dir, "catalog_products")
     negatives = R.with_product(_negative_reviews(spark, base_dir))
-    linked = link_products(negatives, catalog).where(
+    linked = materialize(link_products(negatives, catalog).where(
         F.col("product_id").isNotNull() & F.col("description").isNotNull()
-    ).select("review_id", "product_id", "description").persist(StorageLevel.MEMORY_AND_DISK)
+    ).select("review_id", "product_id", "description"))
     wanted = linked.select(F.col("product_id").alias("query_id"), "description").distinct()
     index = product_index(spark, base_dir)
     recs = similar_products_for(wanted, index)

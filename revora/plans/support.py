@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from revora.functions.lexicon import SIMILAR_REQUEST_WORDS
 from revora.plans.catalog import WHITE_SPACE_RUN_SQL, key_sql
 from revora.plans.reviews import CATEGORY_CASE_SQL, MENTION_SQL_RE
 from revora.plans.search import SIMILAR_PRODUCTS_BATCH_SQL, _top_k_sql
-from revora.sources.tables import read_table, result_path, write_table
+from revora.sources.tables import materialize, read_table, result_path, write_table
 
 
 def clean_chat_turns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +94,7 @@ def assistant(turns_raw: DataFrame, shoppers: DataFrame, faq: DataFrame,
     state = U.conversation_state(turns, ids)
     # Routed calls feed three tool branches; keep them instead of re-deriving
     # the conversation state for each branch.
-    calls = U.route_calls(state, ids, catalog_link_table(catalog)).persist(StorageLevel.MEMORY_AND_DISK)
+    calls = materialize(U.route_calls(state, ids, catalog_link_table(catalog)))
     faq_idx = S.build_index(faq, "id", "question", ["id", "question", "answer"])
     product_idx = S.build_index(catalog, "id", "description", ["id", "product", "description"])
     return state, execute_calls(calls, faq_idx, product_idx)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revora.sources.tables import SCHEMAS, write_table
+from revora.sources.tables import SCHEMAS, materialize, write_table
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_OPTIONS = {
@@ -50,7 +50,7 @@ def read_csv_table(spark: SparkSession, folder: str, table: str) -> tuple[DataFr
     )
     # Spark forbids queries that only touch the corrupt-record column of a
     # raw CSV scan, so the parsed rows are materialised once first.
-    raw = raw.cache()
+    raw = materialize(raw)
     good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "_file")
     bad = raw.where(F.col(CORRUPT).isNotNull()).select(
         F.lit(table).alias("table"), F.col("_file").alias("file_name"), F.col(CORRUPT).alias("raw_text"),

@@ -80,6 +80,20 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame once to the shared checkpoint folder and read it back.
+
+    For inputs that a job reads several times. All executors share the folder,
+    so a lost one costs a read and not a recomputation, and as every call
+    writes a table of its own, no later run sees old rows. The tables stay
+    until the folder's owner clears it: a returned DataFrame may still read them.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_versioned(df: DataFrame, path: str) -> DataFrame:
     """Write a table whose new content may derive from its previous content.
 

@@ -23,14 +23,11 @@ from revora.sources.tables import checkpoint_root, output_root
 def stream_source(spark: SparkSession, folder: str, table: str, schema: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the files of one table in ``folder`` as a stream, oldest first."""
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A table is one file, several files or folders of files.
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def job_id(name: str, source: str) -> str:
@@ -54,7 +51,9 @@ def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
     """All batches of a log (empty when nothing has been written yet)."""
     try:
         return spark.read.schema(schema).option("basePath", log).parquet(f"{log}/batch_id=*")
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

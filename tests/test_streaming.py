@@ -86,7 +86,6 @@ def test_support_stream_equals_batch_answers(spark, sf0001, scratch):
     from revora.plans import support
 
     folder, chunks = _split_folder(sf0001, "chat_turns", 3)
-    shutil.copy(f"{sf0001}/faq_entries.parquet", f"{folder}/faq_entries.parquet")
     _write(folder, "chat_turns", chunks[1], 0)  # later turns arrive first
     out = f"{scratch}/stream_support"
     streams.support_stream_answers(spark, folder, out_dir=out, max_files_per_trigger=1)
