@@ -1,32 +1,16 @@
-"""Reading the corpus tables and cutting long lineages.
-
-Intermediate tables go to the folder the session names in
-``spark.checkpoint.dir``, which all executors share, so a lost executor costs
-a read and not a recomputation. They stay there until the folder's owner
-clears it, as later actions on a returned DataFrame may still read them.
-"""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from revora.sources.tables import checkpoint_root, table_path
+from revora.sources.tables import table_path
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, "documents"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a DataFrame once to the shared checkpoint folder and read it back."""
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def unused_name(df: DataFrame, wanted: str) -> str:
     """A column name that no column of df has, whatever the case of its letters."""
     taken = {c.lower() for c in df.columns}

@@ -14,8 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revora.llm.tables import materialize
-from revora.sources.tables import table_path
+from revora.sources.tables import materialize, table_path
 
 DAMPING = 0.8
 ROUNDS = 8
