@@ -17,7 +17,7 @@ from revora.sources.tables import table_path
 BUCKETS = 10_000
 GRAM_WORDS = 1  # longer n-grams told good texts from bad ones less well
 TRUSTED_DOCUMENTS = 20_000  # at most so many labelled documents make the trusted sample
-PRIOR_WORDS = 1000
+CORPUS_PART = 0.5
 THRESHOLD = -0.1
 SYMBOLS = "#*$%&|<>"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -100,8 +100,8 @@ def hashed_grams(words: Column, buckets: int = BUCKETS, n: int = GRAM_WORDS) ->
 
 def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """For each bucket, the log of its share in trusted documents over its share
-    in all documents. Some words spread like the whole corpus are added to the
-    trusted ones, so that few trusted documents make mild weights.
+    in all documents. A part of the trusted share is the corpus's own, which
+    bounds what a word that no trusted document happens to have can cost.
 
     ``trusted(doc_id)`` must be small, as every task gets it.
     """
@@ -117,7 +117,8 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     n_target, n_raw = (float(x or 0) for x in totals)
     every = docs.sparkSession.range(buckets).select(F.col("id").alias("bucket"))
     share = (F.coalesce("raw", F.lit(0)) + 1) / (n_raw + buckets)
-    target = (F.coalesce("target", F.lit(0)) + PRIOR_WORDS * share) / (n_target + PRIOR_WORDS)
+    target = CORPUS_PART * share + (1 - CORPUS_PART) * F.coalesce("target", F.lit(0)) / max(n_target, 1.0)
+    target = target if n_target else share
     shares = every.join(counts, "bucket", "left").select("bucket", F.log(target / share))
     return [w for _, w in sorted(tuple(r) for r in shares.collect())]
 
