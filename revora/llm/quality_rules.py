@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revora.llm.expressions import let
 from revora.llm.tables import read_documents
-from revora.sources.tables import table_path
+from revora.sources.tables import materialize, table_path
 
 BUCKETS = 10_000
 GRAM_WORDS = 1  # longer n-grams told good texts from bad ones less well
@@ -106,7 +106,7 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     ``trusted(doc_id)`` must be small, as every task gets it.
     """
     known = F.broadcast(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    counts = (
+    counts = materialize(
         docs.join(known, "doc_id", "left")
         .select("trusted", words_of(F.col("text").cast("string")).alias("words"))
         .select("trusted", F.explode(hashed_grams(F.col("words"), buckets)).alias("bucket"))
