@@ -17,6 +17,10 @@ from revora.functions import analysis as A
 VECTOR_TYPE = "array<struct<token:string,weight:double>>"
 MODEL_ID = "token-counts-cosine/v1"
 
+# Scores are rounded half up to 6 decimals. Sums in another order differ in
+# their last bits, so this margin lifts every tie to the same side.
+TIE_MARGIN = 1e-12
+
 
 def with_token_vector(df: DataFrame, text_col: str, out_col: str = "vector") -> DataFrame:
     """Add the L2-normalised sparse token-count vector of a text column.
@@ -58,4 +62,4 @@ def cosine(a: Column | str, b: Column | str) -> Column:
 
 
 def round_score(c: Column) -> Column:
-    return F.round(c, 6)
+    return F.round(c + TIE_MARGIN, 6)

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revora.functions import analysis as A
-from revora.functions.vectors import MODEL_ID, with_token_vector
+from revora.functions.vectors import MODEL_ID, TIE_MARGIN, with_token_vector
 from revora.operators.ordering import top_k_per_group
 from revora.sources.tables import materialize
 
@@ -88,7 +88,7 @@ def query_weights_sql(param: str) -> str:
 def score_expr_sql(vector: str, weights: str) -> str:
     return (
         f"round(coalesce(aggregate({vector}, CAST(0 AS DOUBLE), (acc, t) -> acc + "
-        f"coalesce(try_element_at({weights}, t.token), CAST(0 AS DOUBLE)) * t.weight), 0), 6)"
+        f"coalesce(try_element_at({weights}, t.token), CAST(0 AS DOUBLE)) * t.weight), 0) + {TIE_MARGIN!r}D, 6)"
     )
 
 
@@ -178,7 +178,7 @@ def _block_top_k(k: int, chunk: int = 512):
                 np.add.at(dm, (d_rows[sel], lut[d_cols[sel]]), d_w[sel])
                 scores = qm @ dm.T
                 lut[used] = -1
-            scores = np.round(scores, 6)
+            scores = np.floor((scores + TIE_MARGIN) * 1e6 + 0.5) / 1e6
             order = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
             out_q.append(np.repeat(part["qid"].to_numpy(dtype=np.int64), kk))
             out_id.append(ids[order].ravel())

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revora.functions import analysis as A
-from revora.functions.vectors import MODEL_ID, cosine, round_score, with_token_vector
+from revora.functions.vectors import MODEL_ID, TIE_MARGIN, cosine, round_score, with_token_vector
 from revora.operators import reviews as R
 from revora.operators import search as S
 from revora.operators.linking import link_products
+from revora.operators.ordering import global_row_number
 from revora.operators.support import CLEAN_CHAT_TURNS_SQL, clean_turns
 from revora.plans.reviews import CLEAN_REVIEWS_SQL, LINK_PRODUCT_MENTIONS_SQL, REVIEW_SENTIMENT_SQL
 from revora.sources.tables import materialize, read_table, result_path, write_table
@@ -182,26 +183,48 @@ def text_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.select("review_id", "product_id", round_score(cosine("_rv", "_dv")).alias("similarity"))
 
 
-def embed_texts(spark: SparkSession, base_dir: str, model: str = MODEL_ID,
-                max_vocabulary: int = 1 << 18) -> DataFrame:
+def dense_vectors(vectors: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
+    """(id, vector) with one float per vocabulary entry, from sparse vectors
+    (row, id, vector), where ``row`` tells rows with the same id apart.
+
+    ``vocabulary`` numbers the tokens from 1 to ``size`` as ``position``.
+    """
+    placed = (
+        vectors.select("row", F.explode("vector").alias("t")).select("row", "t.token", "t.weight")
+        .join(vocabulary, "token")
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("position", "weight"))).alias("found"))
+    )
+    # Each weight follows the zeros since the position before it.
+    before = F.concat(F.array(F.lit(0).cast("bigint")), F.col("found.position"))
+    steps = F.arrays_zip(F.col("found.position").alias("at"), F.col("found.weight").alias("weight"),
+                         F.slice(before, 1, F.size("found")).alias("last"))
+    zero = F.lit(0.0).cast("float")
+    filled = F.flatten(F.transform(steps, lambda s: F.concat(
+        F.array_repeat(zero, (s["at"] - s["last"] - 1).cast("int")), F.array(s["weight"].cast("float")))))
+    rest = F.array_repeat(zero, (F.lit(size) - F.element_at("found.position", -1)).cast("int"))
+    dense = placed.select("row", F.concat(filled, rest).alias("vector"))
+    return vectors.select("row", "id").join(dense, "row", "left").select(
+        "id", F.coalesce("vector", F.array_repeat(zero, size)).alias("vector")
+    )
+
+
+def embed_texts(spark: SparkSession, base_dir: str, model: str = MODEL_ID) -> DataFrame:
     """Dense vectors of catalog descriptions under the token-count model.
 
-    Spark ML's CountVectorizer learns the vocabulary (the model's dimensions)
-    with a distributed count; vectors are L2-normalised, so cosines equal the
-    exact token-count cosine while the vocabulary fits ``max_vocabulary``.
+    Every distinct token of the catalog is one dimension, in token order, so
+    cosines equal the exact token-count cosine. ``model_id`` ends in a hash of
+    those tokens: vectors with the same one can be compared.
     """
     if model != MODEL_ID:
         raise ValueError(f"unknown text model {model!r}")
-    A.ensure_registered(spark)
     catalog = read_table(spark, base_dir, "catalog_products").where(F.col("description").isNotNull())
-    toks = catalog.select("id", F.expr(A.tokens_sql(A.norm_sql("description"))).alias("tokens"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=max_vocabulary, minDF=1.0).fit(toks)
-    counted = cv.transform(toks)
-    unit = Normalizer(inputCol="counts", outputCol="unit", p=2.0).transform(counted)
-    model_id = f"{MODEL_ID}+vocab{len(cv.vocabulary)}"
-    return unit.select(
-        "id", F.lit(model_id).alias("model_id"),
-        vector_to_array("unit").cast("array<float>").alias("vector"),
+    vectors = materialize(with_token_vector(catalog.select("id", "description"), "description").select(
+        F.monotonically_increasing_id().alias("row"), "id", "vector"))
+    tokens = vectors.select(F.explode("vector.token").alias("token")).distinct()
+    vocabulary = materialize(global_row_number(tokens, [F.asc("token")], "position"))
+    known = vocabulary.agg(F.count("*").alias("size"), F.hex(F.bit_xor(F.xxhash64("token"))).alias("hash")).first()
+    return dense_vectors(vectors, vocabulary, known["size"]).select(
+        "id", F.lit(f"{MODEL_ID}+{known['size']}-{known['hash'] or 0}").alias("model_id"), "vector"
     )
 
 
@@ -315,7 +338,7 @@ WITH qc AS ({_token_counts_sql(queries, 'qid', 'text')}),
      scored AS (
        SELECT p.qid, p.id,
               round(CASE WHEN qn.norm IS NULL OR dn.norm IS NULL THEN 0.0
-                         ELSE coalesce(dots.dot, 0) / (qn.norm * dn.norm) END, 6) AS search_score
+                         ELSE coalesce(dots.dot, 0) / (qn.norm * dn.norm) END + {TIE_MARGIN}, 6) AS search_score
        FROM pairs p LEFT JOIN dots ON dots.qid = p.qid AND dots.id = p.id
        LEFT JOIN qn ON qn.k = p.qid LEFT JOIN dn ON dn.k = p.id)
 SELECT qid, id, search_score,
@@ -365,7 +388,7 @@ WITH linked AS (
 SELECT l.review_id, l.product_id,
        CASE WHEN l.description IS NULL THEN NULL
             WHEN rn.norm IS NULL OR dn.norm IS NULL THEN 0.0
-            ELSE round(coalesce(d.dot, 0) / (rn.norm * dn.norm), 6) END AS similarity
+            ELSE round(coalesce(d.dot, 0) / (rn.norm * dn.norm) + {TIE_MARGIN}, 6) END AS similarity
 FROM linked l LEFT JOIN dots d ON d.review_id = l.review_id
 LEFT JOIN rn ON rn.k = l.review_id LEFT JOIN dn ON dn.k = l.product_id
 """

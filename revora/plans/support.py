@@ -17,6 +17,9 @@ from revora.plans.reviews import CATEGORY_CASE_SQL, MENTION_SQL_RE
 from revora.plans.search import SIMILAR_PRODUCTS_BATCH_SQL, _top_k_sql
 from revora.sources.tables import materialize, read_table, result_path, write_table
 
+# A FAQ entry answers a question only if its search score is above this.
+MIN_FAQ_SCORE = 0.5
+
 
 def clean_chat_turns(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per conversation turn, resends resolved (text first, then earliest, then smallest text)."""
@@ -63,26 +66,28 @@ def _ids_in_rank_order(df: DataFrame, key: str) -> DataFrame:
 
 
 def execute_calls(calls: DataFrame, faq_index: DataFrame, product_index: DataFrame) -> DataFrame:
-    """Run routed calls: add result_ids (customer id, FAQ id or product ids)."""
+    """Run routed calls: add result_ids (customer id, FAQ id or product ids)
+    and search_score (how well the FAQ entry matches; NULL for other tools)."""
     empty = F.array().cast("array<bigint>")
+    no_score = F.lit(None).cast("double").alias("search_score")
     customer = calls.where(F.col("tool") == U.TOOL_CUSTOMER).withColumn(
         "result_ids", F.array(F.col("arg").cast("bigint"))
-    )
+    ).select("*", no_score)
     similar = calls.where(F.col("tool") == U.TOOL_SIMILAR)
     wanted = similar.where(F.col("product_id").isNotNull()).select(
         F.col("product_id").alias("query_id"), F.col("arg").alias("description")
     ).distinct()
     recs = _ids_in_rank_order(P.similar_products_for(wanted, product_index), "query_id")
     similar = similar.join(recs, similar["product_id"] == recs["query_id"], "left").select(
-        *calls.columns, F.coalesce("result_ids", empty).alias("result_ids")
+        *calls.columns, F.coalesce("result_ids", empty).alias("result_ids"), no_score
     )
     faq = calls.where(F.col("tool") == U.TOOL_FAQ)
     best = P.knn_by_text(faq.select("conv_id", "turn", "arg"), "arg", faq_index, 1)
     faq = faq.join(
-        best.select("conv_id", "turn", F.array("id").alias("result_ids")), ["conv_id", "turn"], "left"
-    ).select(*calls.columns, F.coalesce("result_ids", empty).alias("result_ids"))
+        best.select("conv_id", "turn", F.array("id").alias("result_ids"), "search_score"), ["conv_id", "turn"], "left"
+    ).select(*calls.columns, F.coalesce("result_ids", empty).alias("result_ids"), "search_score")
     return customer.unionByName(similar).unionByName(faq).select(
-        "conv_id", "turn", "tool", "arg", "result_ids", "error"
+        "conv_id", "turn", "tool", "arg", "result_ids", "error", "search_score"
     )
 
 
@@ -108,14 +113,14 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Routed calls executed: (conv_id, turn, tool, arg, result_ids, error)."""
+    """Routed calls executed: (conv_id, turn, tool, arg, result_ids, error, search_score)."""
     _, calls = assistant(*_inputs(spark, base_dir))
     return calls
 
 
 def run_tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tool calls made from the chats with their results: customer id, product ids or FAQ id, or an error."""
-    return tool_calls(spark, base_dir)
+    return tool_calls(spark, base_dir).drop("search_score")
 
 
 def tool_trace(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,23 +135,27 @@ def support_tool_usage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def answers(state: DataFrame, calls: DataFrame, shoppers: DataFrame, faq: DataFrame,
-            catalog: DataFrame) -> DataFrame:
+            catalog: DataFrame, min_faq_score: float = MIN_FAQ_SCORE) -> DataFrame:
     """Reply per user turn, grounded in the tool results of that turn.
 
     A user turn while no customer is identified gets a request for the
     taxpayer number first. Otherwise the reply comes from that turn's tool
     results (customer, similar products, FAQ answer), or acknowledges a
     complaint analysed with the review rules (product and reasons), or says
-    the answer is unknown. Every reply cites only retrieved or derived rows.
+    the answer is unknown: also when the best FAQ entry does not score above
+    ``min_faq_score`` or has a blank answer, and when the turn has no text.
+    Every reply cites only retrieved or derived rows.
     """
     per_tool = calls.groupBy("conv_id", "turn").agg(
         F.max(F.when(F.col("tool") == U.TOOL_CUSTOMER, F.element_at("result_ids", 1))).alias("_cust"),
-        F.max(F.when(F.col("tool") == U.TOOL_FAQ, F.element_at("result_ids", 1))).alias("_faq"),
+        F.max(F.when((F.col("tool") == U.TOOL_FAQ) & (F.col("search_score") > min_faq_score),
+                     F.try_element_at("result_ids", F.lit(1)))).alias("_faq"),
         F.max(F.when(F.col("tool") == U.TOOL_SIMILAR, F.col("result_ids"))).alias("_sim"),
         F.max(F.when(F.col("tool") == U.TOOL_SIMILAR, F.col("error"))).alias("_sim_err"),
     )
     names = shoppers.select(F.col("customer_id").alias("_cust"), F.trim("first_name").alias("_first"))
-    answers_tbl = faq.select(F.col("id").alias("_faq"), F.col("answer").alias("_answer"))
+    answers_tbl = faq.where(F.col("answer").rlike(r"\S")).select(
+        F.col("id").alias("_faq"), F.col("answer").alias("_answer"))
     sims = (
         per_tool.select("conv_id", "turn", F.posexplode("_sim").alias("_pos", "_pid"))
         .join(catalog.select(F.col("id").alias("_pid"), F.col("product").alias("_pname")), "_pid")
@@ -154,7 +163,7 @@ def answers(state: DataFrame, calls: DataFrame, shoppers: DataFrame, faq: DataFr
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_pname"))),
                                       lambda s: s["_pname"]), ", ").alias("_sim_names"))
     )
-    user = R.with_analysis(state.where((F.col("role") == "user") & F.col("text").isNotNull()), "text")
+    user = R.with_analysis(state.where(F.col("role") == "user"), "text")
     j = (
         user.join(per_tool, ["conv_id", "turn"], "left")
         .join(names, "_cust", "left")

@@ -157,3 +157,27 @@ def test_knn_join_empty_sides(spark):
     assert S.knn_join(q, docs.where(F.lit(False)), 3).count() == 0
     assert S.knn_join(q.where(F.lit(False)), docs, 3).count() == 0
     assert [(r["id"], r["rank"]) for r in S.knn_join(q, docs, 5).collect()] == [(1, 1), (2, 2)]
+
+
+def test_dense_vectors_have_the_exact_cosine(spark, sf0001):
+    rows = {r["id"]: r for r in search.embed_texts(spark, sf0001).collect()}
+    texts = {r["id"]: r["description"] for r in read_table(spark, sf0001, "catalog_products").collect()
+             if r["description"] is not None}
+    assert rows.keys() == texts.keys() and len({r["model_id"] for r in rows.values()}) == 1
+    words = set().union(*(B.tokens(t) for t in texts.values()))
+    assert {len(r["vector"]) for r in rows.values()} == {len(words)}
+    first = min(texts)
+    for i, text in texts.items():
+        dot = sum(a * b for a, b in zip(rows[i]["vector"], rows[first]["vector"]))
+        assert abs(dot - B.cosine(text, texts[first])) < 1e-6
+
+
+def test_ties_round_alike_for_one_and_many_queries(spark):
+    # 64 and 256 different words with one in common: a cosine of 1 / 128.
+    query = " ".join(["common", *(f"q{i}" for i in range(63))])
+    text = " ".join(["common", *(f"d{i}" for i in range(255))])
+    docs = spark.createDataFrame([(1, text)], "id long, text string")
+    index = S.build_index(docs, "id", "text")
+    one = S.search_one(spark, index, query, ["text"], 1).first()["search_score"]
+    queries = with_token_vector(spark.createDataFrame([(5, query)], "qid long, text string"), "text")
+    assert one == S.knn_join(queries, index, 1).first()["search_score"] == 0.007813

@@ -94,7 +94,7 @@ def test_trace_orders_steps(spark):
     assert got[3]["failed"] and got[3]["steps"][0]["result_count"] == 0
 
 
-def test_five_turn_conversation_answers(spark):
+def test_conversation_answers(spark):
     # Made-up conversation, customer, catalog and FAQ for the test.
     raw = _turns(spark, [
         (9, 1, "user", "Olá, bom dia", 0),
@@ -102,6 +102,8 @@ def test_five_turn_conversation_answers(spark):
         (9, 3, "user", "Comprei um tablet KQ7 e a bateria é péssima", 2),
         (9, 4, "user", "Pode recomendar algo parecido?", 3),
         (9, 5, "user", "Como funciona a troca?", 4),
+        (9, 6, "user", "xyzzy plugh?", 5),
+        (9, 7, "user", None, 6),
     ])
     catalog = spark.createDataFrame(
         [(1, "tablet KQ7", "Tablet leve com tela grande e bateria de longa duração"),
@@ -120,3 +122,5 @@ def test_five_turn_conversation_answers(spark):
     assert got[3][0] == "complaint_acknowledged" and "tablet KQ7" in got[3][1] and "battery" in got[3][1]
     assert got[4][0] == "similar_products" and "tablet ZZ9" in got[4][1]
     assert got[5][0] == "faq" and got[5][1] == "Você pode trocar em até 7 dias."
+    # Nothing in the FAQ matches, and a turn without text still gets its row.
+    assert got[6][0] == "unknown" and got[7][0] == "unknown"
