@@ -118,6 +118,15 @@ def product_from_nfc_sql(text_nfc: str) -> str:
     )
 
 
+def mentions_from_nfc_sql(text_nfc: str) -> str:
+    """All product mentions in order, spelled as by :func:`product_from_nfc_sql`."""
+    category, code = (f"regexp_extract_all({text_nfc}, {_raw(PRODUCT_RE)}, {group})" for group in (1, 2))
+    return (
+        f"zip_with({category}, {code}, (mc, mk) -> "
+        f"concat(try_element_at({_category_map_sql()}, lower(mc)), ' ', mk))"
+    )
+
+
 def mention_count_from_nfc_sql(text_nfc: str) -> str:
     return f"CAST(coalesce(regexp_count({text_nfc}, {_raw(PRODUCT_RE)}), 0) AS INT)"
 

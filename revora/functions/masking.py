@@ -32,3 +32,12 @@ def mask_text(c: Column | str, labels: tuple[str, ...] | None = None) -> tuple[C
         count = count + F.coalesce(F.regexp_count(text, F.lit(pattern)), F.lit(0))
         text = F.regexp_replace(text, pattern, f"[{label}]")
     return text, count.cast("int")
+
+
+def masked_spans(c: Column | str) -> dict[str, Column]:
+    """By label, the spans that :func:`mask_text` replaces, in order of appearance."""
+    text, spans = col_of(c), {}
+    for label, pattern in MASK_RULES:
+        spans[label] = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        text = F.regexp_replace(text, pattern, f"[{label}]")
+    return spans

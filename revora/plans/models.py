@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
@@ -51,6 +53,35 @@ def compare_models(spark: SparkSession, base_dir: str,
     return I.compare(reviews, "review_text", "sentiment", models, instructions)
 
 
+def model_answers_by_review(spark: SparkSession, base_dir: str,
+                            models: tuple[str, ...] = ("lexicon-sentiment/v1", "echo/v1"),
+                            instructions: tuple[str, ...] = SENTIMENT_INSTRUCTIONS) -> DataFrame:
+    """The models' answers side by side for each clean review and instruction,
+    with the sentiments that human annotators gave the review."""
+    prompts = F.explode(F.array(*[F.lit(i) for i in dict.fromkeys(instructions)]))
+    asked = materialize(_clean(spark, base_dir).select("review_id", "review_text", prompts.alias("prompt")).select(
+        "review_id", "prompt", F.concat("prompt", "review_text").alias("full_prompt")
+    ))
+    answered = reduce(DataFrame.unionByName, [
+        I.query_model(asked, "full_prompt", model).select(
+            "review_id", "prompt",
+            F.struct(F.lit(at).alias("at"), "model", F.lower(F.trim("answer")).alias("answer")).alias("given"))
+        for at, model in enumerate(models)
+    ])
+    # One entry per model in each group.
+    side_by_side = answered.groupBy("review_id", "prompt").agg(F.array_sort(F.collect_list("given")).alias("given"))
+    labels = read_table(spark, base_dir, "review_labels").groupBy("review_id").agg(
+        F.array_sort(F.collect_set("sentiment")).alias("labels")
+    )
+    first = F.col("given")[0]["answer"]
+    return side_by_side.join(labels, "review_id", "left").select(
+        "review_id", "prompt",
+        F.transform("given", lambda g: F.struct(g["model"].alias("model"), g["answer"].alias("answer"))).alias("answers"),
+        F.forall("given", lambda g: F.coalesce(g["answer"] == first, F.lit(False))).alias("all_agree"),
+        F.coalesce("labels", F.array().cast("array<string>")).alias("labels"),
+    )
+
+
 def sentiment_classifier(spark: SparkSession, base_dir: str, holdout_modulus: int = 5) -> DataFrame:
     """Sentiment learned from human labels, predicted for every clean review.
 

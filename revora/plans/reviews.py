@@ -7,10 +7,13 @@ the session's output root (see :mod:`revora.sources.tables`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revora.functions import analysis as A
+from revora.functions.entities import LABELS, extract_entities as entities_in
 from revora.functions.lexicon import ASPECT_WORDS, DEFAULT_REASON_INSTRUCTION, PRODUCT_CATEGORIES
 from revora.functions.lexicon import NEGATIVE_CUES as L_NEGATIVE
 from revora.functions.lexicon import NEGATORS as L_NEGATORS
@@ -256,6 +259,12 @@ def enrich_reviews(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return write_table(enriched, result_path(spark, "enriched_reviews", out_dir))
 
 
+def extract_entities(spark: SparkSession, base_dir: str, labels: Sequence[str] = LABELS) -> DataFrame:
+    """Products and personal data named in each clean review, as (label, value) pairs."""
+    clean = R.clean_reviews_only(read_table(spark, base_dir, "product_reviews"), ("review_text",))
+    return clean.select("review_id", entities_in("review_text", labels).alias("entities"))
+
+
 def mask_sensitive_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean review text with e-mails, phones, taxpayer numbers and IP addresses replaced by tags, and
     the number of replaced spans."""

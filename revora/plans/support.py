@@ -12,6 +12,7 @@ from revora.operators.support import CLEAN_CHAT_TURNS_SQL
 from revora.operators.linking import catalog_link_table
 from revora.plans import search as P
 from revora.functions.lexicon import SIMILAR_REQUEST_WORDS
+from revora.functions.text import strip_ws, tokens
 from revora.plans.catalog import WHITE_SPACE_RUN_SQL, key_sql
 from revora.plans.reviews import CATEGORY_CASE_SQL, MENTION_SQL_RE
 from revora.plans.search import SIMILAR_PRODUCTS_BATCH_SQL, _top_k_sql
@@ -154,7 +155,7 @@ def answers(state: DataFrame, calls: DataFrame, shoppers: DataFrame, faq: DataFr
         F.max(F.when(F.col("tool") == U.TOOL_SIMILAR, F.col("error"))).alias("_sim_err"),
     )
     names = shoppers.select(F.col("customer_id").alias("_cust"), F.trim("first_name").alias("_first"))
-    answers_tbl = faq.where(F.col("answer").rlike(r"\S")).select(
+    answers_tbl = faq.where(strip_ws("answer") != "").select(
         F.col("id").alias("_faq"), F.col("answer").alias("_answer"))
     sims = (
         per_tool.select("conv_id", "turn", F.posexplode("_sim").alias("_pos", "_pid"))
@@ -213,6 +214,29 @@ def support_assistant_batch(spark: SparkSession, base_dir: str, out_dir: str | N
     return write_table(replies, result_path(spark, "support_answers", out_dir))
 
 
+def faq_gaps(spark: SparkSession, base_dir: str, min_score: float = MIN_FAQ_SCORE) -> DataFrame:
+    """Questions from the chats that the FAQ leaves open, and how often they are asked.
+
+    Questions with the same words in the same order are one. It is open if its
+    nearest FAQ entry does not score above ``min_score`` or has a blank answer.
+    """
+    asked = route_requests(spark, base_dir).where(F.col("tool") == U.TOOL_FAQ).select(
+        "conv_id", F.array_join(tokens("arg"), " ").alias("question")
+    )
+    questions = materialize(asked.where("question != ''").groupBy("question").agg(
+        F.count("*").alias("times_asked"), F.countDistinct("conv_id").alias("conversations")
+    ))
+    faq = read_table(spark, base_dir, "faq_entries")
+    nearest = P.knn_by_text(questions.select("question"), "question", P.faq_index(spark, base_dir).select("id", "vector"), 1).select(
+        "question", "id", "search_score"
+    )
+    answered = faq.where(strip_ws("answer") != "").select("id", F.lit(True).alias("has_answer"))
+    matched = questions.join(nearest.join(answered, "id", "left"), "question", "left")
+    return matched.where(~F.coalesce(F.col("has_answer") & (F.col("search_score") > min_score), F.lit(False))).select(
+        "question", "times_asked", "conversations", F.col("id").alias("nearest_faq_id"), "search_score"
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 _IDENTIFIER_SQL_RE = "(?:^|[^0-9])([0-9]{3}\\.?[0-9]{3}\\.?[0-9]{3}-?[0-9]{2})(?:[^0-9]|$)"
 
@@ -302,3 +326,18 @@ FROM ({RUN_TOOL_CALLS_SQL}) GROUP BY tool
 """
 
 ROUTE_REQUESTS_SQL = f"SELECT conv_id, turn, tool, arg, error FROM ({RUN_TOOL_CALLS_SQL})"
+
+FAQ_GAPS_SQL = f"""
+WITH asked AS (
+  SELECT conv_id,
+         array_to_string(regexp_extract_all(lower(nfc_normalize(arg)), '[\\p{{L}}\\p{{N}}]+'), ' ') AS question
+  FROM ({ROUTE_REQUESTS_SQL}) WHERE tool = 'consultar_faq'),
+questions AS (
+  SELECT question, count(*) AS times_asked, count(DISTINCT conv_id) AS conversations
+  FROM asked WHERE question <> '' GROUP BY question),
+best AS ({_top_k_sql("SELECT question AS qid, question AS text FROM questions",
+                     "SELECT id, question AS text FROM faq_entries", 1)})
+SELECT q.question, q.times_asked, q.conversations, b.id AS nearest_faq_id, b.search_score
+FROM questions q LEFT JOIN best b ON b.qid = q.question LEFT JOIN faq_entries f ON f.id = b.id
+WHERE NOT coalesce(b.search_score > {MIN_FAQ_SCORE} AND {_strip_sql('f.answer')} <> '', false)
+"""

@@ -49,3 +49,26 @@ def test_analyze_review_fields_equal_single_queries(spark, odd):
     bad = j.where(~F.col("product").eqNullSafe(F.col("p")) | ~F.col("sentiment").eqNullSafe(F.col("s"))
                   | ~F.col("reasons").eqNullSafe(F.col("r")))
     assert bad.count() == 0
+
+
+def test_answers_side_by_side(spark, odd):
+    def moody(prompts):
+        if any("a" in p for p in prompts):
+            raise RuntimeError("no answer")  # made-up failure for the test
+        return ["x"] * len(prompts)
+
+    I.register_model("moody-test/v1", moody)
+    names = ("lexicon-sentiment/v1", "moody-test/v1", "lexicon-sentiment/v1")
+    rows = models.model_answers_by_review(spark, odd, names, ("Nota: ", "Voto: ")).collect()
+    texts = {r["review_id"]: r["review_text"] for r in reviews.clean_reviews(spark, odd).collect()}
+    labels = {}
+    for r in read_table(spark, odd, "review_labels").where("sentiment is not null").collect():
+        labels.setdefault(r["review_id"], set()).add(r["sentiment"])
+    assert sorted((r["review_id"], r["prompt"]) for r in rows) == [(i, p) for i in sorted(texts) for p in ("Nota: ", "Voto: ")]
+    for r in rows:
+        plain = I.lexicon_sentiment([r["prompt"] + texts[r["review_id"]]])[0]
+        other = None if "a" in r["prompt"] + texts[r["review_id"]] else "x"
+        assert [tuple(a) for a in r["answers"]] == list(zip(names, (plain, other, plain)))
+        assert not r["all_agree"] and r["labels"] == sorted(labels.get(r["review_id"], ()))
+    alone = models.model_answers_by_review(spark, odd, names[:1], ("Nota: ",))
+    assert alone.where("not all_agree").count() == 0

@@ -68,6 +68,7 @@ CASES = [
     ("export_masked_reviews", reviews.export_masked_reviews, reviews.EXPORT_MASKED_REVIEWS_SQL),
     ("run_tool_calls", support.run_tool_calls, support.RUN_TOOL_CALLS_SQL),
     ("route_requests", support.route_requests, support.ROUTE_REQUESTS_SQL),
+    ("faq_gaps", support.faq_gaps, support.FAQ_GAPS_SQL),
     ("support_tool_usage_counts", support.support_tool_usage_counts, support.SUPPORT_TOOL_USAGE_COUNTS_SQL),
 ]
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revora.functions import analysis as A
+from revora.functions.entities import extract_entities
 from revora.functions.masking import mask_text
 from revora.operators import reviews as R
 from revora.sources.tables import read_table
@@ -132,3 +133,23 @@ def test_rules_match_brute_force_on_whole_tables(spark, data_root, folder):
         assert row["product"] == B.product(text), (row["review_id"], text)
         assert row["mentions"] == B.mention_count(text), (row["review_id"], text)
         assert row["reasons"] == B.reasons(text), (row["review_id"], text)
+
+
+def test_entities_by_label(spark):
+    # Made-up contact details for the test.
+    text = ("Ip 10.0.0.1, phone QX7 e notebook AB12; ana@loja.example ou (11) 98888-7777, "
+            "cpf 000.111.222-33, de novo ana@loja.example e celular QX7")
+    df = spark.createDataFrame([(1, text), (2, "nada"), (3, None)], "id int, t string")
+
+    def found(*labels):
+        rows = df.select("id", extract_entities("t", *labels).alias("e")).orderBy("id").collect()
+        assert rows[1]["e"] == rows[2]["e"] == []
+        return [tuple(e) for e in rows[0]["e"]]
+
+    everything = [("produto", "celular QX7"), ("produto", "notebook AB12"), ("email", "ana@loja.example"),
+                  ("telefone", "(11) 98888-7777"), ("cpf", "000.111.222-33"), ("ip", "10.0.0.1")]
+    assert found() == everything
+    assert found(["ip", "produto", "ip"]) == [everything[5], *everything[:2]]
+    assert found([]) == []
+    with pytest.raises(ValueError):
+        extract_entities("t", ["cidade"])
