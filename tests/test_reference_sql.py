@@ -50,6 +50,7 @@ CASES = [
     ("validate_change_log", catalog.validate_change_log, catalog.VALIDATE_CHANGE_LOG_SQL),
     ("product_index_apply_changes", indexing.product_index_apply_changes, indexing.PRODUCT_INDEX_APPLY_CHANGES_SQL),
     ("faq_index_apply_changes", indexing.faq_index_apply_changes, indexing.FAQ_INDEX_APPLY_CHANGES_SQL),
+    ("search_synced_indexes", indexing.search_synced_indexes, indexing.SEARCH_SYNCED_INDEXES_SQL),
     ("index_sync_triggered", streams.index_sync_triggered, streams.INDEX_SYNC_TRIGGERED_SQL),
     ("faq_index_sync_triggered", streams.faq_index_sync_triggered, streams.FAQ_INDEX_SYNC_TRIGGERED_SQL),
     ("stream_product_sentiment_counts", streams.stream_product_sentiment_counts,
