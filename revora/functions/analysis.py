@@ -11,6 +11,7 @@ composition of texts that contain combining marks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakSet
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -201,17 +202,16 @@ def register_sql_functions(spark: SparkSession) -> None:
     )
 
 
-_registered: set[int] = set()
+_registered: WeakSet[SparkSession] = WeakSet()
 
 
 def ensure_registered(spark: SparkSession | None = None) -> SparkSession:
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         raise RuntimeError("no active Spark session")
-    key = id(spark)
-    if key not in _registered:
+    if spark not in _registered:
         register_sql_functions(spark)
-        _registered.add(key)
+        _registered.add(spark)
     return spark
 
 

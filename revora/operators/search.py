@@ -273,13 +273,13 @@ def ivf_knn_join(queries: DataFrame, index: DataFrame, centroids: DataFrame, pro
     )
     q = (
         queries.select("qid", "vector").join(probes, "qid")
-        .join(F.broadcast(plan), "cell")
+        .join(plan, "cell")
         .select("qid", "vector", "cell", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("cb"),
                 F.pmod(F.xxhash64("qid"), F.col("_np")).alias("qp"))
     )
     d = (
         index.select("id", "vector").join(doc_cells, "id")
-        .join(F.broadcast(plan), "cell")
+        .join(plan, "cell")
         .select("id", "vector", "cell", F.pmod(F.xxhash64("id"), F.col("_nb")).alias("cb"),
                 F.explode(F.sequence(F.lit(0), F.col("_np") - 1)).alias("qp"))
     )

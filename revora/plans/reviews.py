@@ -104,7 +104,7 @@ def product_mention_counts(spark: SparkSession, base_dir: str, n: int | None = 1
     """The n products named by the most clean reviews (ties by name)."""
     counts = (
         _analysed(spark, base_dir).where(F.col("product").isNotNull())
-        .groupBy("product").agg(F.countDistinct("review_id").alias("review_count"))
+        .groupBy("product").agg(F.count("review_id").alias("review_count"))
     )
     order = [F.desc("review_count"), F.asc("product")]
     if n is not None:
@@ -118,7 +118,7 @@ def product_sentiment_breakdown(spark: SparkSession, base_dir: str) -> DataFrame
     """Clean reviews per mentioned product and sentiment."""
     return (
         _analysed(spark, base_dir).where(F.col("product").isNotNull())
-        .groupBy("product", "sentiment").agg(F.countDistinct("review_id").alias("review_count"))
+        .groupBy("product", "sentiment").agg(F.count("review_id").alias("review_count"))
     )
 
 
@@ -284,8 +284,8 @@ def export_masked_reviews(spark: SparkSession, base_dir: str, out_dir: str | Non
         count.alias("masked_count"), F.date_format("review_date", "yyyy-MM").alias("review_month"),
     )
     target = folder or result_path(spark, "masked_reviews_export", out_dir)
-    # Partition the shuffle by month so each month's files come from few tasks.
-    written = write_table(export.repartition("review_month"), target, partition_by=["review_month"])
+    # Months go to few tasks each, and a month too large for one task is split.
+    written = write_table(export.hint("rebalance", "review_month"), target, partition_by=["review_month"])
     return written.groupBy("review_month").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("masked_count") > 0).alias("masked_rows"),
