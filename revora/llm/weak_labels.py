@@ -1,9 +1,10 @@
 """A document filter learned from weak labels.
 
 Simple heuristics vote on whether a text is junk or abusive, and so do human
-reviewers for the texts they have seen. All overlap and err, so expectation-maximisation estimates from their agreement how far each
-can be trusted. The posterior labels then train a linear scorer on hashed
-words and byte shares, which also judges texts on which no heuristic speaks.
+reviewers for the texts they have seen. All overlap and err, so
+expectation-maximisation estimates from their agreement how far each can be
+trusted. The posterior labels then train a linear scorer on hashed words and
+byte shares, which also judges texts on which no heuristic speaks.
 """
 
 from __future__ import annotations
