@@ -91,15 +91,18 @@ def describe(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame
     )
 
 
-def links(sets: list[np.ndarray], asking: np.ndarray, percent: int = SIMILARITY) -> list[tuple[int, int]]:
+def links(sets: list[np.ndarray], known: np.ndarray, percent: int = SIMILARITY,
+          hubs: int = HUBS) -> list[tuple[int, int]]:
     """Pairs (i, j) that join, as a forest, all sets that a link connects.
 
-    Sets i and j link if ``100 * |i & j| >= percent * |i | j|``. Pairs without
-    an ``asking`` set are not compared. After a few hubs, only sets outside the
-    largest component so far still ask: all other pairs are connected already.
+    Sets i and j link if ``100 * |i & j| >= percent * |i | j|``. Sets with equal
+    ``known`` labels are connected from the start. After a few hubs, every set
+    outside the largest component so far is still compared with all others, so
+    only pairs within that component, which are connected already, are left out.
     """
     n = len(sets)
-    parent = list(range(n))
+    _, first, label = np.unique(known, return_index=True, return_inverse=True)
+    parent = first[label].tolist()
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -115,20 +118,24 @@ def links(sets: list[np.ndarray], asking: np.ndarray, percent: int = SIMILARITY)
     new = np.r_[True, values[1:] != values[:-1]]
     start = np.flatnonzero(new)
     stop = np.r_[start[1:], len(values)]
-    shared = (stop - start) > 1
     token = np.cumsum(new) - 1
-    keep = shared[token]
-    by_set = np.argsort(owners[keep], kind="stable")  # the shared shingles of each set
-    tokens = token[keep][by_set]
-    bounds = np.searchsorted(owners[keep][by_set], np.arange(n + 1))
+
+    def across() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The component of each set; by set, its shingles that several components share."""
+        component = np.array([root(x) for x in range(n)])
+        of = component[owners]
+        keep = (np.minimum.reduceat(of, start) < np.maximum.reduceat(of, start))[token]
+        by_set = np.argsort(owners[keep], kind="stable")
+        return component, token[keep][by_set], np.searchsorted(owners[keep][by_set], np.arange(n + 1))
+
+    component, tokens, bounds = across()
     out = []
-    turn = np.random.default_rng(n).permutation(np.flatnonzero(asking)).tolist()
     largest = -1
-    for count, i in enumerate(turn):
-        if count == HUBS:
-            roots, members = np.unique([root(x) for x in range(n)], return_counts=True)
-            largest = int(roots[members.argmax()])
-        if count >= HUBS and root(i) == root(largest):
+    for count, i in enumerate(np.random.default_rng(n).permutation(n).tolist()):
+        if count == hubs:
+            component, tokens, bounds = across()
+            largest = int(np.bincount(component).argmax())
+        if count >= hubs and root(i) == root(largest):
             continue
         mine = tokens[bounds[i] : bounds[i + 1]]
         if not len(mine):
@@ -148,15 +155,16 @@ def links(sets: list[np.ndarray], asking: np.ndarray, percent: int = SIMILARITY)
 def confirm(members: DataFrame) -> DataFrame:
     """Links between the classes of each (group, part), confirmed on full sets.
 
-    ``members`` has group, part, asking, doc_id, text. A part is bounded, and
-    one task reads it as one run of rows.
+    ``members`` has group, part, near, doc_id, text; classes with equal ``near``
+    are connected already. A part is bounded, and one task reads it as one run
+    of rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, asking, sets = None, [], [], []
+        key, ids, known, sets = None, [], [], []
 
         def flush() -> pa.RecordBatch:
-            pairs = links(sets, np.array(asking)) if len(ids) > 1 else []
+            pairs = links(sets, np.array(known)) if len(ids) > 1 else []
             return pa.record_batch(
                 [pa.array([ids[i] for i, _ in pairs], pa.int64()), pa.array([ids[j] for _, j in pairs], pa.int64())],
                 ["a", "b"],
@@ -164,18 +172,18 @@ def confirm(members: DataFrame) -> DataFrame:
 
         for batch in batches:
             rows = zip(*(batch.column(k).to_pylist() for k in range(4)), shingle_sets(batch.column(4), SHINGLE_WORDS))
-            for group, part, asks, doc_id, shingles in rows:
+            for group, part, near, doc_id, shingles in rows:
                 if (group, part) != key:
                     if len(ids) > 1:
                         yield flush()
-                    key, ids, asking, sets = (group, part), [], [], []
+                    key, ids, known, sets = (group, part), [], [], []
                 ids.append(doc_id)
-                asking.append(asks)
+                known.append(near)
                 sets.append(shingles)
         yield flush()
 
     return (
-        members.select("group", "part", "asking", "doc_id", "text")
+        members.select("group", "part", "near", "doc_id", "text")
         .repartition("group", "part")
         .sortWithinPartitions("group", "part")
         .mapInArrow(run, "a BIGINT, b BIGINT")
@@ -217,7 +225,7 @@ def near_duplicates(docs: DataFrame, part_shingles: int = PART_SHINGLES) -> Data
                 F.pmod(F.xxhash64("node"), "parts").alias("part"))
         .join(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), "doc_id")
     )
-    found = materialize(confirm(members.withColumn("asking", F.lit(True))))
+    found = materialize(confirm(members.withColumn("near", F.col("doc_id"))))
     split = members.where("parts > 1")
     if not split.isEmpty():
         found = found.unionAll(confirm(_across(split, connected_components(found), part_shingles)))
@@ -243,15 +251,15 @@ def _across(split: DataFrame, near: DataFrame, part_shingles: int) -> DataFrame:
     placed = materialize(placed.join(largest, "group").withColumn("outside", F.col("near") != F.col("top.near")))
     outside = placed.where("outside")
     blocks = outside.groupBy("group").agg(F.ceil(F.sum(F.length("text")) / part_shingles).alias("blocks"))
-    asking = outside.join(blocks, "group").select(
+    moved = outside.join(blocks, "group").select(
         "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("p"),
-        F.pmod(F.xxhash64("doc_id"), "blocks").alias("q"), F.lit(True).alias("asking"), "doc_id", "text",
+        F.pmod(F.xxhash64("doc_id"), "blocks").alias("q"), "near", "doc_id", "text",
     )
-    asked = placed.join(blocks, "group").select(
+    staying = placed.join(blocks, "group").select(
         "group", F.col("part").alias("p"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("q"),
-        F.lit(False).alias("asking"), "doc_id", "text",
+        "near", "doc_id", "text",
     )
-    return asking.unionAll(asked).withColumn("part", F.struct("p", "q"))
+    return moved.unionAll(staying).withColumn("part", F.struct("p", "q"))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

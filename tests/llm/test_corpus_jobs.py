@@ -54,6 +54,25 @@ def test_near_duplicates_match_brute_force(docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_one_link_joins_two_families_compared_in_parts(spark):
+    # Made-up texts of one-letter words. From one stage to the next eight of 100
+    # words change, so only neighbours link; the middle two have one text each.
+    rows = []
+    for pair in range(12):
+        for stage, copies in enumerate((120, 1, 1, 120)):
+            words = [chr(0x4E00 + 200 * pair + i + 100 * (i < 8 * stage)) for i in range(100)]
+            rows += [(len(rows) + k, " ".join([*words, str(k)]), pair) for k in range(copies)]
+    texts = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, pair INT")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(texts, 8000).collect()}
+    assert found == {doc_id: 242 * pair for doc_id, _, pair in rows}
+
+
+def test_one_link_joins_two_families_after_a_single_hub():
+    stages = [range(8 * k, 8 * k + 60) for k in range(4)]
+    sets = [np.array([*s, 1000 + i], np.uint64) for s, copies in zip(stages, (30, 1, 1, 30)) for i in range(copies)]
+    assert len(near_dedup.links(sets, np.arange(62), hubs=1)) == 61
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     found = {tuple(r) for r in connected_components(spark.createDataFrame(chain, "a BIGINT, b BIGINT")).collect()}
