@@ -22,9 +22,10 @@ from revora.llm.rolling import _codes, byte_chunks, prefix_hash, substring_hash
 from revora.llm.tables import read_documents
 from revora.sources.tables import table_path
 
-GRAM = 12        # characters of a q-gram
+GRAM = 10        # characters of a q-gram
+SHORT_GRAM = 8   # the same for texts shorter than a window, which have fewer q-grams to lose
 WINDOW = 64      # characters of a benchmark window
-EDITS = 4        # edits that a full window may have
+EDITS = 5        # edits that a full window may have
 SHORTEST = 24    # shorter benchmark texts are ordinary phrases, not passages
 BLOCK_CHARS = 2_000_000  # benchmark characters that a task holds at once
 TABLE_BITS = 22
@@ -45,17 +46,37 @@ def normalized(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return data[at], np.searchsorted(at, offsets), at
 
 
+@dataclass
+class Grams:
+    """All q-grams of one size, ready for lookups."""
+
+    size: int
+    hashes: np.ndarray   # sorted
+    window: np.ndarray   # of each q-gram
+    place: np.ndarray    # of each q-gram in its window
+    present: np.ndarray  # by the leading bits of a hash
+
+    def hits(self, text: np.ndarray, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Window, place in it and place in the text of each q-gram shared."""
+        start = np.arange(max(len(text) - self.size + 1, 0))
+        grams = substring_hash(prefix, start, start + self.size)
+        start = np.flatnonzero(self.present[grams >> np.uint64(64 - TABLE_BITS)])
+        low = np.searchsorted(self.hashes, grams[start], side="left")
+        count = np.searchsorted(self.hashes, grams[start], side="right") - low
+        start, low, count = start[count > 0], low[count > 0], count[count > 0]
+        hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return self.window[hit], self.place[hit], np.repeat(start, count)
+
+
 @dataclass
 class Windows:
-    """The q-grams of a block of benchmark windows, ready for lookups."""
+    """A block of benchmark windows with their q-grams."""
 
     items: np.ndarray    # item id of each window
     texts: np.ndarray    # window x WINDOW bytes, 0 after the end
     lengths: np.ndarray
-    grams: np.ndarray    # sorted hashes of all q-grams
-    window: np.ndarray   # of each q-gram
-    place: np.ndarray    # of each q-gram in its window
-    present: np.ndarray  # by the leading bits of a hash
+    sizes: np.ndarray    # characters of each window's q-grams
+    grams: list[Grams]   # one for each size
 
 
 def index_windows(items: list[tuple[int, str]]) -> Windows:
@@ -76,14 +97,19 @@ def index_windows(items: list[tuple[int, str]]) -> Windows:
     laid = np.zeros((len(texts), WINDOW), np.uint8)
     for row, text in zip(laid, texts):
         row[: len(text)] = text
-    window = np.repeat(np.arange(len(texts)), np.maximum(lengths - GRAM + 1, 0))
-    place = np.concatenate([np.arange(max(n - GRAM + 1, 0)) for n in lengths] or [np.zeros(0, np.int64)])
-    start = window * WINDOW + place
-    grams = substring_hash(prefix_hash(_codes()[laid.ravel()]), start, start + GRAM)
-    order = np.argsort(grams, kind="stable")
-    present = np.zeros(1 << TABLE_BITS, bool)
-    present[grams >> np.uint64(64 - TABLE_BITS)] = True
-    return Windows(np.array(ids, np.int64), laid, lengths, grams[order], window[order], place[order], present)
+    sizes = np.where(lengths < WINDOW, SHORT_GRAM, GRAM)
+    prefix, grams = prefix_hash(_codes()[laid.ravel()]), []
+    for size in np.unique(sizes).tolist():
+        own = np.flatnonzero(sizes == size)
+        window = np.repeat(own, lengths[own] - size + 1)
+        place = np.concatenate([np.arange(n - size + 1) for n in lengths[own]])
+        start = window * WINDOW + place
+        hashes = substring_hash(prefix, start, start + size)
+        order = np.argsort(hashes, kind="stable")
+        present = np.zeros(1 << TABLE_BITS, bool)
+        present[hashes >> np.uint64(64 - TABLE_BITS)] = True
+        grams.append(Grams(size, hashes[order], window[order], place[order], present))
+    return Windows(np.array(ids, np.int64), laid, lengths, sizes, grams)
 
 
 def align(patterns: np.ndarray, lengths: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,19 +133,13 @@ def find(column: pa.Array, index: Windows) -> Iterator[tuple[int, int, int, int,
     and end count characters of the text."""
     for first, data, offsets in byte_chunks(pc.utf8_lower(column)):
         text, bounds, at = normalized(data, offsets)
-        if len(text) < GRAM or not len(index.grams):
+        if not index.grams:
             continue
-        start = np.arange(len(text) - GRAM + 1)
-        grams = substring_hash(prefix_hash(_codes()[text]), start, start + GRAM)
-        start = np.flatnonzero(index.present[grams >> np.uint64(64 - TABLE_BITS)])
-        low = np.searchsorted(index.grams, grams[start], side="left")
-        count = np.searchsorted(index.grams, grams[start], side="right") - low
-        start, low, count = start[count > 0], low[count > 0], count[count > 0]
-        if not len(start):
+        prefix = prefix_hash(_codes()[text])
+        window, place, start = (np.concatenate(c) for c in zip(*(g.hits(text, prefix) for g in index.grams)))
+        if not len(window):
             continue
-        hit = np.repeat(low - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-        window, place = index.window[hit], index.place[hit]
-        diagonal = np.repeat(start, count) - place + WINDOW
+        diagonal = start - place + WINDOW
         step = 2 * EDITS
         span = len(text) // step + WINDOW
         # A band has two steps of diagonals, so each diagonal is in two bands;
@@ -131,7 +151,8 @@ def find(column: pa.Array, index: Windows) -> Iterator[tuple[int, int, int, int,
         window, band = key[new] // span, key[new] % span
         length = index.lengths[window]
         budget = length * EDITS // WINDOW
-        enough = shared >= length - GRAM + 1 - GRAM * budget
+        size = index.sizes[window]
+        enough = shared >= length - size + 1 - size * budget
         window, band, length, budget = window[enough], band[enough], length[enough], budget[enough]
         if not len(window):
             continue

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from revora.llm import (
@@ -190,6 +191,16 @@ def test_benchmark_passages_are_found_despite_edits(spark, docs):
         assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6]
 
 
+def test_benchmark_windows_are_found_with_all_edits_allowed():
+    letters = "qwertyuiopasdfghjklzxcvbnm0123456789"
+    full = (letters + letters[::-1])[:64]
+    for item, places in ((full, (10, 21, 32, 43, 54)), (letters[:33], (11, 22)), (letters[:26], (8, 17))):
+        copy = "".join("-" if i in places else c for i, c in enumerate(item))
+        index = decontamination.index_windows([(1, item)])
+        found = list(decontamination.find(pa.array([f"some words {copy} and more"]), index))
+        assert {f[0] for f in found} == {0} and min(f[4] for f in found) == len(places)
+
+
 def test_weak_labels_find_junk_and_abuse(spark):
     junk = [" | ".join(prose(i, 60).split()) + " $$$ ###" * 20 for i in range(30)]
     rude = [prose(i, 60) + " you pathetic idiot" for i in range(100, 130)]  # made up for the test
