@@ -80,6 +80,12 @@ class Encoder:
         first, *rest = text.split(" ")
         return array("I", self.fast.encode_ordinary(first)).tobytes() + b"".join(map(self.parts.__getitem__, rest))
 
+    def first_id(self, text: str) -> int:
+        """The first id of a text that is not empty; nothing is kept."""
+        if self.fast is None or UNUSUAL.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids[0]
+        return self.fast.encode_ordinary(text)[0]
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
