@@ -68,9 +68,11 @@ class Encoder:
             return None
         import tiktoken
 
+        self.after_space = np.zeros(max(vocab.values()) + 1, bool)
         special = {t["content"] for t in spec.get("added_tokens", []) if t.get("special")}
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in special}
+        self.after_space[[i for token, i in ranks.items() if token[:1] == b" "]] = True
         return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
@@ -80,11 +82,16 @@ class Encoder:
         first, *rest = text.split(" ")
         return array("I", self.fast.encode_ordinary(first)).tobytes() + b"".join(map(self.parts.__getitem__, rest))
 
-    def first_id(self, text: str) -> int:
-        """The first id of a text that is not empty; nothing is kept."""
-        if self.fast is None or UNUSUAL.search(text):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids[0]
-        return self.fast.encode_ordinary(text)[0]
+    def first_ids(self, words: list[str]) -> np.ndarray:
+        """The first id of each word when a space stands before it."""
+        text = " ".join(["", *words])
+        if self.fast is not None and not UNUSUAL.search(text):
+            ids = np.array(self.fast.encode_ordinary(text), np.int64)
+            return ids[self.after_space[ids]]
+        if len(words) < 2:
+            return np.array([self.tokenizer.encode(f" {w}", add_special_tokens=False).ids[0] for w in words], np.int64)
+        half = len(words) // 2
+        return np.concatenate([self.first_ids(words[:half]), self.first_ids(words[half:])])
 
 
 @lru_cache(maxsize=2)
