@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revora.functions import analysis as A
+from revora.functions.unicode import compose_sql
 from revora.functions.vectors import MODEL_ID, TIE_MARGIN, with_token_vector
 from revora.operators.ordering import top_k_per_group
 from revora.sources.tables import materialize
@@ -73,16 +74,18 @@ def build_index(df: DataFrame, key: str, text_col: str, columns: Sequence[str] |
 # ------------------------------------------------------------- one query (SQL)
 
 def query_weights_sql(param: str) -> str:
-    """Expression: map token -> count / norm for one query text.
+    """One-row query: the map token -> count / norm of one query text, as qw.
 
-    Written without subqueries so that it can read a SQL function parameter;
-    it is evaluated once, in a one-row derived table (see search_one_sql).
+    Deterministic and without a scalar subquery, so that a SQL function can pass
+    its parameter in, be it a literal or a column.
     """
-    toks = A.tokens_sql(A.norm_sql(param))
-    uniq = f"array_distinct({toks})"
-    counts = f"transform({uniq}, qt -> CAST(size(filter({toks}, qy -> qy = qt)) AS DOUBLE))"
-    norm = f"sqrt(aggregate({counts}, CAST(0 AS DOUBLE), (qa, qx) -> qa + qx * qx))"
-    return f"map_from_arrays({uniq}, transform({counts}, qc -> qc / {norm}))"
+    tokens = f"SELECT {A.tokens_sql(f'lower({compose_sql(param)})')} AS toks"
+    counts = "transform(array_distinct(toks), qt -> CAST(size(filter(toks, qy -> qy = qt)) AS DOUBLE))"
+    norm = "sqrt(aggregate(counts, CAST(0 AS DOUBLE), (qa, qx) -> qa + qx * qx))"
+    return (
+        f"SELECT map_from_arrays(array_distinct(toks), transform(counts, qc -> qc / {norm})) AS qw "
+        f"FROM (SELECT toks, {counts} AS counts FROM ({tokens}))"
+    )
 
 
 def score_expr_sql(vector: str, weights: str) -> str:
@@ -104,7 +107,7 @@ def search_one_sql(index: str, param: str, columns: Sequence[str], k: int,
     select_cols = ", ".join(f"i.{c} AS {n}" for c, n in zip(columns, names))
     inner = (
         f"SELECT i.id AS id, {select_cols}, {score_expr_sql('i.vector', 'w.qw')} AS search_score "
-        f"FROM {index} i, (SELECT {query_weights_sql(param)} AS qw) w "
+        f"FROM {index} i, ({query_weights_sql(param)}) w "
         f"WHERE ({param}) IS NOT NULL "
         f"ORDER BY search_score DESC, id ASC LIMIT {int(k)}"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revora.functions.text import normalise_key
 from revora.operators import changes as C
-from revora.sources.tables import read_table, result_path, write_table, write_versioned
+from revora.sources.tables import read_table, result_path, write_table
 
 PRODUCT_VALUES = ("product", "description")
 FAQ_VALUES = ("question", "answer")
@@ -35,7 +35,7 @@ def merge_product_changes(spark: SparkSession, base_dir: str, out_dir: str | Non
     ``catalog_state``; the live rows are returned.
     """
     state = merged_state(spark, base_dir, "catalog_products", "product_changes", PRODUCT_VALUES)
-    written = write_versioned(state, result_path(spark, "catalog_state", out_dir))
+    written = write_table(state, result_path(spark, "catalog_state", out_dir))
     return C.live_rows(written, PRODUCT_VALUES)
 
 
@@ -43,7 +43,7 @@ def merge_faq_changes(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Current FAQ after upserting its change log; the state with tombstones is written as a new
     version of ``faq_state``."""
     state = merged_state(spark, base_dir, "faq_entries", "faq_changes", FAQ_VALUES)
-    written = write_versioned(state, result_path(spark, "faq_state", out_dir))
+    written = write_table(state, result_path(spark, "faq_state", out_dir))
     return C.live_rows(written, FAQ_VALUES)
 
 

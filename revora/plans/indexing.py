@@ -16,7 +16,7 @@ from revora.plans.catalog import (
     PRODUCT_VALUES,
     merged_state,
 )
-from revora.sources.tables import materialize, read_table, read_versioned, result_path, write_versioned
+from revora.sources.tables import materialize, read_table, read_versioned, result_path, write_table
 
 
 def product_index_apply_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def product_index_apply_changes(spark: SparkSession, base_dir: str, out_dir: str
     live = C.live_rows(merged_state(spark, base_dir, "catalog_products", "product_changes", PRODUCT_VALUES),
                        PRODUCT_VALUES)
     updated = refresh_index(prior, live, "description", PRODUCT_VALUES)
-    written = write_versioned(updated, result_path(spark, "product_index_live", out_dir))
+    written = write_table(updated, result_path(spark, "product_index_live", out_dir))
     return written.select("id", "product", "description", "reembedded")
 
 
@@ -35,7 +35,7 @@ def faq_index_apply_changes(spark: SparkSession, base_dir: str, out_dir: str | N
     prior = P.faq_index(spark, base_dir)
     live = C.live_rows(merged_state(spark, base_dir, "faq_entries", "faq_changes", FAQ_VALUES), FAQ_VALUES)
     updated = refresh_index(prior, live, "question", FAQ_VALUES)
-    written = write_versioned(updated, result_path(spark, "faq_index_live", out_dir))
+    written = write_table(updated, result_path(spark, "faq_index_live", out_dir))
     return written.select("id", "question", "answer", "reembedded")
 
 

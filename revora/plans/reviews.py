@@ -285,8 +285,8 @@ def export_masked_reviews(spark: SparkSession, base_dir: str, out_dir: str | Non
     )
     target = folder or result_path(spark, "masked_reviews_export", out_dir)
     # Months go to few tasks each, and a month too large for one task is split.
-    written = write_table(export.hint("rebalance", "review_month"), target, partition_by=["review_month"])
-    return written.groupBy("review_month").agg(
+    export.hint("rebalance", "review_month").write.mode("overwrite").partitionBy("review_month").parquet(target)
+    return spark.read.parquet(target).groupBy("review_month").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("masked_count") > 0).alias("masked_rows"),
     )

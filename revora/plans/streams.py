@@ -1,9 +1,9 @@
 """Streaming jobs: each run consumes everything pending, then stops.
 
-Progress lives under the session's checkpoint folder and results under its
-output root, both keyed by job name and source folder, so running a job again
-resumes where the previous run stopped (and changes nothing when nothing new
-has arrived).
+Results lie under the output root or the given folder, keyed by job name and
+source folder, and a job's progress lies beside them. Running a job again
+resumes where the previous run into that folder stopped (and changes nothing
+when nothing new has arrived); another folder gets the whole result.
 """
 
 from __future__ import annotations

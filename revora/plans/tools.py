@@ -3,13 +3,14 @@
 The three tools become persistent SQL table functions in a namespace, each
 with a comment saying when to use it, so an assistant or an analyst can call
 them, after ``USE ns``, with a literal (``SELECT * FROM consultar_faq('...')``)
-or a column (``SELECT * FROM requests r, LATERAL consultar_cliente(r.id)``). Function
+or a column (``SELECT * FROM messages m, LATERAL consultar_faq(m.text)``). Function
 bodies are plain SQL over tables registered in the same namespace; Spark
-inlines them into the caller's plan, so filters reach the scans.
+inlines them into the caller's plan, so filters reach the scans. With a column,
+each distinct text is scored against the whole index: for tables of many
+messages, use the batch searches.
 
-The bodies use only built-in SQL (NFC composition included, through ICU4J),
-so they are valid persistent functions. Spark resolves table functions only
-by bare name: call them after ``USE <namespace>``.
+Spark resolves table functions only by bare name: call them after
+``USE <namespace>``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revora.operators.search import search_one_sql
 from revora.plans import search as P
-from revora.sources.tables import result_path, table_path, write_table
+from revora.sources.tables import new_version, result_path, table_path
 
 # The published tools: name, parameter, usage description.
 TOOLS = (
@@ -48,12 +49,8 @@ def publish_tools(spark: SparkSession, base_dir: str, namespace: str = "revora_t
     """Create or replace the three tool functions and their backing tables."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     _register_table(spark, f"{namespace}.shoppers", table_path(base_dir, "shoppers"))
-    faq_path = result_path(spark, f"{namespace}_faq_index", out_dir)
-    product_path = result_path(spark, f"{namespace}_product_index", out_dir)
-    write_table(P.faq_index(spark, base_dir), faq_path)
-    write_table(P.product_index(spark, base_dir), product_path)
-    _register_table(spark, f"{namespace}.faq_index", faq_path)
-    _register_table(spark, f"{namespace}.product_index", product_path)
+    for name, index in (("faq_index", P.faq_index(spark, base_dir)), ("product_index", P.product_index(spark, base_dir))):
+        _register_table(spark, f"{namespace}.{name}", new_version(index, result_path(spark, f"{namespace}_{name}", out_dir)))
 
     (cliente, _, cliente_doc), (faq, _, faq_doc), (similar, _, similar_doc) = TOOLS
     spark.sql(
@@ -85,6 +82,6 @@ def publish_tools(spark: SparkSession, base_dir: str, namespace: str = "revora_t
     return spark.createDataFrame(list(TOOLS), "function_name string, parameter string, description string")
 
 
-def publish_tool_functions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the three tools in the default namespace and list them."""
-    return publish_tools(spark, base_dir)
+def publish_tool_functions(spark: SparkSession, base_dir: str, namespace: str = "revora_tools") -> DataFrame:
+    """Publish the three tools in a namespace and list them."""
+    return publish_tools(spark, base_dir, namespace)

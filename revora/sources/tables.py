@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 # Declared schemas of the project tables (BIGINT ids everywhere).
 SCHEMAS = {
@@ -72,12 +73,11 @@ def result_path(spark: SparkSession, name: str, out_dir: str | None = None) -> s
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write (replacing any previous content) and read back, cutting lineage."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write as a new version of the table and read that back, cutting lineage.
+
+    Earlier versions stay, so results that still read them keep working.
+    """
+    return df.sparkSession.read.parquet(new_version(df, path, partition_by))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -94,31 +94,33 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_versioned(df: DataFrame, path: str) -> DataFrame:
-    """Write a table whose new content may derive from its previous content.
+def new_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write df as the latest version of the table at path; returns its folder.
 
-    Spark cannot overwrite a folder it is reading, so each write goes to a new
-    ``v=<id>`` folder, and a new entry under ``_commits`` (named by time, never
+    Spark cannot overwrite a folder that somebody reads, so each write goes to a
+    new ``v=<id>`` folder, and a new entry under ``_commits`` (named by time, never
     overwritten) publishes it after the data is complete. Readers take the
     latest commit, so an interrupted write leaves the previous version in
-    place.
+    place. The folder's owner may remove versions that nobody reads any more.
     """
     spark = df.sparkSession
     version = uuid.uuid4().hex
     target = f"{path}/v={version}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(target)
     commit = f"{time.time_ns():020d}-{version}"
     spark.createDataFrame([(commit, version)], "commit STRING, version STRING").coalesce(1).write.mode(
         "errorifexists"
     ).json(f"{path}/_commits/{commit}")
-    return spark.read.parquet(target)
+    return target
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest committed version of a table written by write_versioned."""
+    """The latest committed version of a table written by write_table."""
     try:
         commits = spark.read.schema("commit STRING, version STRING").json(f"{path}/_commits/*")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     latest = commits.orderBy(commits["commit"].desc()).take(1)
     if not latest:

@@ -101,7 +101,7 @@ def run_index_sync(spark: SparkSession, folder: str, log_table: str, snapshot: D
 
     q = (
         latest_change.writeStream.outputMode("update").foreachBatch(apply)
-        .option("checkpointLocation", logs.progress_path(spark, job)).trigger(availableNow=True).start()
+        .option("checkpointLocation", logs.progress_path(out)).trigger(availableNow=True).start()
     )
     q.awaitTermination()
     return out

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from revora.sources.tables import checkpoint_root, output_root
+from revora.sources.tables import output_root
 
 
 def stream_source(spark: SparkSession, folder: str, table: str, schema: str,
@@ -35,8 +35,10 @@ def job_id(name: str, source: str) -> str:
     return f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
-def progress_path(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_root(spark)}/{job}"
+def progress_path(out: str) -> str:
+    """Where a job keeps its progress: with the output it belongs to, so a new or
+    cleared output folder gets all rows from the start."""
+    return f"{out}/_progress"
 
 
 def output_path(spark: SparkSession, job: str, out_dir: str | None = None) -> str:

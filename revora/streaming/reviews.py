@@ -67,7 +67,7 @@ def run_review_enrichment(spark: SparkSession, folder: str, shoppers: DataFrame,
         records = enriched.unionByName(dropped, allowMissingColumns=True)
         logs.write_batch(records, log, batch_id)
 
-    _run(current_versions(raw), apply, logs.progress_path(spark, job))
+    _run(current_versions(raw), apply, logs.progress_path(log))
     return log
 
 
@@ -99,7 +99,7 @@ def run_sentiment_counts(spark: SparkSession, folder: str, job: str, out_dir: st
         logs.write_batch(pairs, pair_log, batch_id)
         logs.write_batch(counts_from_pairs(spark, pair_log, batch_id), counts_log, batch_id)
 
-    _run(current_versions(raw), apply, logs.progress_path(spark, job))
+    _run(current_versions(raw), apply, logs.progress_path(out))
     return out
 
 

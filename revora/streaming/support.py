@@ -51,7 +51,7 @@ def run_support_answers(spark: SparkSession, folder: str, shoppers: DataFrame, f
         logs.write_batch(answers(state, calls, shoppers, faq, catalog), answer_log, batch_id)
 
     q = (
-        turns.writeStream.foreachBatch(apply).option("checkpointLocation", logs.progress_path(spark, job))
+        turns.writeStream.foreachBatch(apply).option("checkpointLocation", logs.progress_path(out))
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()

@@ -37,5 +37,13 @@ def test_tools_match_dataframe_forms(spark, sf001):
         lateral = spark.sql("SELECT r.id, c.* FROM req r, LATERAL consultar_cliente(r.id) c").collect()
         assert [(r["id"], r["nome"], r["num_pedidos"]) for r in lateral] == [
             (shopper["customer_id"], shopper["first_name"], shopper["order_count"])]
+
+        near = {(r["id"], r["search_score"]) for r in sql_sim}
+        rows = [(1, question, desc["description"]), (2, unicodedata.normalize("NFD", question), None), (3, None, "")]
+        spark.createDataFrame(rows, "n int, q string, d string").createOrReplaceTempView("messages")
+        by_column = spark.sql("SELECT m.n, f.* FROM messages m, LATERAL consultar_faq(m.q) f ORDER BY n").collect()
+        assert [tuple(r) for r in by_column] == [(n, *df_faq[0]) for n in (1, 2)]
+        similar = spark.sql("SELECT m.n, s.* FROM messages m, LATERAL buscar_produtos_semelhantes(m.d) s").collect()
+        assert {(r["id"], r["search_score"]) for r in similar} == near and {r["n"] for r in similar} <= {1}
     finally:
         spark.catalog.setCurrentDatabase(previous)

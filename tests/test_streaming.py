@@ -110,3 +110,13 @@ def test_faq_index_sync_equals_apply_changes(spark, sf001, scratch):
     expected = indexing.faq_index_apply_changes(spark, sf001, out_dir=f"{scratch}/faq_apply_ref")
     cols = ["id", "question", "answer"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_every_output_folder_gets_the_whole_result(spark, sf0001, scratch):
+    """Running a job into a second folder doesn't start where the first one ended."""
+    jobs = (streams.stream_product_sentiment_counts, streams.index_sync_triggered, streams.faq_index_sync_triggered,
+            streams.review_stream_enrichment)
+    for job in jobs:
+        first, second, again = (sorted(map(repr, job(spark, sf0001, f"{scratch}/{folder}").collect()))
+                                for folder in ("one", "two", "one"))
+        assert first and first == second == again, job.__name__
