@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import resource
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -201,6 +204,62 @@ def test_benchmark_windows_are_found_with_all_edits_allowed():
         assert {f[0] for f in found} == {0} and min(f[4] for f in found) == len(places)
 
 
+def test_phrase_shared_by_many_benchmark_items(spark):
+    """Memory and time stay bounded, and the one item that is there is found."""
+    phrase = "Choose the correct answer to the question below: "
+    rng = random.Random(1)
+    items = [(i, phrase + "".join(rng.choices("abcdefghij ", k=80))) for i in range(20_000)]
+    index = decontamination.index_windows(items)
+    text = phrase * 20 + items[777][1] + " " + phrase * 5
+    before, began = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss, time.process_time()
+    found = {index.items[m[1]] for m in decontamination.find(pa.array([text]), index)}
+    assert found == {777}
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 1_000_000  # kB
+    assert time.process_time() - began < 60
+
+
+def test_benchmark_search_equals_trying_every_place():
+    """Against the edit distance of each window to every part of the text."""
+    rng = random.Random(6)
+    letters = "abcdef "
+
+    def nearest(window, text):
+        cost = [0] * (len(text) + 1)
+        for i, c in enumerate(window, 1):
+            row = [i]
+            for j, d in enumerate(text, 1):
+                row.append(min(cost[j] + 1, row[-1] + 1, cost[j - 1] + (c != d)))
+            cost = row
+        return min(cost)
+
+    items = ["".join(rng.choice(letters) for _ in range(n)).strip() for n in (30, 64, 64, 90, 140) * 4]
+    index = decontamination.index_windows(list(enumerate(items)))
+    texts = []
+    for item in items:
+        part = list(item)
+        for _ in range(rng.randint(0, 7)):
+            part[rng.randrange(len(part))] = rng.choice(["", "x", "yz"])
+        texts.append(f"{prose(len(texts), 8)} {''.join(part)} {prose(len(texts), 5)}")
+    found = {(m[0], m[1]) for m in decontamination.find(pa.array(texts), index)}
+    expected = set()
+    for row, text in enumerate(texts):
+        data, bounds, _ = decontamination.normalized(np.frombuffer(text.lower().encode(), np.uint8), np.array([0, len(text)]))
+        for w, (length, budget) in enumerate(zip(index.lengths, index.budgets)):
+            if nearest(index.texts[w, :length].tobytes(), data.tobytes()) <= budget:
+                expected.add((row, w))
+    assert len(expected) > 15 and found == expected
+
+
+def test_short_benchmark_texts_match_whole_words(spark):
+    items = [(1, "To be or not!"), (None, "a stitch in time"), (3, "Paris"), (3, None)]
+    bench = spark.createDataFrame(items, "item_id BIGINT, text STRING")
+    texts = [(1, "to be, or not"), (2, "He had to be or nothing."), (3, "A stitch in time saves nine in Paris."), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id BIGINT, text STRING")
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, bench).collect()} == {(1, 1), (3, None)}
+    assert decontamination.benchmark_matches(docs.limit(0), bench).count() == 0
+    assert decontamination.benchmark_matches(docs, bench.limit(0)).count() == 0
+
+
 def test_weak_labels_find_junk_and_abuse(spark):
     junk = [" | ".join(prose(i, 60).split()) + " $$$ ###" * 20 for i in range(30)]
     rude = [prose(i, 60) + " you pathetic idiot" for i in range(100, 130)]  # made up for the test
