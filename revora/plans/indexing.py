@@ -74,8 +74,8 @@ _MESSAGES_SQL = f"SELECT DISTINCT text FROM ({CLEAN_CHAT_TURNS_SQL}) WHERE role
 _QUERIES_SQL = f"SELECT text AS qid, text FROM ({_MESSAGES_SQL})"
 
 SEARCH_SYNCED_INDEXES_SQL = f"""
-WITH faq AS ({P._top_k_sql(_QUERIES_SQL, f"SELECT id, question AS text FROM ({MERGE_FAQ_CHANGES_SQL})", 1)}),
-near AS ({P._top_k_sql(_QUERIES_SQL, f"SELECT id, description AS text FROM ({MERGE_PRODUCT_CHANGES_SQL})",
+WITH faq AS ({P.top_k_sql(_QUERIES_SQL, f"SELECT id, question AS text FROM ({MERGE_FAQ_CHANGES_SQL})", 1)}),
+near AS ({P.top_k_sql(_QUERIES_SQL, f"SELECT id, description AS text FROM ({MERGE_PRODUCT_CHANGES_SQL})",
                        P.SIMILAR_FIRST_K)}),
 banded AS (
   SELECT qid, id, rank, row_number() OVER (PARTITION BY qid ORDER BY rank) AS rn

@@ -17,8 +17,9 @@ from revora.functions.text import normalise_key, prompt_concat, strip_ws
 from revora.operators import inference as I
 from revora.operators import reviews as R
 from revora.operators.ordering import top_k_per_group
+from revora.operators.spelling import correct_spelling, misspelt_words
 from revora.plans.catalog import key_sql
-from revora.plans.reviews import _ANALYSED_SQL, _CLEAN_REVIEWS_SQL
+from revora.plans.reviews import ANALYSED_SQL, _CLEAN_REVIEWS_SQL
 from revora.sources.tables import materialize, read_table
 
 SENTIMENT_INSTRUCTIONS = (
@@ -139,9 +140,10 @@ def translate_reviews(spark: SparkSession, base_dir: str, target: str = "en") ->
 
 
 def fix_grammar(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean reviews with spacing, repeated words, sentence capitals and the final stop corrected."""
-    clean = _clean(spark, base_dir).select("review_id", "review_text")
-    return clean.select("review_id", fix_grammar_text(F.col("review_text")).alias("corrected_text"))
+    """Clean reviews with misspelt words, spacing, repeated words, sentence capitals and the final stop corrected."""
+    clean = materialize(_clean(spark, base_dir).select("review_id", "review_text"))
+    spelt = correct_spelling(clean, "review_id", "review_text", misspelt_words(clean, "review_text"))
+    return spelt.select("review_id", fix_grammar_text(F.col("review_text")).alias("corrected_text"))
 
 
 def generate_text(spark: SparkSession, base_dir: str, model: str = "template-reply/v1") -> DataFrame:
@@ -186,7 +188,7 @@ def product_summaries_by_sentence(spark: SparkSession, base_dir: str, per_produc
 # has no look-behind: sentence ends are first marked with a separator
 # character, then the text is split on it.
 PRODUCT_SUMMARIES_BY_SENTENCE_SQL = f"""
-WITH a AS ({_ANALYSED_SQL}),
+WITH a AS ({ANALYSED_SQL}),
 c AS ({_CLEAN_REVIEWS_SQL}),
 s AS (
   SELECT a.review_id, a.product,

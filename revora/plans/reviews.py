@@ -426,7 +426,7 @@ MENTION_SQL_RE = _MENTION_RE = (
     "(?:^|[^\\p{L}\\p{N}])(?i:(" + "|".join(_CATEGORY_NAMES) + ")) ([A-Z][A-Z0-9]{2,3})(?:[^\\p{L}\\p{N}]|$)"
 )
 
-_ANALYSED_SQL = f"""
+ANALYSED_SQL = f"""
 SELECT review_id, review_date, customer_id,
        CASE WHEN m[2] IS NOT NULL AND m[2] <> '' THEN {_CATEGORY_CASE} || ' ' || m[2] END AS product,
        {_SENTIMENT_OF_TOKENS_SQL} AS sentiment
@@ -438,7 +438,7 @@ FROM (SELECT review_id, review_date, customer_id, {_TOKENS_SQL} AS t,
 
 PRODUCT_SENTIMENT_BREAKDOWN_SQL = f"""
 SELECT product, sentiment, count(DISTINCT review_id) AS review_count
-FROM ({_ANALYSED_SQL}) WHERE product IS NOT NULL GROUP BY 1, 2
+FROM ({ANALYSED_SQL}) WHERE product IS NOT NULL GROUP BY 1, 2
 """
 
 PRODUCT_SENTIMENT_RATES_SQL = f"""
@@ -448,7 +448,7 @@ FROM (SELECT product,
              count(*) FILTER (WHERE sentiment = 'positive') AS positive,
              count(*) FILTER (WHERE sentiment = 'negative') AS negative,
              count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
-      FROM ({_ANALYSED_SQL}) WHERE product IS NOT NULL GROUP BY 1)
+      FROM ({ANALYSED_SQL}) WHERE product IS NOT NULL GROUP BY 1)
 """
 
 DAILY_PRODUCT_SENTIMENT_SQL = f"""
@@ -456,12 +456,12 @@ SELECT review_date, product,
        count(*) FILTER (WHERE sentiment = 'positive') AS positive,
        count(*) FILTER (WHERE sentiment = 'negative') AS negative,
        count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
-FROM ({_ANALYSED_SQL}) WHERE product IS NOT NULL GROUP BY 1, 2
+FROM ({ANALYSED_SQL}) WHERE product IS NOT NULL GROUP BY 1, 2
 """
 
 PRODUCT_MENTION_COUNTS_SQL = f"""
 SELECT product, review_count, CAST(row_number() OVER (ORDER BY review_count DESC, product) AS INTEGER) AS rank
-FROM (SELECT product, count(DISTINCT review_id) AS review_count FROM ({_ANALYSED_SQL})
+FROM (SELECT product, count(DISTINCT review_id) AS review_count FROM ({ANALYSED_SQL})
       WHERE product IS NOT NULL GROUP BY 1)
 QUALIFY rank <= 10
 """
@@ -471,20 +471,20 @@ SELECT customer_id, count(*) AS review_count,
        count(*) FILTER (WHERE sentiment = 'negative') AS negative_count,
        min(review_date) AS first_review_date, max(review_date) AS last_review_date,
        customer_id IN (SELECT customer_id FROM shoppers) AS is_known_customer
-FROM ({_ANALYSED_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
+FROM ({ANALYSED_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
 FOLLOWUP_QUEUE_SQL = f"""
 SELECT a.review_id, a.customer_id, a.review_date, CAST(coalesce(s.order_count, 0) AS INTEGER) AS order_count,
        row_number() OVER (ORDER BY coalesce(s.order_count, 0) DESC, a.review_date, a.review_id) AS priority
-FROM ({_ANALYSED_SQL}) a LEFT JOIN shoppers s ON s.customer_id = a.customer_id
+FROM ({ANALYSED_SQL}) a LEFT JOIN shoppers s ON s.customer_id = a.customer_id
 WHERE a.sentiment = 'negative'
 """
 
 CUSTOMER_VALUE_AT_RISK_SQL = f"""
 WITH neg AS (
   SELECT customer_id, count(*) AS negative_reviews, max(review_date) AS last_negative_date
-  FROM ({_ANALYSED_SQL}) WHERE sentiment = 'negative' AND customer_id IS NOT NULL GROUP BY 1
+  FROM ({ANALYSED_SQL}) WHERE sentiment = 'negative' AND customer_id IS NOT NULL GROUP BY 1
 ), orders AS (
   SELECT customer_id, count(DISTINCT order_id) AS orders,
          sum(amount) FILTER (WHERE status = 'delivered') AS delivered
@@ -551,7 +551,7 @@ REVIEW_PRODUCT_MENTIONS_SQL = f"""
 SELECT a.review_id, a.product,
        CAST(len(list_filter(regexp_extract_all(nfc_normalize(c.review_text), '{_MENTION_COUNT_RE}', 3),
                             lambda g: g = '')) AS INTEGER) AS mention_count
-FROM ({_ANALYSED_SQL}) a JOIN ({_CLEAN_REVIEWS_SQL}) c ON c.review_id = a.review_id
+FROM ({ANALYSED_SQL}) a JOIN ({_CLEAN_REVIEWS_SQL}) c ON c.review_id = a.review_id
 """
 
 LINK_PRODUCT_MENTIONS_SQL = f"""
@@ -561,7 +561,7 @@ WITH names AS (
   FROM catalog_products
 )
 SELECT a.review_id, a.product, n.id AS product_id, n.description
-FROM ({_ANALYSED_SQL}) a LEFT JOIN names n ON n.rn = 1 AND n.name = {_key_sql('a.product')}
+FROM ({ANALYSED_SQL}) a LEFT JOIN names n ON n.rn = 1 AND n.name = {_key_sql('a.product')}
 """
 
 # RE2 has no look-around: a numeric span's "no digit next to it" rule is

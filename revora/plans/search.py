@@ -325,7 +325,7 @@ def _token_counts_sql(source: str, key: str, text: str) -> str:
     )
 
 
-def _top_k_sql(queries: str, docs: str, k: int) -> str:
+def top_k_sql(queries: str, docs: str, k: int) -> str:
     """(qid, id, search_score, rank) over queries (qid, text) and docs (id, text)."""
     return f"""
 WITH qc AS ({_token_counts_sql(queries, 'qid', 'text')}),
@@ -348,7 +348,7 @@ FROM scored QUALIFY rank <= {k}
 
 
 REVIEW_PRODUCT_KNN_SQL = f"""
-SELECT qid AS review_id, id, search_score, rank FROM ({_top_k_sql(
+SELECT qid AS review_id, id, search_score, rank FROM ({top_k_sql(
     "SELECT c.review_id AS qid, c.review_text AS text FROM (" + CLEAN_REVIEWS_SQL + ") c "
     "JOIN (" + REVIEW_SENTIMENT_SQL + ") s ON s.review_id = c.review_id WHERE s.sentiment = 'negative'",
     "SELECT id, description AS text FROM catalog_products", 5)})
@@ -358,7 +358,7 @@ SIMILAR_PRODUCTS_BATCH_SQL = f"""
 SELECT query_id, id, search_score, CAST(rn AS INTEGER) AS rank
 FROM (SELECT qid AS query_id, id, search_score,
              row_number() OVER (PARTITION BY qid ORDER BY search_score DESC, id) AS rn
-      FROM ({_top_k_sql("SELECT id AS qid, description AS text FROM catalog_products WHERE description IS NOT NULL",
+      FROM ({top_k_sql("SELECT id AS qid, description AS text FROM catalog_products WHERE description IS NOT NULL",
                         "SELECT id, description AS text FROM catalog_products", 10)})
       WHERE search_score BETWEEN 0.003 AND 0.99)
 WHERE rn <= 3
@@ -366,7 +366,7 @@ WHERE rn <= 3
 
 FAQ_LOOKUP_BATCH_SQL = f"""
 WITH turns AS ({CLEAN_CHAT_TURNS_SQL}),
-     best AS ({_top_k_sql(
+     best AS ({top_k_sql(
          "SELECT conv_id * 1000000 + turn AS qid, text FROM (" + CLEAN_CHAT_TURNS_SQL + ") "
          "WHERE role = 'user' AND text IS NOT NULL",
          "SELECT id, question AS text FROM faq_entries", 1)})
@@ -404,7 +404,7 @@ FROM catalog_products
 
 FAQ_LOOKUP_SQL = f"""
 SELECT f.id, f.question, f.answer, b.search_score
-FROM ({_top_k_sql("SELECT 1 AS qid, '" + DEFAULT_QUESTION + "' AS text",
+FROM ({top_k_sql("SELECT 1 AS qid, '" + DEFAULT_QUESTION + "' AS text",
                   "SELECT id, question AS text FROM faq_entries", 1)}) b
 JOIN faq_entries f ON f.id = b.id
 """

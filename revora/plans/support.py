@@ -15,7 +15,7 @@ from revora.functions.lexicon import SIMILAR_REQUEST_WORDS
 from revora.functions.text import strip_ws, tokens
 from revora.plans.catalog import WHITE_SPACE_RUN_SQL, key_sql
 from revora.plans.reviews import CATEGORY_CASE_SQL, MENTION_SQL_RE
-from revora.plans.search import SIMILAR_PRODUCTS_BATCH_SQL, _top_k_sql
+from revora.plans.search import SIMILAR_PRODUCTS_BATCH_SQL, top_k_sql
 from revora.sources.tables import materialize, read_table, result_path, write_table
 
 # A FAQ entry answers a question only if its search score is above this.
@@ -299,7 +299,7 @@ flags AS (
   FROM u),
 sim AS (
   SELECT query_id, list(id ORDER BY rank) AS ids FROM ({SIMILAR_PRODUCTS_BATCH_SQL}) GROUP BY query_id),
-faq_best AS ({_top_k_sql(
+faq_best AS ({top_k_sql(
     "SELECT conv_id * 1000000 + turn AS qid, text FROM (" + CLEAN_CHAT_TURNS_SQL + ") "
     "WHERE role = 'user' AND text IS NOT NULL",
     "SELECT id, question AS text FROM faq_entries", 1)})
@@ -335,7 +335,7 @@ WITH asked AS (
 questions AS (
   SELECT question, count(*) AS times_asked, count(DISTINCT conv_id) AS conversations
   FROM asked WHERE question <> '' GROUP BY question),
-best AS ({_top_k_sql("SELECT question AS qid, question AS text FROM questions",
+best AS ({top_k_sql("SELECT question AS qid, question AS text FROM questions",
                      "SELECT id, question AS text FROM faq_entries", 1)})
 SELECT q.question, q.times_asked, q.conversations, b.id AS nearest_faq_id, b.search_score
 FROM questions q LEFT JOIN best b ON b.qid = q.question LEFT JOIN faq_entries f ON f.id = b.id

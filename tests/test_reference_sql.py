@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from revora.plans import catalog, customers, indexing, models, reviews, search, streams, support
+from revora.plans import catalog, customers, indexing, models, purchases, reviews, search, streams, support
 
 TABLES = ("product_reviews", "review_labels", "shoppers", "purchases", "catalog_products",
           "product_changes", "faq_entries", "faq_changes", "chat_turns")
@@ -69,6 +69,11 @@ CASES = [
     ("export_masked_reviews", reviews.export_masked_reviews, reviews.EXPORT_MASKED_REVIEWS_SQL),
     ("run_tool_calls", support.run_tool_calls, support.RUN_TOOL_CALLS_SQL),
     ("route_requests", support.route_requests, support.ROUTE_REQUESTS_SQL),
+    ("review_purchase_match", purchases.review_purchase_match, purchases.REVIEW_PURCHASE_MATCH_SQL),
+    ("product_quality_report", purchases.product_quality_report, purchases.PRODUCT_QUALITY_REPORT_SQL),
+    ("replacements_for_discontinued_products", purchases.replacements_for_discontinued_products,
+     purchases.REPLACEMENTS_FOR_DISCONTINUED_PRODUCTS_SQL),
+    ("order_status_answers", purchases.order_status_answers, purchases.ORDER_STATUS_ANSWERS_SQL),
     ("faq_gaps", support.faq_gaps, support.FAQ_GAPS_SQL),
     ("support_tool_usage_counts", support.support_tool_usage_counts, support.SUPPORT_TOOL_USAGE_COUNTS_SQL),
 ]
