@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from revora.sources.tables import materialize, table_path
 
 DAMPING = 0.8
-ROUNDS = 8
+ROUNDS = 8       # between two looks at how far the scores still move
+SETTLED = 0.001  # of a score: smaller moves don't matter any more
 THRESHOLD = 0.5  # block a host whose distrusted share exceeds its trusted one by more
 
 # (verdict, host and path): a rule holds for the host and all its subdomains.
@@ -84,11 +85,18 @@ def host_links(pages: DataFrame) -> DataFrame:
     return both.where("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def host_scores(hosts: DataFrame, links: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def _scores(state: DataFrame) -> DataFrame:
+    score = F.coalesce(F.try_divide("distrust", "back"), F.lit(0.0)) - F.coalesce(F.try_divide("trust", "rank"), F.lit(0.0))
+    return state.select("host", F.round(score, 9).alias("score"))
+
+
+def host_scores(hosts: DataFrame, links: DataFrame, damping: float = DAMPING) -> DataFrame:
     """(host, score): distrusted minus trusted share of each host's rank, -1 to 1.
 
-    ``hosts`` has host, pages, allowed, blocked. All four ranks move in one
-    join and one aggregation per round.
+    ``hosts`` has host, pages, allowed, blocked. All four ranks move in one join
+    and one aggregation per round, until no score moves by more than SETTLED in
+    ROUNDS rounds. As each round passes on less, that takes about as many rounds
+    for any graph.
     """
     out = links.groupBy("src").agg(F.sum("weight").alias("out"))
     into = links.groupBy("dst").agg(F.sum("weight").alias("into"))
@@ -103,13 +111,17 @@ def host_scores(hosts: DataFrame, links: DataFrame, damping: float = DAMPING, ro
              "distrust": ("blocked", "against"), "back": ("pages", "against")}
     start = hosts.select("host", *[F.col(seed).cast("double").alias(r) for r, (seed, _) in ranks.items()])
     state = start
-    for _ in range(rounds):
-        moved = state.join(messages, F.col("host") == F.col("src")).select(
-            F.col("dst").alias("host"), *[(F.col(r) * F.col(way) * damping).alias(r) for r, (_, way) in ranks.items()]
-        )
-        state = start.unionAll(moved).groupBy("host").agg(*[F.sum(r).alias(r) for r in ranks])
-    score = F.coalesce(F.try_divide("distrust", "back"), F.lit(0.0)) - F.coalesce(F.try_divide("trust", "rank"), F.lit(0.0))
-    return state.select("host", F.round(score, 9).alias("score"))
+    while True:
+        before = _scores(state).withColumnRenamed("score", "old")
+        for _ in range(ROUNDS):
+            moved = state.join(messages, F.col("host") == F.col("src")).select(
+                F.col("dst").alias("host"), *[(F.col(r) * F.col(way) * damping).alias(r) for r, (_, way) in ranks.items()]
+            )
+            state = start.unionAll(moved).groupBy("host").agg(*[F.sum(r).alias(r) for r in ranks])
+        state = materialize(state)
+        change = _scores(state).join(before, "host", "left").agg(F.max(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0)))))
+        if (change.first()[0] or 0) <= SETTLED:
+            return _scores(state)
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
