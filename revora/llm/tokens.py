@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_PARTS = 1_000_000  # parts kept by a worker, about 200 MB
+CACHED_PARTS = 300_000  # parts kept by a worker, about 60 MB
 
 # The split pattern of byte-level BPE vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
