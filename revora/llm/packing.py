@@ -1,14 +1,15 @@
 """Best-fit packing of tokenized documents into fixed-length sequences.
 
 Documents longer than a sequence are cut; everything else stays whole. Pieces
-are first placed best-fit, longest first. A local search then exchanges one
-piece for one, two for one, or moves a piece from the emptiest sequence into
+are first placed best-fit as they come. A local search then exchanges one
+piece for one, two for one, or moves pieces from the emptiest sequence into
 fuller ones with room left. Each step raises the sum of squared fills, and a
 sequence that runs empty is saved.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 import zlib
 from collections.abc import Iterator
@@ -25,7 +26,6 @@ from revora.sources.tables import materialize
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 32_768  # pieces that one task packs together
-PATIENCE = 64          # sequences in a row that the search may fail to empty
 
 PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
 
@@ -73,12 +73,11 @@ def tokenize(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
-    """Place items, longest first, each into the fullest bin that has room."""
+    """Place items, in the order they come, each into the fullest bin that has room."""
     bins: list[list[int]] = []
     by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r is set while a bin with room r exists
-    for item in np.argsort(-sizes, kind="stable").tolist():
-        size = int(sizes[item])
+    for item, size in enumerate(sizes.tolist()):
         fitting = rooms >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -94,55 +93,117 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve(bins: list[list[int]], sizes: np.ndarray, capacity: int, patience: int = PATIENCE) -> list[list[int]]:
+class Bins:
+    """Bins found by their room and by what they could give: nothing, one item or two.
+
+    Sizes are bits of an integer, so that a search costs a few operations for
+    each distinct room and size, however many items share them.
+    """
+
+    def __init__(self, bins: list[list[int]], sizes: np.ndarray, capacity: int):
+        self.held: list[dict[int, list[int]]] = []  # per bin: its items by size
+        self.room: list[int] = []
+        self.sizes: dict[int, int] = {}  # per room: what bins with that room could give
+        self.having: dict[tuple[int, int], dict[int, tuple[int, ...]]] = {}  # (room, size): such bins
+        for b, items in enumerate(bins):
+            held: dict[int, list[int]] = {}
+            for item, size in zip(items, sizes[items].tolist()):
+                held.setdefault(size, []).append(item)
+            self.held.append(held)
+            self.room.append(capacity - int(sizes[items].sum()))
+            self.add(b)
+
+    def units(self, b: int) -> dict[int, tuple[int, ...]]:
+        """Total size of nothing, each item and each pair of items: their sizes."""
+        held = self.held[b]
+        own = list(held)
+        found = {x + y: (x, y) for k, x in enumerate(own) for y in own[k + (len(held[x]) < 2) :]}
+        return found | {x: (x,) for x in own} | {0: ()}
+
+    def add(self, b: int) -> None:
+        room = self.room[b]
+        if room:  # a full bin can gain nothing
+            for size, unit in self.units(b).items():
+                self.having.setdefault((room, size), {})[b] = unit
+                self.sizes[room] = self.sizes.get(room, 0) | 1 << size
+
+    def remove(self, b: int) -> None:
+        room = self.room[b]
+        for size in self.units(b) if room else ():
+            found = self.having[room, size]
+            del found[b]
+            if not found:
+                del self.having[room, size]
+                self.sizes[room] ^= 1 << size
+                if not self.sizes[room]:
+                    del self.sizes[room]
+
+    def move(self, unit: tuple[int, ...], source: int, target: int) -> None:
+        for size in unit:
+            items = self.held[source][size]
+            self.held[target].setdefault(size, []).append(items.pop())
+            if not items:
+                del self.held[source][size]
+            self.room[source] += size
+            self.room[target] -= size
+
+    def best_exchange(self, source: int) -> tuple[int, tuple[int, ...], int, int]:
+        """(gain, items given, room of the bin that gains, size it gives back) of
+        the exchange that takes most out of ``source`` into a bin at least as full."""
+        best, units = (0, (), 0, 0), self.units(source)
+        for room in sorted((r for r in self.sizes if r <= self.room[source]), reverse=True):
+            if room <= best[0]:
+                break
+            present = self.sizes[room]
+            for total, unit in units.items():
+                least = max(total - room, 0)
+                fitting = present >> least
+                back = least + (fitting & -fitting).bit_length() - 1
+                if fitting and total - back > best[0] and len(unit) + len(self.any(room, back)[1]) < 4:
+                    best = (total - back, unit, room, back)
+                    if best[0] == room:
+                        break
+        return best
+
+    def any(self, room: int, size: int) -> tuple[int, tuple[int, ...]]:
+        return next(iter(self.having[room, size].items()))
+
+
+def improve(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[list[int]]:
     """Empty underfull bins by exchanges that raise the sum of squared fills.
 
-    The emptiest bin gives pieces away: a piece moves into a bin with room, or
-    one or two of its pieces take the place of a smaller one in a fuller bin.
-    Stops at the fewest bins that the total size allows, or after ``patience``
-    bins in a row that could not be emptied.
+    The emptiest bin gives items away: one or two of them move into a bin with
+    room, or change places with a smaller one, or one with two smaller ones, of a
+    fuller bin. Stops at the fewest
+    bins that the total size allows, or once no bin at all can be emptied.
     """
     fewest = -(-int(sizes.sum()) // capacity)
-    where = np.empty(len(sizes), np.int64)
-    for b, items in enumerate(bins):
-        where[items] = b
-    fill = np.bincount(where, sizes, len(bins)).astype(np.int64)
-    live, stuck = int((fill > 0).sum()), 0
-    order = [int(b) for b in np.argsort(fill, kind="stable") if fill[b] < capacity]
-    for source in order:
-        if live <= fewest or stuck >= patience:
-            break
-        while fill[source]:
-            room = capacity - fill
-            room[fill < fill[source]] = 0  # only fuller bins may gain
-            room[source] = 0
-            others = np.flatnonzero(room[where] > 0)
-            own = np.flatnonzero(where == source)
-            units = [(int(sizes[i]), (int(i),)) for i in own]
-            units += [(int(sizes[i] + sizes[j]), (int(i), int(j))) for a, i in enumerate(own) for j in own[a + 1 :]]
-            best = (0, (), -1, -1)
-            for size, unit in units:
-                fits = np.where(room >= size, room, capacity + 1)
-                into = int(np.argmin(fits))
-                if fits[into] <= capacity and size > best[0]:
-                    best = (size, unit, into, -1)
-                gain = size - sizes[others]
-                gain[(gain <= 0) | (gain > room[where[others]])] = 0
-                if len(gain) and gain.max() > best[0]:
-                    other = int(others[np.argmax(gain)])
-                    best = (int(gain.max()), unit, int(where[other]), other)
-            gain, unit, into, back = best
-            if not gain:
-                break
-            where[list(unit)] = into
-            if back >= 0:
-                where[back] = source
-            fill[into] += gain
-            fill[source] -= gain
-        live -= fill[source] == 0
-        stuck = 0 if fill[source] == 0 else stuck + 1
-    order = np.argsort(where, kind="stable")
-    return [group.tolist() for group in np.split(order, np.flatnonzero(np.diff(where[order])) + 1)]
+    state, live, saved = Bins(bins, sizes, capacity), len(bins), True
+    while saved and live > fewest:
+        saved = False
+        waiting = [(-room, b) for b, room in enumerate(state.room) if 0 < room < capacity]
+        heapq.heapify(waiting)
+        while waiting and live > fewest:
+            room, source = heapq.heappop(waiting)
+            if -room != state.room[source]:  # has gained since
+                if state.room[source]:
+                    heapq.heappush(waiting, (-state.room[source], source))
+                continue
+            state.remove(source)
+            while state.held[source]:
+                gain, unit, room, back = state.best_exchange(source)
+                if not gain:
+                    break
+                target, given = state.any(room, back)
+                state.remove(target)
+                state.move(unit, source, target)
+                state.move(given, target, source)
+                state.add(target)
+            if state.held[source]:
+                state.add(source)
+            else:
+                live, saved = live - 1, True
+    return [[i for items in held.values() for i in items] for held in state.held if held]
 
 
 def assign_sequences(pieces: DataFrame, length: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:

@@ -49,7 +49,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unusual = re.compile("|".join([UNUSUAL.pattern, *added]))
         self.fast = self._ranked(path)
         self.parts = Parts(self.fast.encode_ordinary) if self.fast else None
 
@@ -77,7 +78,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if self.fast is None or UNUSUAL.search(text):
+        if self.fast is None or self.unusual.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = text.split(" ")
         return array("I", self.fast.encode_ordinary(first)).tobytes() + b"".join(map(self.parts.__getitem__, rest))

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from revora.llm import (
     chat_windows, decontamination, language_id, line_dedup, near_dedup, packing, quality_rules, sharding, url_filter,
@@ -84,7 +85,7 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_packing_round_trip(docs, no_docs, tokenizer):
-    plain = encoder(tokenizer).tokenizer
+    plain = Tokenizer.from_file(tokenizer)
     expected = Counter()
     for r in docs.collect():
         ids = plain.encode(r.text or "", add_special_tokens=False).ids + [0]
@@ -111,10 +112,10 @@ def test_packing_round_trip(docs, no_docs, tokenizer):
 
 
 def test_ids_equal_the_tokenizer(tokenizer):
-    own = encoder(tokenizer)
-    odd = ["", " ", "a  b", "x\n\n y", "don't 'S 12½", "é́ ñ", "<|endoftext|>", "a\x1cb \x85c", "a  b", "\U0001f600 ok"]
+    own, unchanged = encoder(tokenizer), Tokenizer.from_file(tokenizer)
+    odd = ["", " ", "a  b", "x\n\n y", "don't 'S 12½", "é́ ñ", "<|endoftext|>", "ends <|endoftext|> here", "a\x1cb \x85c", "a  b", "\U0001f600 ok"]
     for text in [*odd, prose(1, 50)]:
-        expected = own.tokenizer.encode(text, add_special_tokens=False).ids
+        expected = unchanged.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(own.encode(text), "<u4").tolist() == expected
 
 
@@ -126,6 +127,26 @@ def test_local_search_saves_a_bin():
     assert all(sizes[b].sum() <= 10 for b in better)
 
 
+def test_many_pieces_of_equal_or_few_lengths_pack_within_seconds():
+    rng = np.random.default_rng(3)
+    cases = [np.full(32_768, 3), np.full(32_768, 1000), rng.integers(1025, 2048, 8000), rng.integers(1, 30, 32_768)]
+    for sizes, fewest in zip(cases, (49, 16_384, 8000, None)):
+        began = time.process_time()
+        bins = packing.improve(packing.best_fit(sizes, 2048), sizes, 2048)
+        assert time.process_time() - began < 30
+        assert len(bins) == (fewest or -(-int(sizes.sum()) // 2048))
+        assert sorted(i for b in bins for i in b) == list(range(len(sizes))) and all(sizes[b].sum() <= 2048 for b in bins)
+
+
+def test_search_saves_what_plain_placement_wastes():
+    """Items cut from full bins, so that the fewest bins are known."""
+    rng = np.random.default_rng(5)
+    cuts = [np.diff(np.r_[0, np.sort(rng.choice(np.arange(1, 2048), 4, replace=False)), 2048]) for _ in range(2000)]
+    sizes = rng.permutation(np.concatenate(cuts))
+    placed = packing.best_fit(sizes, 2048)
+    assert len(packing.improve(placed, sizes, 2048)) <= 2002 < len(placed)
+
+
 def test_shards_are_even_gapless_and_shuffled(docs, no_docs):
     named = docs.withColumns({"rows": F.lit(1), "bucket": F.lit("x"), "shard": F.lit(9)})
     found = sharding.shuffle_into_shards(named, shards=7, bucket_bytes=4000)
