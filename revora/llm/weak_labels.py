@@ -1,7 +1,8 @@
 """A document filter learned from weak labels.
 
 Simple heuristics vote on whether a text is junk or abusive, and so do human
-reviewers for the texts they have seen. All overlap and err, so
+reviewers for the texts they have seen. Words that set apart what reviewers
+found abusive join a general list of insults. All overlap and err, so
 expectation-maximisation estimates from their agreement how far each can be
 trusted. The posterior labels then train a linear scorer on hashed words and
 byte shares, which also judges texts on which no heuristic speaks.
@@ -9,7 +10,8 @@ byte shares, which also judges texts on which no heuristic speaks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +29,62 @@ PREFIX_BYTES = 7
 REVIEWER_TRUST = 0.9
 BYTE_SCALE = 20.0  # weight of a byte's share in a text against the presence of a word
 
-# English insults: nouns and adjectives.
-INSULTS = ("clown", "idiot", "loser", "moron", "scum", "trash")
-CONTEMPT = ("disgusting", "pathetic", "stupid", "worthless")
+# Common insults in English, German, French, Spanish and Portuguese.
+INSULTS = (
+    "asshole", "bastard", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "scum", "stupid",
+    "arschloch", "depp", "dummkopf", "trottel", "abruti", "connard", "crétin", "imbécile", "salaud",
+    "cabrón", "estúpido", "gilipollas", "idiota", "imbécil", "babaca", "burro", "otário",
+)
+NO_LETTERS = r"[\x00-\x60\x7b-\x7f]+"  # between words, once A-Z are in lower case
+WORDS_PER_TEXT = 3     # so many words of an abusive text may explain why it is abusive
+LEAST_EXPLAINED = 0.01  # share of the abusive texts that a word must help to explain
 SYMBOLS = "#*$%&|<>"
 
 # What each group of heuristics looks for, with its number of votes.
 CONCERNS = {"junk": 5, "abuse": 3}
 
 
-def _hash_words(words: tuple[str, ...]) -> np.ndarray:
+def telling_words(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """Words that tell texts which reviewers found abusive from harmless ones.
+
+    Each abusive text names its few most telling words, and those that enough
+    texts name are returned: at most ``WORDS_PER_TEXT / LEAST_EXPLAINED``. So
+    neither the many rare words of a long text nor those of a text with many
+    copies count, as long as commoner ones explain it.
+    """
+    found = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    text = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
+    words = docs.where("text is not null").select("doc_id", text.alias("text")).join(found, "doc_id").select(
+        "doc_id", "toxic", F.explode(F.array_distinct(F.split("text", NO_LETTERS))).alias("word")
+    ).where("word != ''")
+    sizes = {r.toxic: r["count"] for r in found.groupBy("toxic").count().collect()}
+    abusive, harmless = sizes.get(1, 0), sizes.get(0, 0)
+    if not abusive or not harmless:
+        return []
+    odds = F.col("abusive") / abusive / ((F.col("harmless") + 1) / harmless)
+    counts = words.groupBy("word").agg(
+        F.count_if(F.col("toxic") == 1).alias("abusive"), F.count_if(F.col("toxic") == 0).alias("harmless")
+    ).where((F.col("abusive") >= 5) & (odds > 5)).select("word", (F.col("abusive") * F.log(odds)).alias("weight"))
+    named = words.where("toxic = 1").join(counts, "word").groupBy("doc_id").agg(
+        F.slice(F.sort_array(F.collect_set(F.struct("weight", "word")), False), 1, WORDS_PER_TEXT).alias("top")
+    ).select(F.explode("top.word").alias("word"))
+    enough = F.col("count") >= max(5, LEAST_EXPLAINED * abusive)
+    return sorted(r.word for r in named.groupBy("word").count().where(enough).collect())
+
+
+def _hash_words(words: Sequence[str]) -> np.ndarray:
+    if not words:
+        return np.zeros(0, np.uint64)
     data = np.frombuffer("".join(words).encode(), np.uint8)
-    ends = np.cumsum([len(w) for w in words])
+    ends = np.cumsum([len(w.encode()) for w in words])
     return substring_hash(prefix_hash(_codes()[data]), np.r_[0, ends[:-1]], ends)
 
 
-def describe(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def describe(column: pa.Array, telling: Sequence[str] = ()) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per chunk: votes (texts x heuristics; 1 a fault, 0 none, -1 no opinion),
-    the text and bucket of each distinct word or word beginning, byte shares."""
-    insults, contempt = _hash_words(INSULTS), _hash_words(CONTEMPT)
+    the text and bucket of each distinct word or word beginning, byte shares.
+    ``telling`` are words that reviewers' findings have shown to be abusive."""
+    insults, learned = _hash_words(INSULTS), _hash_words(telling)
     symbols = np.frombuffer(SYMBOLS.encode(), np.uint8)
     for _, data, offsets in byte_chunks(column):
         size = len(offsets) - 1
@@ -76,13 +115,15 @@ def describe(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
                 short < 0.12 * words,
                 np.bincount(of[1:][(hashed[1:] == hashed[:-1]) & (of[1:] == of[:-1])], minlength=size) > 0.2 * words,
                 met(insults) > 0,
-                met(contempt) > 0,
-                met(np.r_[insults, contempt]) > 0,
+                met(learned) > 0,
+                met(np.r_[insults, learned]) > 1,
             ],
             axis=1,
         ).astype(np.int8)
         votes[words < 20, :5] = -1  # too short for shares to mean much
         votes[words == 0] = -1
+        if not len(learned):
+            votes[:, 6] = -1
         long = ends - starts > PREFIX_BYTES
         begins = substring_hash(prefix_hash(_codes()[lower]), starts[long], starts[long] + PREFIX_BYTES)
         bucket = (np.concatenate([hashed, begins]) >> np.uint64(46)).astype(np.int64)
@@ -117,12 +158,12 @@ def reviews_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id").distinct().join(seen, "doc_id", "left").fillna(-1, ["junk", "abuse"])
 
 
-def fault_labels(docs: DataFrame, reviews: DataFrame) -> dict[tuple[str, int, int], float]:
+def fault_labels(docs: DataFrame, reviews: DataFrame, telling: Sequence[str]) -> dict[tuple[str, int, int], float]:
     """The posterior of a fault of either kind for every pattern of votes found."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = [",".join(map(str, v)) for chunk, *_ in describe(batch.column(1)) for v in chunk.tolist()]
+            votes = [",".join(map(str, v)) for chunk, *_ in describe(batch.column(1), telling) for v in chunk.tolist()]
             yield pa.record_batch([batch.column(0), pa.array(votes, pa.string())], ["doc_id", "votes"])
 
     found = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
@@ -184,14 +225,15 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     without a doc_id are judged but teach nothing.
     """
     reviews = reviews_of(docs, labels)
-    posterior = fault_labels(docs, reviews)
+    telling = telling_words(docs, labels)
+    posterior = fault_labels(docs, reviews, telling)
     chosen = reviews.where("doc_id is not null").orderBy(F.col("junk") < 0, F.xxhash64("doc_id"), "doc_id")
     sample = docs.where("text is not null").join(F.broadcast(chosen.limit(documents)), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             reviewed = list(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()))
-            for votes, row, bucket, shares in describe(batch.column(0)):
+            for votes, row, bucket, shares in describe(batch.column(0), telling):
                 offsets = pa.array(np.searchsorted(row, np.arange(len(votes) + 1)), pa.int32())
                 own, reviewed = reviewed[: len(votes)], reviewed[len(votes) :]
                 yield pa.record_batch(

@@ -294,6 +294,23 @@ def test_weak_labels_find_junk_and_abuse(spark):
     assert weak_labels.score_documents(texts.limit(0), weak_labels.train(texts.limit(0), labels)).count() == 0
 
 
+def test_abusive_words_are_learned_from_reviews(spark):
+    # Made-up insults, on no list; one abusive text is long and has copies.
+    insults = ["blorfer", "znakig", "quompel"]
+    rude = [f"{prose(i, 30)} {insults[i % 3]} {insults[(i + 1) % 3].upper()}!" for i in range(60)]
+    rude += [" ".join(f"rare{k // 26}{chr(97 + k % 26)}x" for k in range(400)) + " blorfer"] * 8
+    good = [prose(i, 40) for i in range(200, 400)]
+    rows = [(i, t) for i, t in enumerate([*rude, *good, None, ""])]
+    texts = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    seen = [(i, 1, int(i < 68)) for i in range(268) if i % 4] + [(None, None, None), (1, 0, None)]
+    labels = spark.createDataFrame(seen, "doc_id BIGINT, quality INT, toxic INT")
+    assert set(insults) <= set(weak_labels.telling_words(texts, labels))
+    assert not {w for i in range(200, 400) for w in prose(i, 40).split()} & set(weak_labels.telling_words(texts, labels))
+    kept = {r.doc_id: r.kept for r in weak_labels.score_documents(texts, weak_labels.train(texts, labels)).collect()}
+    unseen = [i for i in range(268) if i % 4 == 0]
+    assert sum(kept[i] == (i >= 68) for i in unseen) >= len(unseen) - 2
+
+
 def test_base_counts_match_plain_python(docs, spark):
     extra = ["a b c", "a b c a b c", "a a a a", "x\n\n \nx\nx ", "é é é é é \x0b#|", None]
     texts = docs.select("doc_id", "text").unionAll(spark.createDataFrame([(900 + i, t) for i, t in enumerate(extra)], "doc_id BIGINT, text STRING"))
