@@ -1,7 +1,7 @@
 """Formatting conversations as training windows with a loss mask.
 
-Prefix sums of the turns' tokens cut a conversation, at turn borders, into
-windows of a bounded size. Every window starts with the system turn and repeats
+Sums of the turns' tokens cut a conversation, at turn borders, into windows
+filled up to a bounded size. Every window starts with the system turn and repeats
 the last turns before it as context. Only assistant turns that a window holds
 for the first time count for the loss.
 
@@ -43,8 +43,23 @@ def estimated_tokens(text: Column) -> Column:
     return F.ceil(F.octet_length(text) / 4) + 4
 
 
+def window_openings(turns: Column, room: Column) -> Column:
+    """The numbers of the turns that open a window, from a conversation's turns
+    (n, tokens, history) in order: each that no longer fits into the one before."""
+
+    def place(state: Column, turn: Column) -> Column:
+        full = (F.size(state["opened"]) == 0) | (state["used"] + turn["tokens"] > room)
+        return F.struct(
+            F.when(full, F.concat(state["opened"], F.array(turn["n"]))).otherwise(state["opened"]).alias("opened"),
+            (F.when(full, turn["history"]).otherwise(state["used"]) + turn["tokens"]).alias("used"),
+        )
+
+    start = F.struct(F.array().cast("array<int>").alias("opened"), F.lit(0).cast("bigint").alias("used"))
+    return F.aggregate(turns, start, place, lambda state: state["opened"])
+
+
 def chat_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
-                 history_turns: int = HISTORY_TURNS) -> DataFrame:
+                 history_turns: int = HISTORY_TURNS, tokens: Column | None = None) -> DataFrame:
     """Training windows of all conversations (conv_id, turn, role, text).
 
     Returns conv_id, window (from 0), text, loss (start and length, in
@@ -52,15 +67,16 @@ def chat_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
     start were in earlier windows). Turns are taken by turn, role and text;
     repeated rows are turns of their own; null roles and texts are empty. The
     history takes up to ``history_turns`` turns and a quarter of the window.
-    A window stays within ``window_tokens`` unless its system turn or a single
-    new turn is longer than its share: turns are never cut.
+    A window stays within ``window_tokens`` unless a single new turn is too long
+    for it beside the system turn: turns are never cut. ``tokens`` is the length
+    of a turn with its marks, of the columns of ``conversations``; without it,
+    lengths are estimated from bytes.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text")).withColumn(
-        "tokens", estimated_tokens(F.col("text"))
-    )
+    length = F.coalesce(estimated_tokens(text) if tokens is None else tokens, F.lit(0)).cast("bigint")
+    turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"), length.alias("tokens"))
     turns = turns.select(
         "*",
         F.row_number().over(in_order).alias("n"),
@@ -69,18 +85,25 @@ def chat_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
         F.first("tokens").over(in_order).alias("first_tokens"),
     )
     system = F.col("first_role") == "system"
-    # New turns get what the system turn and the history leave. Turns that start
-    # in the same half of that go together; one longer than a half stands alone.
-    room = F.lit(window_tokens * 3 // 4) - F.when(system, F.col("first_tokens")).otherwise(0)
-    half = F.greatest(F.floor(room / 2), F.lit(window_tokens // 8))
-    own_start = F.col("start") - F.when(system, F.col("first_tokens")).otherwise(0)
     is_system = (F.col("n") == 1) & system
-    turns = turns.withColumn(
-        "span",
-        F.when(~is_system, F.struct(F.floor(own_start / half).alias("cell"), (F.col("tokens") > half).alias("long"))),
-    )
-    opens = ~is_system & ~F.col("span").eqNullSafe(F.lag("span").over(in_order))
-    turns = turns.withColumn("opens", opens)
+    turns = turns.withColumn("room", F.lit(window_tokens) - F.when(system, F.col("first_tokens")).otherwise(0))
+
+    def repeats(start: Column, opening_start: Column, opening_tokens: Column) -> Column:
+        """Whether a window repeats the turns from ``start`` to its first new turn."""
+        return opening_start - start <= F.least(F.lit(window_tokens // 4), F.col("room") - opening_tokens)
+
+    earlier = [F.when(~F.lag(is_system, k).over(in_order), F.lag("start", k).over(in_order)) for k in range(1, history_turns + 1)]
+    history = F.greatest(F.lit(0), F.lit(0), *[
+        F.when(repeats(e, F.col("start"), F.col("tokens")), F.col("start") - e) for e in earlier
+    ])
+    opening = turns.withColumn("history", history).where(~is_system).groupBy("conv_id", "room").agg(
+        F.array_sort(F.collect_list(F.struct("n", "tokens", "history"))).alias("turns")
+    ).select("conv_id", F.explode(window_openings(F.col("turns"), F.col("room"))).alias("n"))
+    opening = opening.select(F.col("conv_id").alias("opening_conv"), F.col("n").alias("opening_n"))
+    turns = turns.join(
+        opening, F.col("conv_id").eqNullSafe(F.col("opening_conv")) & (F.col("n") == F.col("opening_n")), "left"
+    ).withColumn("opens", F.col("opening_n").isNotNull())
+    in_order = Window.partitionBy("conv_id").orderBy("n")
     turns = turns.withColumn(
         "window", F.greatest(F.sum(F.col("opens").cast("int")).over(in_order) - 1, F.lit(0))
     )
@@ -95,7 +118,7 @@ def chat_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
         F.when(
             ~is_system
             & F.lead("opens", k).over(in_order)
-            & (F.lead("start", k).over(in_order) - F.col("start") <= window_tokens // 4),
+            & repeats(F.col("start"), F.lead("start", k).over(in_order), F.lead("tokens", k).over(in_order)),
             piece(F.lead("window", k).over(in_order), F.col("n"), F.lit(True), F.col("role"), F.col("text")),
         )
         for k in range(1, history_turns + 1)
@@ -108,9 +131,9 @@ def chat_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKENS,
         "conv_id", F.inline(F.array_compact("pieces"))
     )
 
-    opening = F.concat(F.lit(OPEN), escape(F.col("role"), [*ESCAPES, LINE_BREAK]), F.lit("\n"))
+    heading = F.concat(F.lit(OPEN), escape(F.col("role"), [*ESCAPES, LINE_BREAK]), F.lit("\n"))
     laid = pieces.select(
-        "conv_id", "window", "at", "repeated", "role", opening.alias("opening"), escape(F.col("text")).alias("body")
+        "conv_id", "window", "at", "repeated", "role", heading.alias("opening"), escape(F.col("text")).alias("body")
     ).withColumn("marked", F.concat("opening", "body", F.lit(f"{CLOSE}\n")))
     by_window = Window.partitionBy("conv_id", "window").orderBy("at")
     end = F.sum(F.length("marked")).over(by_window)

@@ -368,6 +368,21 @@ def test_chat_windows_read_back_exactly(spark):
     assert all(sum(len(t.encode()) / 4 + 4 for t in w.text.split("</turn>\n")[:-1]) < 700 for w in first)
 
 
+def test_chat_windows_are_filled_up_to_their_budget(spark):
+    # Made-up turns with given token counts: equal ones, mixed ones, and one longer than a window.
+    rng = random.Random(2)
+    sizes = {1: [50] * 400, 2: [rng.randint(5, 200) for _ in range(500)], 3: [30, 2000, 30, 40], None: [900, 900, 900]}
+    rows = [(c, k, "system" if c == 2 and k == 0 else "assistant", f"{n} x", n) for c, s in sizes.items() for k, n in enumerate(s)]
+    table = spark.createDataFrame(rows, "conv_id BIGINT, turn INT, role STRING, text STRING, size INT")
+    windows = chat_windows.chat_windows(table, window_tokens=1000, tokens=F.col("size")).collect()
+    filled = defaultdict(list)
+    for w in sorted(windows, key=lambda w: w.window):
+        filled[w.conv_id].append([int(n) for n in re.findall(r"\n(\d+) x", w.text)])
+    assert all(sum(w) <= 1000 for c in (1, 2, None) for w in filled[c])
+    assert all(sum(w) >= 800 for c in (1, 2) for w in filled[c][:-1])
+    assert filled[3] == [[30], [2000], [30, 40]] and filled[None] == [[900]] * 3
+
+
 def test_urls_follow_the_longest_rule_then_the_host(spark):
     link = '<a href="https://{}/x">x</a>'
     pages = [
