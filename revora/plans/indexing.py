@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revora.operators import changes as C
 from revora.operators.indexing import refresh_index
+from revora.operators.search import build_index
 from revora.operators.support import CLEAN_CHAT_TURNS_SQL, clean_turns
 from revora.plans import search as P
 from revora.plans.catalog import (
@@ -19,10 +22,21 @@ from revora.plans.catalog import (
 from revora.sources.tables import materialize, read_table, read_versioned, result_path, write_table
 
 
+def indexed_snapshot(spark: SparkSession, snapshot: DataFrame, path: str, text_col: str,
+                     value_cols: Sequence[str]) -> DataFrame:
+    """The index of ``snapshot``, with the vectors stored at ``path`` wherever
+    the text is still the same. Where no index is stored yet, it is built."""
+    stored = read_versioned(spark, path)
+    if stored is None:
+        return write_table(build_index(snapshot, "id", text_col, ["id", *value_cols]), path)
+    return refresh_index(stored.dropDuplicates(["id"]), snapshot, text_col, value_cols)
+
+
 def product_index_apply_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Product index after the catalog change log, written as a new version
     of ``product_index_live``; only new or changed descriptions are embedded."""
-    prior = P.product_index(spark, base_dir)
+    prior = indexed_snapshot(spark, read_table(spark, base_dir, "catalog_products"),
+                             result_path(spark, "product_index", out_dir), "description", PRODUCT_VALUES)
     live = C.live_rows(merged_state(spark, base_dir, "catalog_products", "product_changes", PRODUCT_VALUES),
                        PRODUCT_VALUES)
     updated = refresh_index(prior, live, "description", PRODUCT_VALUES)
@@ -32,7 +46,8 @@ def product_index_apply_changes(spark: SparkSession, base_dir: str, out_dir: str
 
 def faq_index_apply_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """FAQ index after its change log; answer-only edits keep their vectors."""
-    prior = P.faq_index(spark, base_dir)
+    prior = indexed_snapshot(spark, read_table(spark, base_dir, "faq_entries"),
+                             result_path(spark, "faq_index", out_dir), "question", FAQ_VALUES)
     live = C.live_rows(merged_state(spark, base_dir, "faq_entries", "faq_changes", FAQ_VALUES), FAQ_VALUES)
     updated = refresh_index(prior, live, "question", FAQ_VALUES)
     written = write_table(updated, result_path(spark, "faq_index_live", out_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revora.functions.text import normalise_key, strip_ws, tokens
@@ -16,7 +16,7 @@ from revora.operators.timeline import with_latest_event
 from revora.plans.catalog import MERGE_PRODUCT_CHANGES_SQL, PRODUCT_VALUES, key_sql, merged_state
 from revora.plans.reviews import ANALYSED_SQL, REVIEW_DISSATISFACTION_REASONS_SQL
 from revora.plans.search import SIMILAR_BAND, SIMILAR_FINAL_K, SIMILAR_FIRST_K, similar_products_for, top_k_sql
-from revora.plans.support import CONVERSATION_STATE_SQL, conversation_state
+from revora.plans.support import CONVERSATION_STATE_SQL, answers, assistant, conversation_state
 from revora.sources.tables import materialize, read_table
 
 ORDER_WORDS = ("pedido", "pedidos", "entrega", "order", "delivery")
@@ -112,6 +112,44 @@ def order_status_answers(spark: SparkSession, base_dir: str, words: Sequence[str
     )
 
 
+def handover_sheets(state: DataFrame, replies: DataFrame, shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per conversation with a user turn, for the human who takes it over.
+
+    The customer and product are those of the last turn. Orders are reduced to
+    the latest of each customer before the join, so a busy customer is one row.
+    """
+    last = state.groupBy("conv_id").agg(F.max(F.struct("turn", "customer_id", "last_product")).alias("last"))
+
+    def cited(kind: str) -> Column:
+        lists = F.collect_list(F.when(F.col("answer_type") == kind, F.col("source_ids")))
+        return F.array_sort(F.array_distinct(F.flatten(lists)))
+
+    said = replies.groupBy("conv_id").agg(
+        cited("similar_products").alias("suggested_ids"), cited("faq").alias("faq_ids"),
+        F.array_sort(F.collect_set(F.when(F.col("answer_type") == "unknown", F.col("turn")))).alias("open_turns"),
+    )
+    orders = purchases.groupBy("customer_id").agg(F.max(F.struct("ordered_at", "order_id", "status")).alias("order"))
+    sheets = said.join(last, "conv_id").select("*", "last.customer_id", "last.last_product")
+    return sheets.join(shoppers.select("customer_id", F.trim("first_name").alias("first_name")), "customer_id", "left").join(
+        orders, "customer_id", "left"
+    ).select(
+        "conv_id", "customer_id", "first_name", F.col("order.order_id").alias("last_order_id"),
+        F.col("order.status").alias("last_order_status"), "last_product", "suggested_ids", "faq_ids", "open_turns",
+    )
+
+
+def conversation_handover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a human agent needs to take over each support conversation: the
+    customer with their latest order, the product concerned, what was suggested
+    or answered, and which turns stayed open."""
+    turns, shoppers, faq, catalog = (
+        read_table(spark, base_dir, t) for t in ("chat_turns", "shoppers", "faq_entries", "catalog_products")
+    )
+    state, calls = assistant(turns, shoppers, faq, catalog)
+    replies = answers(state, materialize(calls), shoppers, faq, catalog)
+    return handover_sheets(state, replies, shoppers, read_table(spark, base_dir, "purchases"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 REVIEW_PURCHASE_MATCH_SQL = f"""
 SELECT r.review_id, p.order_id IS NOT NULL AS is_verified, p.order_id,

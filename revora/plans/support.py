@@ -145,7 +145,8 @@ def answers(state: DataFrame, calls: DataFrame, shoppers: DataFrame, faq: DataFr
     complaint analysed with the review rules (product and reasons), or says
     the answer is unknown: also when the best FAQ entry does not score above
     ``min_faq_score`` or has a blank answer, and when the turn has no text.
-    Every reply cites only retrieved or derived rows.
+    Every reply cites only retrieved or derived rows; ``source_ids`` holds the
+    ids of the customer, products or FAQ entry behind it.
     """
     per_tool = calls.groupBy("conv_id", "turn").agg(
         F.max(F.when(F.col("tool") == U.TOOL_CUSTOMER, F.element_at("result_ids", 1))).alias("_cust"),
@@ -193,7 +194,14 @@ def answers(state: DataFrame, calls: DataFrame, shoppers: DataFrame, faq: DataFr
         .when(kind == "ask_identifier", F.lit("Para continuar, por favor informe o seu CPF."))
         .otherwise(F.lit("Desculpe, não sei a resposta para isso."))
     )
-    return j.select("conv_id", "turn", "customer_id", kind.alias("answer_type"), reply.alias("answer"))
+    sources = (
+        F.when(kind == "customer_identified", F.array("_cust"))
+        .when(kind == "similar_products", F.col("_sim"))
+        .when(kind == "faq", F.array("_faq"))
+        .otherwise(F.array().cast("array<bigint>"))
+    )
+    return j.select("conv_id", "turn", "customer_id", kind.alias("answer_type"), reply.alias("answer"),
+                    sources.alias("source_ids"))
 
 
 def grounded_answers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from revora.sources.tables import SCHEMAS
 from revora.streaming import logs
 
 ANSWER_SCHEMA = (
-    "conv_id BIGINT, turn INT, customer_id BIGINT, answer_type STRING, answer STRING, batch_id BIGINT"
+    "conv_id BIGINT, turn INT, customer_id BIGINT, answer_type STRING, answer STRING, source_ids ARRAY<BIGINT>, "
+    "batch_id BIGINT"
 )
 
 
@@ -61,4 +62,4 @@ def run_support_answers(spark: SparkSession, folder: str, shoppers: DataFrame, f
 def current_answers(spark: SparkSession, out: str) -> DataFrame:
     rows = logs.read_log(spark, f"{out}/answers", ANSWER_SCHEMA)
     return logs.latest(rows, ["conv_id", "turn"], ["batch_id"],
-                       ["customer_id", "answer_type", "answer"])
+                       ["customer_id", "answer_type", "answer", "source_ids"])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from revora.functions.vectors import cosine, with_token_vector
 from revora.operators import search as S
-from revora.plans import search
-from revora.sources.tables import read_table
+from revora.plans import indexing, search
+from revora.sources.tables import read_table, read_versioned, write_table
 from tests import brute_force as B
 
 WORDS = "bateria tela som câmera boa ruim o a de e é produto entrega rápida lenta ótima".split()
@@ -181,3 +181,15 @@ def test_ties_round_alike_for_one_and_many_queries(spark):
     one = S.search_one(spark, index, query, ["text"], 1).first()["search_score"]
     queries = with_token_vector(spark.createDataFrame([(5, query)], "qid long, text string"), "text")
     assert one == S.knn_join(queries, index, 1).first()["search_score"] == 0.007813
+
+
+def test_index_updates_embed_only_new_and_changed_rows(spark, sf0001, scratch):
+    """Stored vectors are marked, so that every row embedded again shows."""
+    out = f"{scratch}/marked_index"
+    path = f"{out}/product_index"
+    indexing.product_index_apply_changes(spark, sf0001, out)  # builds the first index
+    mark = F.array(F.struct(F.lit("stored").alias("token"), F.lit(1.0).alias("weight")))
+    write_table(read_versioned(spark, path).withColumn("vector", mark), path)
+    indexing.product_index_apply_changes(spark, sf0001, out)
+    rows = read_versioned(spark, f"{out}/product_index_live").select("reembedded", (F.col("vector") != mark).alias("fresh")).collect()
+    assert {r.reembedded for r in rows} == {True, False} and all(r.fresh == r.reembedded for r in rows)

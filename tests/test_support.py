@@ -6,6 +6,7 @@ import datetime as dt
 
 from revora.operators import support as U
 from revora.operators.linking import catalog_link_table
+from revora.plans.purchases import handover_sheets
 from revora.sources.tables import SCHEMAS
 
 T = dt.datetime(2024, 1, 1, 9)
@@ -124,3 +125,13 @@ def test_conversation_answers(spark):
     assert got[5][0] == "faq" and got[5][1] == "Você pode trocar em até 7 dias."
     # Nothing in the FAQ matches, and a turn without text still gets its row.
     assert got[6][0] == "unknown" and got[7][0] == "unknown"
+    # Made-up orders for the test; the latest one counts, whatever its status.
+    orders = spark.createDataFrame(
+        [(70, 1, 1, T, 1, 9.0, "delivered"), (71, 1, 3, T + dt.timedelta(days=2), 1, 9.0, None),
+         (72, 1, 3, T + dt.timedelta(days=1), 1, 9.0, "shipped"), (73, 2, 3, T + dt.timedelta(days=9), 1, 9.0, "shipped")],
+        SCHEMAS["purchases"])
+    sheet, = handover_sheets(state, answers(state, calls, _shoppers(spark), faq, catalog), _shoppers(spark), orders).collect()
+    assert sheet.asDict() == {
+        "conv_id": 9, "customer_id": 1, "first_name": "Ana", "last_order_id": 71, "last_order_status": None,
+        "last_product": "tablet KQ7", "suggested_ids": [2], "faq_ids": [10], "open_turns": [6, 7],
+    }
