@@ -15,8 +15,8 @@ Two search shapes:
   per-partition top-k merged after a single-partition exchange of k rows).
 * ``knn_join`` - a table of queries against an index. Queries are hashed into
   parts and index rows into blocks; each (part, block) pair is one cogroup
-  whose size is bounded by the block sizes, scored as a small sparse-dense
-  matrix product in NumPy, keeping the block's top k per query. The per-block
+  whose size is bounded by the block sizes, scored by small matrix products in
+  NumPy, keeping the block's top k per query. The per-block
   winners (at most blocks x k per query) are merged with a window top-k. No
   side is collected or broadcast, and no pair list is ever materialised.
 """
@@ -25,10 +25,11 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,63 +136,119 @@ def search_one(spark: SparkSession, index: DataFrame, query: str | None, columns
 # --------------------------------------------------------- many queries (kNN)
 
 KNN_SCHEMA = "qid bigint, id bigint, search_score double"
+SHARED = 1e-3       # a token that more pairs share gets a column of the matrices; the others are added one by one
+QUERY_CHUNK = 2048  # queries of one matrix product
+INDEX_CHUNK = 128   # index rows of one matrix product; a product should stay in the processor's cache
+LAST = (1 << 32) - 1
+NONE = -(1 << 62)
 
 
-def _flatten(arrays: pd.Series, dtype) -> np.ndarray:
-    parts = [np.asarray(a, dtype=dtype) for a in arrays]
-    return np.concatenate(parts) if parts else np.array([], dtype=dtype)
+def _entries(vectors: pa.Table, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, token number and weight of every known token, by row."""
+    tokens = vectors.column("tokens").combine_chunks()
+    row = np.repeat(np.arange(len(tokens)), pc.list_value_length(tokens).to_numpy(zero_copy_only=False))
+    col = pc.fill_null(pc.index_in(tokens.flatten(), value_set=vocabulary), -1).to_numpy(zero_copy_only=False)
+    weight = vectors.column("weights").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    known = col >= 0
+    return row[known], col[known].astype(np.int64), weight[known]
 
 
-def _block_top_k(k: int, chunk: int = 512):
+def _dense(row: np.ndarray, col: np.ndarray, weight: np.ndarray, rows: int, columns: int) -> np.ndarray:
+    return np.bincount(row * columns + col, weight, rows * columns).reshape(rows, columns)
+
+
+def _block_top_k(k: int):
     """Cogroup kernel: exact scores of one query part against one index block.
 
-    Tokens are factorised with hash tables (never fixed-width arrays, so one
-    very long token cannot blow up memory). For each chunk of queries only the
-    tokens the chunk uses become matrix columns, so the dense operands stay
-    (chunk x used tokens) and (block rows x used tokens).
+    Frequent tokens are multiplied as dense matrices and rare ones looked up.
+    A result is one integer, the rounded score before the row's place in id
+    order, so that the largest k are the best with ties going to the lowest id.
+    With cells, a query only meets the rows of the cells it names.
     """
 
-    def score(_key, q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or d.empty:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "id": pd.Series([], dtype="int64"),
-                                 "search_score": pd.Series([], dtype="float64")})
-        d = d.sort_values("id", kind="stable")
-        ids = d["id"].to_numpy(dtype=np.int64)
-        d_rows = np.repeat(np.arange(len(d)), d["tokens"].map(len).to_numpy())
-        d_cols, vocab = pd.factorize(_flatten(d["tokens"], object))
-        d_w = _flatten(d["weights"], np.float64)
-        vocab_index = pd.Index(vocab)
-        lut = np.full(len(vocab), -1, dtype=np.int64)
-        kk = min(k, len(d))
-        out_q, out_id, out_s = [], [], []
-        for start in range(0, len(q), chunk):
-            part = q.iloc[start:start + chunk]
-            q_rows = np.repeat(np.arange(len(part)), part["tokens"].map(len).to_numpy())
-            q_cols = vocab_index.get_indexer(_flatten(part["tokens"], object))
-            q_w = _flatten(part["weights"], np.float64)
-            hit = q_cols >= 0
-            scores = np.zeros((len(part), len(d)))
-            if hit.any():
-                used = np.unique(q_cols[hit])
-                lut[used] = np.arange(len(used))
-                qm = np.zeros((len(part), len(used)))
-                np.add.at(qm, (q_rows[hit], lut[q_cols[hit]]), q_w[hit])
-                sel = lut[d_cols] >= 0
-                dm = np.zeros((len(d), len(used)))
-                np.add.at(dm, (d_rows[sel], lut[d_cols[sel]]), d_w[sel])
-                scores = qm @ dm.T
-                lut[used] = -1
-            scores = np.floor((scores + TIE_MARGIN) * 1e6 + 0.5) / 1e6
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
-            out_q.append(np.repeat(part["qid"].to_numpy(dtype=np.int64), kk))
-            out_id.append(ids[order].ravel())
-            out_s.append(np.take_along_axis(scores, order, axis=1).ravel())
-        return pd.DataFrame({"qid": np.concatenate(out_q), "id": np.concatenate(out_id),
-                             "search_score": np.concatenate(out_s)})
+    def score(_key, q: pa.Table, d: pa.Table) -> pa.Table:
+        by_cell = "cell" in d.column_names
+        # Places follow the ids, nulls first.
+        d = d.take(pc.sort_indices(d, [("id", "ascending")], null_placement="at_start"))
+        place = np.arange(len(d))
+        if by_cell:
+            cells = d.column("cell").to_numpy()
+            place = np.argsort(cells, kind="stable")
+            cells, d = cells[place], d.take(place)
+        vocabulary = pc.unique(d.column("tokens").combine_chunks().flatten())
+        d_row, d_col, d_w = _entries(d, vocabulary)
+        q_row, q_col, q_w = _entries(q, vocabulary)
+        size = len(vocabulary)
+        shared = np.bincount(d_col, minlength=size) * np.bincount(q_col, minlength=size) / max(len(d) * len(q), 1)
+        frequent = shared > SHARED
+        width = int(frequent.sum())
+        column = np.cumsum(frequent) - 1
+        own = frequent[d_col]
+        matrix = _dense(d_row[own], column[d_col[own]], d_w[own], len(d), width)
+        d_row, d_col, d_w = d_row[~own], d_col[~own], d_w[~own]
+        edges = np.r_[0, np.flatnonzero(np.diff(cells)) + 1, len(d)] if by_cell else np.array([0, len(d)])
+        pieces = [(x, min(x + INDEX_CHUNK, b)) for a, b in zip(edges, edges[1:]) for x in range(a, b, INDEX_CHUNK)]
+        found = np.full((len(q), k), NONE)
+
+        for start in range(0, len(q), QUERY_CHUNK):
+            best = found[start : start + QUERY_CHUNK]
+            a, b = np.searchsorted(q_row, [start, start + len(best)])
+            row, col, weight = q_row[a:b] - start, q_col[a:b], q_w[a:b]
+            own = frequent[col]
+            queries = _dense(row[own], column[col[own]], weight[own], len(best), width)
+            by_token = np.flatnonzero(~own)[np.argsort(col[~own], kind="stable")]
+            row, weight = row[by_token], weight[by_token]
+            after = np.cumsum(np.bincount(col[by_token], minlength=size))
+            met = np.arange(len(best))
+            if by_cell:
+                wanted = q.column("cells").slice(start, len(best)).combine_chunks()
+                asked = wanted.flatten().to_numpy()
+                asking = np.repeat(met, pc.list_value_length(wanted).to_numpy())[np.argsort(asked, kind="stable")]
+                asked = np.sort(asked)
+            for a, b in pieces:
+                if by_cell:
+                    met = asking[slice(*np.searchsorted(asked, [cells[a], cells[a] + 1]))]
+                    if not len(met):
+                        continue
+                scores = matrix[a:b] @ queries[met].T
+                _add_rare(scores, a, b, (d_row, d_col, d_w), (row, weight, after), met, len(best))
+                # The lowest rounded score with which the piece's first row would still enter.
+                least = ((best[met, 0] - (LAST - place[a])) >> 32) + 1
+                better = np.flatnonzero(scores.max(axis=0) >= (least - 0.5) / 1e6 - 2 * TIE_MARGIN)
+                if len(better):
+                    rounded = np.floor((scores.T[better] + TIE_MARGIN) * 1e6 + 0.5).astype(np.int64)
+                    keys = (rounded << 32) + (LAST - place[a:b])
+                    if b - a > k:
+                        keys = np.partition(keys, b - a - k, axis=1)[:, -k:]
+                    better = met[better]
+                    best[better] = np.sort(np.concatenate([best[better], keys], axis=1), axis=1)[:, -k:]
+
+        query, rank = np.nonzero(found > NONE)
+        keys = found[query, rank]
+        at = np.empty(len(d), np.int64)
+        at[place] = np.arange(len(d))
+        return pa.table({"qid": q.column("qid").take(query), "id": d.column("id").take(at[LAST - (keys & LAST)]),
+                         "search_score": (keys >> 32) / 1e6})
 
     return score
 
 
+def _add_rare(scores: np.ndarray, a: int, b: int, rows: tuple, queries: tuple, met: np.ndarray, size: int) -> None:
+    """Add what the rare tokens of the index rows a to b give to their scores."""
+    (d_row, d_col, d_w), (q_row, q_w, after) = rows, queries
+    part = slice(*np.searchsorted(d_row, [a, b]))
+    token = d_col[part]
+    first = np.where(token > 0, after[token - 1], 0)
+    times = after[token] - first
+    pair = np.repeat(np.arange(len(token)), times)
+    entry = np.arange(len(pair)) + np.repeat(first - np.cumsum(times) + times, times)
+    column = np.full(size, -1)
+    column[met] = np.arange(len(met))
+    column = column[q_row[entry]]
+    pair, entry, column = pair[column >= 0], entry[column >= 0], column[column >= 0]
+    np.add.at(scores, (d_row[part][pair] - a, column), d_w[part][pair] * q_w[entry])
+
+
 def _vector_arrays(df: DataFrame, key: str) -> DataFrame:
     empty_t, empty_w = F.array().cast("array<string>"), F.array().cast("array<double>")
     return df.select(
@@ -201,23 +258,32 @@ def _vector_arrays(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def blocked_top_k(queries: DataFrame, index: DataFrame, group: list[str], k: int) -> DataFrame:
-    """Score every query against the index rows sharing its group key, keep
-    the k best per query per group, then merge to the k best per query.
+def blocked_top_k(queries: DataFrame, index: DataFrame, k: int, query_count: int, index_count: int,
+                  query_block_rows: int, index_block_rows: int) -> DataFrame:
+    """Score every query part against every index block, keep the k best per
+    query and block, then merge to the k best per query.
 
-    Both inputs carry ``vector`` plus the group columns; every group is a
-    bounded cogroup scored by the NumPy kernel.
+    Each query is copied once per index block and each index row once per
+    query part, so large parts keep the shuffle small. A small query table is
+    split further, for every core to have work.
     """
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, math.ceil(query_count / query_block_rows), min(math.ceil(query_count / QUERY_CHUNK), 2 * cores))
+    blocks = max(1, math.ceil(index_count / index_block_rows))
     # Group keys must have one type on both sides: the two sides are hash
     # partitioned independently, and INT and BIGINT values hash differently.
-    q = _vector_arrays(queries.select("qid", "vector", *[F.col(g).cast("int").alias(g) for g in group]), "qid")
-    d = _vector_arrays(index.select("id", "vector", *[F.col(g).cast("int").alias(g) for g in group]), "id")
-    cand = q.groupBy(*group).cogroup(d.groupBy(*group)).applyInPandas(_block_top_k(k), KNN_SCHEMA)
+    q = _vector_arrays(queries, "qid").withColumn("qp", F.pmod(F.xxhash64("qid"), F.lit(parts)).cast("int")).withColumn(
+        "ib", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    )
+    d = _vector_arrays(index, "id").withColumn("ib", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn(
+        "qp", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    )
+    cand = q.groupBy("qp", "ib").cogroup(d.groupBy("qp", "ib")).applyInArrow(_block_top_k(k), KNN_SCHEMA)
     return top_k_per_group(cand, ["qid"], [F.desc("search_score"), F.asc("id")], k)
 
 
-def knn_join(queries: DataFrame, index: DataFrame, k: int, query_block_rows: int = 4096,
-             index_block_rows: int = 4096, query_count: int | None = None,
+def knn_join(queries: DataFrame, index: DataFrame, k: int, query_block_rows: int = 65_536,
+             index_block_rows: int = 65_536, query_count: int | None = None,
              index_count: int | None = None) -> DataFrame:
     """Exact top-k index rows per query: (qid, id, search_score, rank).
 
@@ -229,64 +295,47 @@ def knn_join(queries: DataFrame, index: DataFrame, k: int, query_block_rows: int
     # their upstream plans a second time.
     if query_count is None:
         queries = materialize(queries)
+        query_count = queries.count()
     if index_count is None:
         index = materialize(index)
-    n_q = query_count if query_count is not None else queries.count()
-    n_d = index_count if index_count is not None else index.count()
-    parts = max(1, math.ceil(n_q / query_block_rows))
-    blocks = max(1, math.ceil(n_d / index_block_rows))
-    q = queries.select(
-        "qid", "vector",
-        F.pmod(F.xxhash64("qid"), F.lit(parts)).alias("qp"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("ib"),
-    )
-    d = index.select(
-        "id", "vector",
-        F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("ib"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("qp"),
-    )
-    return blocked_top_k(q, d, ["qp", "ib"], k)
-
-
-def ivf_knn_join(queries: DataFrame, index: DataFrame, centroids: DataFrame, probe_queries: DataFrame,
-                 doc_cells: DataFrame, k: int, nprobe: int, query_block_rows: int = 4096,
-                 cell_block_rows: int = 4096) -> DataFrame:
+        index_count = index.count()
+    return blocked_top_k(queries.select("qid", "vector"), index.select("id", "vector"), k, query_count, index_count,
+                         query_block_rows, index_block_rows)
+
+
+def with_nearest_cells(df: DataFrame, features: str, centers: np.ndarray, nprobe: int) -> DataFrame:
+    """Replace the array column ``features`` by ``cells``, the numbers of the
+    ``nprobe`` centers with the highest dot product, ties going to the lowest."""
+    at = df.columns.index(features)
+    names = [c for c in df.columns if c != features]
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), QUERY_CHUNK):
+                part = batch.slice(start, QUERY_CHUNK)
+                points = part.column(at).flatten().to_numpy().reshape(len(part), -1)
+                scores = np.round(points @ centers.T, 6)
+                cells = np.argsort(-scores, axis=1, kind="stable")[:, :nprobe].astype(np.int32)
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(cells.ravel()), cells.shape[1])
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), lists.cast(pa.list_(pa.int32()))],
+                                                 [*names, "cells"])
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != features]
+    return df.mapInArrow(probe, ", ".join([*fields, "cells array<int>"]))
+
+
+def ivf_knn_join(queries: DataFrame, index: DataFrame, k: int, query_count: int, index_count: int,
+                 query_block_rows: int = 65_536, index_block_rows: int = 65_536) -> DataFrame:
     """Approximate top-k: each query is scored exactly against the index rows
-    of its ``nprobe`` nearest cells only.
-
-    ``centroids`` (cell, vector) and ``probe_queries`` (qid, vector) live in
-    the clustering space; ``doc_cells`` (id, cell) assigns index rows to
-    cells. Each cell is split into index blocks of at most
-    ``cell_block_rows`` rows and its probing queries into parts of about
-    ``query_block_rows``; an index row is copied only to the query parts of
-    its own cell, so shuffle volume follows the probes, not all queries.
-    Scores are exact cosines of the original vectors.
+    of its own cells only.
+
+    ``queries`` has ``qid``, ``vector`` and ``cells`` (see
+    :func:`with_nearest_cells`); ``index`` has ``id``, ``vector`` and ``cell``.
+    A query travels with the list of its cells, not once per cell. Scores are
+    exact cosines of the original vectors.
     """
-    probes = materialize(knn_join(probe_queries, centroids.select(F.col("cell").alias("id"), "vector"), nprobe).select(
-        "qid", F.col("id").alias("cell")
-    ))
-    # One row per cell (bounded by the number of cells): index blocks and
-    # query parts of every cell.
-    doc_sizes = doc_cells.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
-    query_sizes = probes.groupBy("cell").agg(F.count(F.lit(1)).alias("_m"))
-    plan = doc_sizes.join(query_sizes, "cell", "inner").select(
-        "cell",
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(cell_block_rows))).cast("int").alias("_nb"),
-        F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(query_block_rows))).cast("int").alias("_np"),
-    )
-    q = (
-        queries.select("qid", "vector").join(probes, "qid")
-        .join(plan, "cell")
-        .select("qid", "vector", "cell", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("cb"),
-                F.pmod(F.xxhash64("qid"), F.col("_np")).alias("qp"))
-    )
-    d = (
-        index.select("id", "vector").join(doc_cells, "id")
-        .join(plan, "cell")
-        .select("id", "vector", "cell", F.pmod(F.xxhash64("id"), F.col("_nb")).alias("cb"),
-                F.explode(F.sequence(F.lit(0), F.col("_np") - 1)).alias("qp"))
-    )
-    return blocked_top_k(q, d, ["qp", "cell", "cb"], k)
+    return blocked_top_k(queries.select("qid", "vector", "cells"), index.select("id", "vector", "cell"), k, query_count,
+                         index_count, query_block_rows, index_block_rows)
 
 
 def band_then_limit(ranked: DataFrame, lo: float, hi: float, final_k: int) -> DataFrame:

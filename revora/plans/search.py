@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -102,7 +103,7 @@ def knn_by_text(df: DataFrame, text_col: str, index: DataFrame, k: int) -> DataF
     # df feeds the distinct queries and the final join back to its rows.
     df = materialize(df)
     queries, mapping = distinct_text_queries(df, text_col)
-    ranked = S.knn_join(queries, index.select("id", "vector"), k)
+    ranked = S.knn_join(queries, index.select("id", "vector"), k, query_count=mapping.count())
     return df.join(mapping, df[text_col] == mapping["_qtext"]).join(ranked, "qid").drop("_qtext", "qid")
 
 
@@ -248,15 +249,14 @@ def _hashed(df: DataFrame, text_col: str, dim: int = CLUSTER_DIM) -> DataFrame:
     return hashed.withColumn("hvector", sparse).drop("_toks")
 
 
-def cluster_vectors(catalog: DataFrame, nlist: int, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """KMeans cells of catalog descriptions: (id, cell) and (cell, vector).
+def cluster_vectors(catalog: DataFrame, nlist: int, seed: int = 7) -> tuple[DataFrame, np.ndarray]:
+    """KMeans cells of catalog descriptions: (id, cell) and the centroids.
 
     Spark ML's KMeans (cosine distance, k-means|| start) refines the cells
     iteratively over the distributed vectors; texts without tokens, which
     have no direction, go to cell 0. The centroids are a model of ``nlist``
-    rows of ``CLUSTER_DIM`` weights, built from the fitted model.
+    rows of ``CLUSTER_DIM`` weights.
     """
-    spark = catalog.sparkSession
     hashed = _hashed(catalog.select("id", "description"), "description")
     nonzero = hashed.where(F.size("hvector") > 0)
     model = KMeans(k=nlist, distanceMeasure="cosine", seed=seed, maxIter=30,
@@ -264,12 +264,7 @@ def cluster_vectors(catalog: DataFrame, nlist: int, seed: int = 7) -> tuple[Data
     cells = model.transform(nonzero).select("id", "cell").unionByName(
         hashed.where(F.size("hvector") == 0).select("id", F.lit(0).alias("cell"))
     )
-    centers = [
-        (i, [(str(j), float(w)) for j, w in enumerate(c) if w != 0.0])
-        for i, c in enumerate(model.clusterCenters())
-    ]
-    centroids = spark.createDataFrame(centers, "cell int, vector array<struct<token:string,weight:double>>")
-    return cells, centroids
+    return cells, np.array(model.clusterCenters())
 
 
 def product_vector_clusters(spark: SparkSession, base_dir: str, nlist: int | None = None) -> DataFrame:
@@ -277,7 +272,9 @@ def product_vector_clusters(spark: SparkSession, base_dir: str, nlist: int | Non
     catalog = read_table(spark, base_dir, "catalog_products")
     n = catalog.count()
     nlist = nlist or max(1, round(math.sqrt(n)))
-    cells, centroids = cluster_vectors(catalog, nlist)
+    cells, centers = cluster_vectors(catalog, nlist)
+    rows = [(i, [(str(j), float(c[j])) for j in np.flatnonzero(c)]) for i, c in enumerate(centers)]
+    centroids = spark.createDataFrame(rows, "cell int, vector array<struct<token:string,weight:double>>")
     hashed = _hashed(catalog.select("id", "description"), "description").select("id", "hvector")
     joined = hashed.join(cells, "id").join(centroids.withColumnRenamed("vector", "_c"), "cell")
     norm = F.sqrt(F.aggregate("hvector", F.lit(0.0), lambda a, e: a + e["weight"] * e["weight"]))
@@ -290,10 +287,14 @@ def product_vector_clusters(spark: SparkSession, base_dir: str, nlist: int | Non
 def approx_knn_by_text(df: DataFrame, text_col: str, catalog: DataFrame, index: DataFrame, k: int,
                        nlist: int, nprobe: int) -> DataFrame:
     """Rows of df joined to their approximate k nearest index rows through the cells of the catalog."""
-    queries, mapping = distinct_text_queries(df, text_col)
-    probe = _hashed(mapping, "_qtext").select("qid", F.col("hvector").alias("vector"))
-    cells, centroids = cluster_vectors(catalog, nlist)
-    ranked = S.ivf_knn_join(queries, index.select("id", "vector"), centroids, probe, cells, k, nprobe)
+    # df feeds the distinct queries and the final join back to its rows.
+    df = materialize(df)
+    _, mapping = distinct_text_queries(df, text_col)
+    cells, centers = cluster_vectors(catalog, nlist)
+    points = _hashed(mapping, "_qtext").select("qid", "_qtext", vector_to_array("features").alias("point"))
+    queries = with_token_vector(S.with_nearest_cells(points, "point", centers, nprobe), "_qtext", "vector")
+    placed = materialize(index.select("id", "vector").join(cells, "id"))
+    ranked = S.ivf_knn_join(queries, placed, k, mapping.count(), placed.count())
     return df.join(mapping, df[text_col] == mapping["_qtext"]).join(ranked, "qid").drop("_qtext", "qid")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,3 +194,22 @@ def test_index_updates_embed_only_new_and_changed_rows(spark, sf0001, scratch):
     indexing.product_index_apply_changes(spark, sf0001, out)
     rows = read_versioned(spark, f"{out}/product_index_live").select("reembedded", (F.col("vector") != mark).alias("fresh")).collect()
     assert {r.reembedded for r in rows} == {True, False} and all(r.fresh == r.reembedded for r in rows)
+
+
+def test_approximate_search_sends_each_query_once(spark, sf0001, monkeypatch):
+    def received(_k):  # one row for every query row that arrives, instead of its neighbours
+        return lambda _key, q, _d: pa.table({"qid": q.column("qid"), "id": q.column("qid"), "search_score": [0.0] * len(q)})
+
+    monkeypatch.setattr(S, "_block_top_k", received)
+    sent = search.review_product_knn_approx(spark, sf0001, nlist=4, nprobe=4).groupBy("review_id").count().collect()
+    assert {r["count"] for r in sent} == {1}
+
+
+def test_rare_words_count(spark):
+    docs = [(i, f"tela rara{i} boa{i % 3}") for i in range(300)]
+    queries = [(i, f"rara{i} tela boa{i % 2}") for i in range(150, 310)]
+    q = with_token_vector(spark.createDataFrame(queries, "qid long, text string"), "text", "vector")
+    found = {}
+    for r in S.knn_join(q, _index(spark, docs), 3).orderBy("rank").collect():
+        found.setdefault(r["qid"], []).append((r["id"], r["search_score"]))
+    assert found == {i: B.top_k(text, docs, 3) for i, text in queries}
