@@ -116,9 +116,8 @@ def gradient(weights: np.ndarray, ids: int, inputs: np.ndarray, targets: np.ndar
     g = views(out, ids)
     x, q, k, v, a, c, h, r, state = _forward(p, inputs, scored)
     d = _powers("logits", state, p["output"], p["bias"])
-    d /= (d @ np.ones(ids, np.float32))[:, None]
-    d[np.arange(len(d)), targets[scored]] -= 1
-    d /= len(d)
+    d *= (1 / (d @ np.full(ids, len(d), np.float32)))[:, None]
+    d[np.arange(len(d)), targets[scored]] -= np.float32(1 / len(d))
     g["output"][:], g["bias"][:] = state.T @ d, d.sum(axis=0)
     ds = d @ p["output"].T
     g["narrow"][:] = r.T @ ds
@@ -140,7 +139,9 @@ def gradient(weights: np.ndarray, ids: int, inputs: np.ndarray, targets: np.ndar
     for name, y in (("query", dq), ("key", dk), ("value", dv)):
         g[name][:] = flat(x).T @ flat(y)
     g["place"][:] = dx.sum(axis=0)
-    np.add.at(g["embed"], inputs, dx)
+    order = np.argsort(inputs, axis=None, kind="stable")
+    met, first = np.unique(inputs.ravel()[order], return_index=True)
+    g["embed"][met] = np.add.reduceat(flat(dx)[order], first)
     return out
 
 

@@ -27,8 +27,8 @@ from revora.sources.tables import materialize
 GROUPS = 256    # the end, the commonest first ids, and one group for all others
 END, OTHERS = 0, 1
 FREQUENT = 1e-5  # share of all tokens from which on every task knows a word; at most 100,000 words have it
-EVERY = 16       # the attention model learns from every 16th window of the corpus
 BATCH = 16       # windows of a training step
+MIXED = 64 * BATCH  # windows that are shuffled before training, as those of one text resemble each other
 MERGED = 64      # models that a task averages
 CACHED_WORDS = 500_000
 HELD_WORDS = 500_000  # words of the texts that a task scores together
@@ -81,9 +81,9 @@ class LanguageModel:
 def fit(docs: DataFrame, tokenizer: str) -> LanguageModel:
     """Learn from all texts of ``docs``.
 
-    Counts cover every word. The attention model learns from an even share of
-    the windows of all texts, in every task at once. Without documents, every
-    text gets a probability near one for each token.
+    Counts cover every word, and the attention model learns from every window of
+    all texts, in every task at once. Without documents, every text gets a
+    probability near one for each token.
     """
 
     def with_first_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,29 +114,29 @@ def fit(docs: DataFrame, tokenizer: str) -> LanguageModel:
 def _train(docs: DataFrame, tokenizer: str, by_first_id: dict[int, int], weights: np.ndarray) -> np.ndarray:
     """Every task trains a copy of the model on windows of its own texts, and the
     copies are averaged by the windows they have seen."""
-    step = attention.WINDOW - attention.HISTORY
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups, trainer = Groups(tokenizer, by_first_id), attention.Trainer(weights, GROUPS)
+        groups, trainer, rng = Groups(tokenizer, by_first_id), attention.Trainer(weights, GROUPS), np.random.default_rng(1)
         waiting: list[tuple] = []
-        seen = before = 0
+        seen = held = 0
+
+        def flush() -> None:
+            mixed = rng.permutation(held)
+            windows = [np.concatenate(x) for x in zip(*waiting)]
+            for a in range(0, held, BATCH):
+                trainer.step(*(x[mixed[a : a + BATCH]] for x in windows))
+            waiting.clear()
+
         for batch in batches:
             for text in batch.column(0):
-                own = _split(text)
-                windows = attention.window_count(len(own) + 1)
-                for k in range(-before % EVERY, windows, EVERY):
-                    last = k * step + attention.WINDOW
-                    ids = groups.of(own[max(k * step - 1, 0) : last])
-                    ids = np.pad(ids, (int(k == 0), int(last > len(own))), constant_values=END)
-                    waiting.append(tuple(x[0] for x in attention.windows(ids)))
-                    if len(waiting) == BATCH:
-                        trainer.step(*map(np.array, zip(*waiting)))
-                        seen += len(waiting)
-                        waiting.clear()
-                before += windows
-        if waiting:
-            trainer.step(*map(np.array, zip(*waiting)))
-            seen += len(waiting)
+                waiting.append(attention.windows(np.concatenate([[END], groups.of(_split(text)), [END]])))
+                held += len(waiting[-1][0])
+                if held >= MIXED:
+                    flush()
+                    seen, held = seen + held, 0
+        if held:
+            flush()
+            seen += held
         if seen:
             yield _model(trainer.weights, seen)
 

@@ -88,6 +88,15 @@ def test_scores(spark):
     assert min(gain) > 0.15
 
 
+def test_every_window_is_learned_from(spark):
+    """Texts of one window each, of which every 16th says nothing about the others."""
+    texts = [t if i % 16 else "sol" for i, t in enumerate(" ".join(t.split()[:50]) for t in made_up_texts(3000, 3))]
+    frame = "doc_id BIGINT, text STRING"
+    model = fit(spark.createDataFrame(list(enumerate(texts)), frame).coalesce(1), default_tokenizer())
+    found = score(spark.createDataFrame(list(enumerate(made_up_texts(30, 4))), frame), model).where("n_tokens > 50").collect()
+    assert min((r["score"] - r["base_score"]) / r["n_tokens"] for r in found) > 0.15
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id BIGINT, text STRING")
     nothing = fit(docs.where("false"), default_tokenizer())
