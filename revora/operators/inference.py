@@ -22,18 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revora.functions import lexicon as L
+from revora.sources.tables import materialize
 
 Backend = Callable[[list[str]], list[str]]
 RESULT_SCHEMA = "prompt string, model string, answer string, error string, " \
                 "prompt_tokens int, answer_tokens int, latency_ms double"
 _WORD = re.compile(r"\w+", re.UNICODE)
+_MARK = re.compile(r"[^\w\s]|_", re.UNICODE)
 
 
 def count_tokens(text: str | None) -> int:
     """Word-piece estimate used for token accounting (words and punctuation)."""
     if not text:
         return 0
-    return len(_WORD.findall(text)) + sum(1 for ch in text if not ch.isalnum() and not ch.isspace())
+    return len(_WORD.findall(text)) + len(_MARK.findall(text))
 
 
 def _review_part(prompt: str) -> str:
@@ -127,20 +129,23 @@ def _run_batches(model: str, backend: Backend, retries: int, batch_rows: int):
     def run(batches):
         for pdf in batches:
             prompts = pdf["prompt"].tolist()
+            answered, latency = [], []
             for start in range(0, len(prompts), batch_rows):
                 chunk = prompts[start:start + batch_rows]
                 began = time.perf_counter()
-                answers, errors = zip(*_ask(backend, chunk, retries))
-                elapsed = (time.perf_counter() - began) * 1000.0 / max(len(chunk), 1)
-                yield pd.DataFrame({
-                    "prompt": chunk,
-                    "model": model,
-                    "answer": answers,
-                    "error": errors,
-                    "prompt_tokens": [count_tokens(p) for p in chunk],
-                    "answer_tokens": [count_tokens(a) for a in answers],
-                    "latency_ms": elapsed,
-                })
+                answered += _ask(backend, chunk, retries)
+                latency += [(time.perf_counter() - began) * 1000.0 / len(chunk)] * len(chunk)
+            # One frame per Arrow batch: a frame for every call costs more time than the answers.
+            answers, errors = [a for a, _ in answered], [e for _, e in answered]
+            yield pd.DataFrame({
+                "prompt": prompts,
+                "model": model,
+                "answer": answers,
+                "error": errors,
+                "prompt_tokens": [count_tokens(p) for p in prompts],
+                "answer_tokens": [count_tokens(a) for a in answers],
+                "latency_ms": latency,
+            })
 
     return run
 
@@ -167,6 +172,8 @@ def compare(df: DataFrame, text_col: str, reference_col: str, models: Sequence[s
             instructions: Sequence[str]) -> DataFrame:
     """Per (model, instruction): rows, errors, agreement with a reference
     label column, mean latency, tokens and estimated cost."""
+    # Every model and instruction reads the rows, so they are worked out once.
+    df = materialize(df.select(text_col, reference_col))
     results = None
     for m in models:
         for i, instruction in enumerate(instructions):

@@ -39,6 +39,23 @@ def test_models_are_compared_on_all_reviews(spark, odd):
     assert found["echo/v1", 0]["agreement"] == 0
 
 
+def test_reviews_are_worked_out_once_for_all_models(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def label(_text):
+        worked_out.add(1)
+        return "positive"
+
+    texts = spark.createDataFrame([(f"ótimo {i}",) for i in range(5)], "text string")
+    labelled = texts.withColumn("label", F.udf(label)("text"))
+    found = I.compare(labelled, "text", "label", ["lexicon-sentiment/v1", "echo/v1"], ["A: ", "B: "]).collect()
+    assert [r["rows"] for r in found] == [5] * 4 and worked_out.value == 5
+
+
+def test_tokens_are_words_and_marks():
+    assert [I.count_tokens(t) for t in ("Olá, tudo bem?", "a_b  -\u00a0²", "", None)] == [5, 4, 0, 0]
+
+
 def test_every_negative_review_gets_a_reply_about_its_product(spark, sf0001):
     negative = {r["review_id"]: r["analysis"]["product"] for r in reviews.analyze_review(spark, sf0001).collect()
                 if r["analysis"]["sentiment"] == "negative"}
