@@ -311,6 +311,17 @@ def test_abusive_words_are_learned_from_reviews(spark):
     assert sum(kept[i] == (i >= 68) for i in unseen) >= len(unseen) - 2
 
 
+def test_reviewed_texts_are_not_shuffled(spark, capsys):
+    texts = spark.createDataFrame([(1, "A b, a B b"), (1, "c"), (2, None), (3, "d"), (None, "e")], "doc_id BIGINT, text STRING")
+    findings = spark.createDataFrame([(1, 1), (2, 0), (None, 1)], "doc_id BIGINT, toxic INT")
+    words = weak_labels.reviewed_words(texts, findings)
+    assert sorted(map(tuple, words.collect())) == [(1, 1, "a"), (1, 1, "b"), (1, 1, "c")]
+    words.explain("formatted")
+    plan = capsys.readouterr().out.split("\n\n")
+    sent = [step for step in plan if "Exchange" in step.split("\n")[0] and "Input" in step]
+    assert sent and not any("text#" in step or "Broadcast" in step for step in sent)
+
+
 def test_base_counts_match_plain_python(docs, spark):
     extra = ["a b c", "a b c a b c", "a a a a", "x\n\n \nx\nx ", "é é é é é \x0b#|", None]
     texts = docs.select("doc_id", "text").unionAll(spark.createDataFrame([(900 + i, t) for i, t in enumerate(extra)], "doc_id BIGINT, text STRING"))
