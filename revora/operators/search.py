@@ -164,6 +164,9 @@ def _block_top_k(k: int):
     A result is one integer, the rounded score before the row's place in id
     order, so that the largest k are the best with ties going to the lowest id.
     With cells, a query only meets the rows of the cells it names.
+
+    Single precision first tells which queries may gain from a piece of the
+    block. Only their scores are then computed in double precision.
     """
 
     def score(_key, q: pa.Table, d: pa.Table) -> pa.Table:
@@ -185,6 +188,9 @@ def _block_top_k(k: int):
         column = np.cumsum(frequent) - 1
         own = frequent[d_col]
         matrix = _dense(d_row[own], column[d_col[own]], d_w[own], len(d), width)
+        single = matrix.astype(np.float32)
+        # Each shared token of a pair adds at most one rounding, and no score exceeds 1.
+        rounding = (np.bincount(d_row, minlength=1).max() + 4) * float(np.finfo(np.float32).eps)
         d_row, d_col, d_w = d_row[~own], d_col[~own], d_w[~own]
         edges = np.r_[0, np.flatnonzero(np.diff(cells)) + 1, len(d)] if by_cell else np.array([0, len(d)])
         pieces = [(x, min(x + INDEX_CHUNK, b)) for a, b in zip(edges, edges[1:]) for x in range(a, b, INDEX_CHUNK)]
@@ -196,6 +202,7 @@ def _block_top_k(k: int):
             row, col, weight = q_row[a:b] - start, q_col[a:b], q_w[a:b]
             own = frequent[col]
             queries = _dense(row[own], column[col[own]], weight[own], len(best), width)
+            rough = queries.astype(np.float32, order="F")
             by_token = np.flatnonzero(~own)[np.argsort(col[~own], kind="stable")]
             row, weight = row[by_token], weight[by_token]
             after = np.cumsum(np.bincount(col[by_token], minlength=size))
@@ -210,13 +217,19 @@ def _block_top_k(k: int):
                     met = asking[slice(*np.searchsorted(asked, [cells[a], cells[a] + 1]))]
                     if not len(met):
                         continue
-                scores = matrix[a:b] @ queries[met].T
-                _add_rare(scores, a, b, (d_row, d_col, d_w), (row, weight, after), met, len(best))
+                scores = single[a:b] @ (rough[met] if by_cell else rough).T
+                of, by, product = _rare_products(a, b, (d_row, d_col, d_w), (row, weight, after), met, len(best))
+                np.add.at(scores, (of, by), product.astype(np.float32))
                 # The lowest rounded score with which the piece's first row would still enter.
                 least = ((best[met, 0] - (LAST - place[a])) >> 32) + 1
-                better = np.flatnonzero(scores.max(axis=0) >= (least - 0.5) / 1e6 - 2 * TIE_MARGIN)
+                better = np.flatnonzero(scores.max(axis=0) >= (least - 0.5) / 1e6 - 2 * TIE_MARGIN - rounding)
                 if len(better):
-                    rounded = np.floor((scores.T[better] + TIE_MARGIN) * 1e6 + 0.5).astype(np.int64)
+                    scores = queries[met[better]] @ matrix[a:b].T
+                    at = np.full(len(met), -1)
+                    at[better] = np.arange(len(better))
+                    at = at[by]
+                    np.add.at(scores, (at[at >= 0], of[at >= 0]), product[at >= 0])
+                    rounded = np.floor((scores + TIE_MARGIN) * 1e6 + 0.5).astype(np.int64)
                     keys = (rounded << 32) + (LAST - place[a:b])
                     if b - a > k:
                         keys = np.partition(keys, b - a - k, axis=1)[:, -k:]
@@ -233,20 +246,22 @@ def _block_top_k(k: int):
     return score
 
 
-def _add_rare(scores: np.ndarray, a: int, b: int, rows: tuple, queries: tuple, met: np.ndarray, size: int) -> None:
-    """Add what the rare tokens of the index rows a to b give to their scores."""
+def _rare_products(a: int, b: int, rows: tuple, queries: tuple, met: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """What the rare tokens of the index rows a to b give to their scores:
+    the row after a, the place in ``met`` and the product of weights."""
     (d_row, d_col, d_w), (q_row, q_w, after) = rows, queries
     part = slice(*np.searchsorted(d_row, [a, b]))
     token = d_col[part]
     first = np.where(token > 0, after[token - 1], 0)
     times = after[token] - first
-    pair = np.repeat(np.arange(len(token)), times)
-    entry = np.arange(len(pair)) + np.repeat(first - np.cumsum(times) + times, times)
-    column = np.full(size, -1)
-    column[met] = np.arange(len(met))
-    column = column[q_row[entry]]
-    pair, entry, column = pair[column >= 0], entry[column >= 0], column[column >= 0]
-    np.add.at(scores, (d_row[part][pair] - a, column), d_w[part][pair] * q_w[entry])
+    entry = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+    row, column, product = np.repeat(d_row[part] - a, times), q_row[entry], np.repeat(d_w[part], times) * q_w[entry]
+    if len(met) < size:
+        place = np.full(size, -1)
+        place[met] = np.arange(len(met))
+        column = place[column]
+        row, column, product = row[column >= 0], column[column >= 0], product[column >= 0]
+    return row, column, product
 
 
 def _vector_arrays(df: DataFrame, key: str) -> DataFrame:

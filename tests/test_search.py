@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pyarrow as pa
@@ -213,3 +214,16 @@ def test_rare_words_count(spark):
     for r in S.knn_join(q, _index(spark, docs), 3).orderBy("rank").collect():
         found.setdefault(r["qid"], []).append((r["id"], r["search_score"]))
     assert found == {i: B.top_k(text, docs, 3) for i, text in queries}
+
+
+def test_scores_closer_than_single_precision_keep_their_order(spark):
+    """Weights on both sides of a rounding step, closer than single precision tells apart."""
+    weights = {i: 0.9 + (i * 7 % 50 + 0.5) * 1e-6 + (1e-9 if i % 3 else -1e-9) for i in range(600)}
+    vector = "vector array<struct<token:string,weight:double>>"
+    index = spark.createDataFrame([(i, [("a", w)]) for i, w in weights.items()], f"id bigint, {vector}")
+    queries = spark.createDataFrame([(1, [("a", 1.0)]), (2, [("a", 0.5)]), (3, [("b", 1.0)])], f"qid bigint, {vector}")
+    found = S.knn_join(queries, index, 20).collect()
+    for qid, factor in ((1, 1.0), (2, 0.5), (3, 0.0)):
+        score = {i: math.floor(w * factor * 1e6 + 0.5 + 1e-6) for i, w in weights.items()}
+        best = sorted(weights, key=lambda i: (-score[i], i))[:20]
+        assert [r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["qid"] == qid] == best
