@@ -7,6 +7,8 @@ a window. All weights lie in one vector, so models can be averaged and stored.
 
 from __future__ import annotations
 
+from math import prod
+
 import numpy as np
 
 WINDOW = 64   # ids that a window shows
@@ -19,7 +21,7 @@ def shapes(ids: int) -> dict[str, tuple[int, ...]]:
     return {
         "embed": (ids, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
         "value": (WIDTH, WIDTH), "merge": (WIDTH, WIDTH), "widen": (WIDTH, HIDDEN), "narrow": (HIDDEN, WIDTH),
-        "output": (WIDTH, ids), "bias": (ids,),
+        "output": (WIDTH + 1, ids),  # its last row counts whatever the state
     }
 
 
@@ -27,7 +29,7 @@ def views(weights: np.ndarray, ids: int) -> dict[str, np.ndarray]:
     """The named parts of a weight vector, without copying."""
     out, at = {}, 0
     for name, shape in shapes(ids).items():
-        size = int(np.prod(shape))
+        size = prod(shape)
         out[name] = weights[at : at + size].reshape(shape)
         at += size
     return out
@@ -36,10 +38,10 @@ def views(weights: np.ndarray, ids: int) -> dict[str, np.ndarray]:
 def new_weights(frequencies: np.ndarray) -> np.ndarray:
     """Weights of a model that predicts the given frequencies whatever it reads."""
     ids, rng = len(frequencies), np.random.default_rng(1)
-    weights = np.concatenate([rng.normal(0, 0.1, int(np.prod(s))) for s in shapes(ids).values()]).astype(np.float32)
+    weights = np.concatenate([rng.normal(0, 0.1, prod(s)) for s in shapes(ids).values()]).astype(np.float32)
     parts = views(weights, ids)
     parts["output"][:] = 0
-    parts["bias"][:] = np.log(frequencies / frequencies.sum())
+    parts["output"][-1] = np.log(frequencies / frequencies.sum())
     return weights
 
 
@@ -63,85 +65,120 @@ def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 EARLIER = np.tri(WINDOW, dtype=np.float32)
 LARGEST = np.float32(60)  # of an exponent, so that its power is finite
+SCALE = np.float32(WIDTH**-0.5)
+BLOCK = 112  # places whose distributions are worked on together, so that they stay in the processor's cache
+
+# The C allocator keeps freed memory up to the size of the largest array freed so
+# far. Without this one, every step would get its arrays' memory from the system anew.
+np.empty(1 << 24, np.uint8)
+
+
+def _flat(y: np.ndarray) -> np.ndarray:
+    return y.reshape(-1, y.shape[-1])
+
+
+def _powers(x: np.ndarray) -> np.ndarray:
+    """e to the power of x in its place, cut where it would be infinite."""
+    if x.max(initial=0) > LARGEST:
+        np.minimum(x, LARGEST, out=x)
+    return np.exp(x, out=x)
+
+
+def _told(state: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The states of the places ``at``, each with a one for the output's last row."""
+    out = np.ones((len(at), WIDTH + 1), np.float32)
+    out[:, :WIDTH] = _flat(state).take(at, axis=0)
+    return out
+
+
+def _paired(p: dict[str, np.ndarray]) -> np.ndarray:
+    """Query and key only occur as a product, and so do value and merge: two
+    matrices side by side do the work of four."""
+    return np.concatenate([p["query"] @ p["key"].T * SCALE, p["value"] @ p["merge"]], axis=1)
+
 
-_buffers: dict[str, np.ndarray] = {}
-
-
-def _product(name: str, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """a @ b in memory that the next product of this name takes over; fresh
-    memory for every batch would cost more time than the sums."""
-    shape = (*a.shape[:-1], b.shape[-1])
-    size = int(np.prod(shape))
-    if name not in _buffers or _buffers[name].size < size:
-        _buffers[name] = np.empty(size, np.float32)
-    return np.matmul(a, b, out=_buffers[name][:size].reshape(shape))
-
-
-def _powers(name: str, a: np.ndarray, b: np.ndarray, bias: np.ndarray | None = None) -> np.ndarray:
-    """e to the power of a @ b + bias, cut where it would be infinite."""
-    out = _product(name, a, b)
-    most = np.abs(a).max(initial=0) * np.abs(b).sum(axis=-2).max()
-    if bias is not None:
-        out += bias
-        most += bias.max()
-    if most > LARGEST:
-        np.minimum(out, LARGEST, out=out)
-    return np.exp(out, out=out)
-
-
-def _forward(p: dict[str, np.ndarray], inputs: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The layers' values; from the second residual link on, only of scored places."""
-    x = p["embed"][inputs] + p["place"]
-    q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-    q *= np.float32(WIDTH**-0.5)
-    a = _powers("scores", q, k.transpose(0, 2, 1))
+def _forward(p: dict[str, np.ndarray], inputs: np.ndarray, paired: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The layers' values. Attention stays unscaled; ``share`` scales its sums."""
+    x = p["embed"].take(inputs, axis=0)
+    x += p["place"]
+    both = x @ paired
+    a = _powers(both[..., :WIDTH] @ x.transpose(0, 2, 1))
     a *= EARLIER
-    a /= (a @ np.ones(WINDOW, np.float32))[..., None]
-    c = a @ v
-    h = (x + c @ p["merge"])[scored]
-    r = np.maximum(h @ p["widen"], 0)
-    return x, q, k, v, a, c, h, r, h + r @ p["narrow"]
+    share = 1 / (a @ np.ones((WINDOW, 1), np.float32))
+    c = a @ both[..., WIDTH:]
+    c *= share
+    h = x + c
+    r = h @ p["widen"]
+    np.maximum(r, 0, out=r)
+    state = r @ p["narrow"]
+    state += h
+    return x, both, a, share, c, h, r, state
 
 
 def log_likelihood(weights: np.ndarray, ids: int, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
     """The natural logarithm of each scored target's probability, in order."""
     p = views(weights, ids)
-    powers = _powers("logits", _forward(p, inputs, scored)[-1], p["output"], p["bias"])
-    return np.log(powers[np.arange(len(powers)), targets[scored]] / (powers @ np.ones(ids, np.float32)))
+    at = np.flatnonzero(scored)
+    state, targets = _told(_forward(p, inputs, _paired(p))[-1], at), targets.take(at)
+    found, ones, rows = np.empty(len(at), np.float32), np.ones(ids, np.float32), np.arange(BLOCK)
+    for i in range(0, len(at), BLOCK):
+        part = slice(i, i + BLOCK)
+        powers = _powers(state[part] @ p["output"])
+        np.divide(powers[rows[: len(powers)], targets[part]], powers @ ones, out=found[part])
+    return np.log(found)
 
 
 def gradient(weights: np.ndarray, ids: int, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
     """The gradient of the mean negative log-likelihood of the scored targets."""
     p, out = views(weights, ids), np.zeros_like(weights)
-    g = views(out, ids)
-    x, q, k, v, a, c, h, r, state = _forward(p, inputs, scored)
-    d = _powers("logits", state, p["output"], p["bias"])
-    d *= (1 / (d @ np.full(ids, len(d), np.float32)))[:, None]
-    d[np.arange(len(d)), targets[scored]] -= np.float32(1 / len(d))
-    g["output"][:], g["bias"][:] = state.T @ d, d.sum(axis=0)
-    ds = d @ p["output"].T
-    g["narrow"][:] = r.T @ ds
-    dr = (ds @ p["narrow"].T) * (r > 0)
-    g["widen"][:] = h.T @ dr
-    dh = np.zeros_like(x)
-    dh[scored] = ds + dr @ p["widen"].T
-
-    def flat(y: np.ndarray) -> np.ndarray:
-        return y.reshape(-1, y.shape[-1])
-
-    g["merge"][:] = flat(c).T @ flat(dh)
-    dc = dh @ p["merge"].T
-    da, dv = dc @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dc
-    da -= (da * a).sum(axis=-1, keepdims=True)
+    g, paired = views(out, ids), _paired(p)
+    x, both, a, share, c, h, r, state = _forward(p, inputs, paired)
+
+    at = np.flatnonzero(scored)
+    state, targets = _told(state, at), targets.take(at)
+    ones, rows = np.ones(ids, np.float32), np.arange(BLOCK)
+    told, to_state = np.empty((len(at), WIDTH), np.float32), np.ascontiguousarray(p["output"][:WIDTH].T)
+    output = np.zeros((ids, WIDTH + 1), np.float32)
+    for i in range(0, len(at), BLOCK):
+        part = slice(i, i + BLOCK)
+        d = _powers(state[part] @ p["output"])
+        total = d @ ones
+        d[rows[: len(d)], targets[part]] -= total
+        # The narrow factors are scaled, not the wide distributions.
+        scale = (1 / (total * np.float32(len(at))))[:, None]
+        output += d.T @ (state[part] * scale)
+        np.multiply(d @ to_state, scale, out=told[part])
+    g["output"][:] = output.T
+
+    ds = np.zeros_like(x)
+    _flat(ds)[at] = told
+    g["narrow"][:] = _flat(r).T @ _flat(ds)
+    dr = ds @ p["narrow"].T
+    dr *= r > 0
+    g["widen"][:] = _flat(h).T @ _flat(dr)
+    dh = dr @ p["widen"].T
+    dh += ds
+
+    dc, d_both = dh * share, np.empty_like(both)
+    np.matmul(a.transpose(0, 2, 1), dc, out=d_both[..., WIDTH:])
+    da = dc @ both[..., WIDTH:].transpose(0, 2, 1)
+    da -= np.einsum("...i,...i->...", dc, c)[..., None]
     da *= a
-    dq, dk = da @ k * np.float32(WIDTH**-0.5), da.transpose(0, 2, 1) @ q
-    dx = dh + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
-    for name, y in (("query", dq), ("key", dk), ("value", dv)):
-        g[name][:] = flat(x).T @ flat(y)
+    np.matmul(da, x, out=d_both[..., :WIDTH])
+    d_paired = _flat(x).T @ _flat(d_both)
+    asked, passed = d_paired[:, :WIDTH] * SCALE, d_paired[:, WIDTH:]
+    g["query"][:], g["key"][:] = asked @ p["key"], asked.T @ p["query"]
+    g["value"][:], g["merge"][:] = passed @ p["merge"].T, p["value"].T @ passed
+
+    dx = d_both @ paired.T
+    dx += da.transpose(0, 2, 1) @ both[..., :WIDTH]
+    dx += dh
     g["place"][:] = dx.sum(axis=0)
-    order = np.argsort(inputs, axis=None, kind="stable")
-    met, first = np.unique(inputs.ravel()[order], return_index=True)
-    g["embed"][met] = np.add.reduceat(flat(dx)[order], first)
+    met = inputs.ravel().astype(np.min_scalar_type(ids))  # short numbers are sorted faster
+    order = np.argsort(met, kind="stable")
+    met = met[order]
+    first = np.concatenate([[0], np.flatnonzero(met[1:] != met[:-1]) + 1])
+    g["embed"][met[first]] = np.add.reduceat(_flat(dx).take(order, axis=0), first)
     return out
 
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, compress, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revora.llm import attention
@@ -31,21 +32,37 @@ BATCH = 16       # windows of a training step
 MIXED = 64 * BATCH  # windows that are shuffled before training, as those of one text resemble each other
 MERGED = 64      # models that a task averages
 CACHED_WORDS = 500_000
-HELD_WORDS = 500_000  # words of the texts that a task scores together
+HELD_BYTES = 8 << 20  # texts that a task splits into words together; a longer text goes alone
 
-# A-Z to a-z, and all white space to a space.
-FROM, TO = "ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\f\r", "abcdefghijklmnopqrstuvwxyz     "
-PLAIN = bytes.maketrans(FROM.encode(), TO.encode())
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most HELD_BYTES of text, the last column."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(batch.num_columns - 1)).fill_null(0).to_numpy().astype(np.int64))
+        first = 0
+        while first < len(batch):
+            before = ends[first - 1] if first else 0
+            end = max(first + 1, int(np.searchsorted(ends, before + HELD_BYTES, side="right")))
+            yield batch.slice(first, end - first)
+            first = end
 
-def words(text: Column) -> Column:
-    """The words between white space, with A-Z in lower case; null has none."""
-    plain = F.translate(F.coalesce(text.cast("string"), F.lit("")), FROM, TO)
-    return F.filter(F.split(plain, " "), lambda w: w != "")
 
+def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words between ASCII white space, with A-Z in lower case, and how many
+    each text has; null has none."""
+    plain = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    found = pc.ascii_split_whitespace(pc.if_else(pc.equal(plain, ""), None, plain))
+    return found.flatten(), found.value_lengths().fill_null(0).to_numpy().astype(np.int64)
 
-def _split(text: pa.StringScalar) -> list[bytes]:
-    return text.as_buffer().to_pybytes().translate(PLAIN).split() if text.is_valid else []
+
+def _distinct(words: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The different words, and for each word its place among them."""
+    found = words.dictionary_encode()
+    return _strings(found.dictionary), found.indices.to_numpy()
+
+
+def _strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
 
 
 class Groups(dict):
@@ -55,13 +72,13 @@ class Groups(dict):
         super().__init__()
         self.tokenizer, self.by_first_id = encoder(tokenizer), by_first_id
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        new = [w for w in set(words) if w not in self]
+    def of(self, words: list[str]) -> np.ndarray:
+        """The group of each of these different words."""
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > CACHED_WORDS:
             self.clear()
-            new = list(set(words))
-        ids = self.tokenizer.first_ids([w.decode() for w in new]).tolist()
-        self.update(zip(new, [self.by_first_id.get(i, OTHERS) for i in ids]))
+            new = words
+        self.update(zip(new, map(self.by_first_id.get, self.tokenizer.first_ids(new).tolist(), repeat(OTHERS))))
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
@@ -71,7 +88,7 @@ class LanguageModel:
     ends: int                     # training documents, each with one end token
     tokens: int
     distinct: int
-    frequent: dict[bytes, int]    # counts of the words above the FREQUENT share
+    frequent: dict[str, int]      # counts of the words above the FREQUENT share
     by_first_id: dict[int, int]
     group_sizes: np.ndarray       # for each group its tokens + half its distinct words + a half
     weights: np.ndarray
@@ -86,12 +103,18 @@ def fit(docs: DataFrame, tokenizer: str) -> LanguageModel:
     probability near one for each token.
     """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            found = pc.value_counts(words(part.column(0))[0])
+            yield pa.record_batch([found.field(0), found.field(1)], ["word", "n"])
+
     def with_first_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = encoder(tokenizer).first_ids(batch.column(0).to_pylist())
+            ids = encoder(tokenizer).first_ids(_strings(batch.column(0)))
             yield pa.record_batch([*batch.columns, pa.array(ids, pa.int64())], ["word", "n", "first_id"])
 
-    found = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    texts = docs.select(F.col("text").cast("string"))
+    found = texts.mapInArrow(count, "word STRING, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
     counts = materialize(found.mapInArrow(with_first_id, "word STRING, n BIGINT, first_id BIGINT"))
     ends = docs.count()
     # At most one row per id of the vocabulary.
@@ -107,11 +130,11 @@ def fit(docs: DataFrame, tokenizer: str) -> LanguageModel:
     weights = attention.new_weights(group_sizes)
     return LanguageModel(
         counts.select("word", "n"), ends, tokens, (ends > 0) + sum(r["words"] for r in sizes),
-        {r["word"].encode(): r["n"] for r in frequent}, by_first_id, group_sizes, _train(docs, tokenizer, by_first_id, weights), tokenizer,
+        {r["word"]: r["n"] for r in frequent}, by_first_id, group_sizes, _train(texts, tokenizer, by_first_id, weights), tokenizer,
     )
 
 
-def _train(docs: DataFrame, tokenizer: str, by_first_id: dict[int, int], weights: np.ndarray) -> np.ndarray:
+def _train(texts: DataFrame, tokenizer: str, by_first_id: dict[int, int], weights: np.ndarray) -> np.ndarray:
     """Every task trains a copy of the model on windows of its own texts, and the
     copies are averaged by the windows they have seen."""
 
@@ -127,9 +150,9 @@ def _train(docs: DataFrame, tokenizer: str, by_first_id: dict[int, int], weights
                 trainer.step(*(x[mixed[a : a + BATCH]] for x in windows))
             waiting.clear()
 
-        for batch in batches:
-            for text in batch.column(0):
-                waiting.append(attention.windows(np.concatenate([[END], groups.of(_split(text)), [END]])))
+        for part in _parts(batches):
+            for ids in _ids(groups, part.column(0)):
+                waiting.append(attention.windows(ids))
                 held += len(waiting[-1][0])
                 if held >= MIXED:
                     flush()
@@ -146,13 +169,24 @@ def _train(docs: DataFrame, tokenizer: str, by_first_id: dict[int, int], weights
             yield _model(*_average(rows))
 
     schema = "weights BINARY, seen BIGINT"
-    models = materialize(docs.select(F.col("text").cast("string")).mapInArrow(learn, schema))
+    models = materialize(texts.mapInArrow(learn, schema))
     while (count := models.count()) > MERGED:
         models = materialize(models.repartition(-(-count // MERGED)).mapInArrow(merge, schema))
     rows = [r.asDict() for r in models.collect()]
     return _average(rows)[0] if rows else weights
 
 
+def _ids(groups: Groups, texts: pa.Array) -> list[np.ndarray]:
+    """The groups of each text's words between two ends."""
+    every, lengths = words(texts)
+    different, at = _distinct(every)
+    return _between_ends(groups.of(different)[at], lengths)
+
+
+def _between_ends(group: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    return [np.concatenate([[END], group[e - n : e], [END]]) for e, n in zip(np.cumsum(lengths), lengths)]
+
+
 def _model(weights: np.ndarray, seen: int) -> pa.RecordBatch:
     return pa.record_batch([pa.array([weights.tobytes()]), pa.array([seen], pa.int64())], ["weights", "seen"])
 
@@ -177,32 +211,24 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = Groups(tokenizer, by_first_id)
-        for batch in batches:
-            first, rows, held = 0, [], 0
-            for row, text in enumerate(batch.column(1)):
-                rows.append(_split(text))
-                held += len(rows[-1])
-                if held > HELD_WORDS or row == len(batch) - 1:
-                    yield scores(batch.column(0)[first : row + 1], rows, groups)
-                    first, rows, held = row + 1, [], 0
-
-    def scores(doc_ids: pa.Array, rows: list[list[bytes]], groups: Groups) -> pa.RecordBatch:
-        lengths = np.array([len(own) for own in rows])
-        every = list(chain.from_iterable(rows))
-        at = np.fromiter(map(frequent.get, every, repeat(-1)), np.int64, len(every))
-        rare, group = at < 0, groups.of(every)
-        ends = np.cumsum(lengths)
-        texts = [np.concatenate([[END], group[e - n : e], [END]]) for e, n in zip(ends, lengths)]
+        for part in _parts(batches):
+            yield scores(part.column(0), part.column(1), groups)
+
+    def scores(doc_ids: pa.Array, texts: pa.Array, groups: Groups) -> pa.RecordBatch:
+        every, lengths = words(texts)
+        different, place = _distinct(every)
+        at = np.fromiter(map(frequent.get, different, repeat(-1)), np.int64, len(different))[place]
+        rare, ends = at < 0, np.cumsum(lengths)
 
         def until(x: np.ndarray) -> np.ndarray:
             """Sums of x over all texts before each one."""
             return np.concatenate([[0], np.cumsum(x)])[np.concatenate([[0], ends])]
 
         own_log = [float(logs[at[e - n : e][~rare[e - n : e]]].sum()) for e, n in zip(ends, lengths)]
-        words_left = pa.array(list(compress(every, rare)), pa.binary()).cast(pa.string())
+        context = _context(_between_ends(groups.of(different)[place], lengths), weights, within)
         return pa.record_batch(
             [doc_ids, pa.array(lengths + 1), pa.array(np.diff(until(~rare))), pa.array(own_log),
-             pa.array(_context(texts, weights, within)), pa.ListArray.from_arrays(pa.array(until(rare), pa.int32()), words_left)],
+             pa.array(context), pa.ListArray.from_arrays(pa.array(until(rare), pa.int32()), every.filter(pa.array(rare)))],
             ["doc_id", "n_tokens", "n_frequent", "frequent", "context", "rare"],
         )
 
@@ -231,12 +257,11 @@ def _context(texts: list[np.ndarray], weights: np.ndarray, within: np.ndarray) -
 
     def flush() -> None:
         inputs, targets, scored = (np.concatenate(x) for x in list(zip(*waiting))[1:])
-        owner = np.repeat([w[0] for w in waiting], [w[3].sum() for w in waiting])
-        for a in range(0, len(inputs), BATCH):
-            part = slice(a, a + BATCH)
-            found = attention.log_likelihood(weights, GROUPS, inputs[part], targets[part], scored[part])
-            n = int(scored[:a].sum())
-            np.add.at(sums, owner[n : n + len(found)], found)
+        found = [attention.log_likelihood(weights, GROUPS, *(x[a : a + BATCH] for x in (inputs, targets, scored)))
+                 for a in range(0, len(inputs), BATCH)]
+        # Each token of a text is scored once, in the text's order.
+        sizes = [len(texts[w[0]]) - 1 for w in waiting]
+        sums[waiting[0][0] : waiting[-1][0] + 1] = np.add.reduceat(np.concatenate(found), np.cumsum([0, *sizes[:-1]]), dtype=float)
         waiting.clear()
 
     sums = np.zeros(len(texts))

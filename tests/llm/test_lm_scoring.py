@@ -8,9 +8,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from revora.llm import attention
+from revora.llm import attention, lm_scoring
 from revora.llm.lm_scoring import fit, score
 from revora.llm.packing import default_tokenizer
 
@@ -70,6 +71,37 @@ def made_up_texts(n: int, seed: int) -> list[str]:
     return [" ".join(rng.choices(rng.choice([NORTH, SOUTH]), k=rng.randint(5, 300))) for _ in range(n)]
 
 
+def test_words_are_split_at_ascii_white_space_only():
+    texts = ["  Ab\x0bc\x0c\r\nÀ \t", None, "", " \n", "x\xa0Y\x85z \x1c", "one"]  # made up
+    found, lengths = lm_scoring.words(pa.array(texts))
+    assert found.to_pylist() == ["ab", "c", "À", "x\xa0y\x85z", "\x1c", "one"]
+    assert lengths.tolist() == [3, 0, 0, 0, 2, 1]
+
+
+def test_different_words_are_looked_up_together(monkeypatch):
+    """A look-up for each text would take most of the time on short texts."""
+    asked = []
+
+    class Tokenizer:
+        def first_ids(self, words):
+            asked.append(sorted(words))
+            return np.array([len(w) for w in words], np.int64)
+
+    monkeypatch.setattr(lm_scoring, "encoder", lambda path: Tokenizer())
+    groups = lm_scoring.Groups("", {1: 7, 2: 8})
+    ids = lm_scoring._ids(groups, pa.array(["a bb", None, "bb a ccc bb", "a"] * 50))
+    assert [x.tolist() for x in ids[:4]] == [[0, 7, 8, 0], [0, 0], [0, 8, 7, 1, 8, 0], [0, 7, 0]]
+    assert len(ids) == 200 and asked == [["a", "bb", "ccc"]]
+
+
+def test_parts_hold_every_row_once(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "HELD_BYTES", 10)
+    texts = ["a" * n for n in (3, 7, 1, 40, 0, 10, 2)] + [None]
+    batch = pa.record_batch([pa.array(range(8)), pa.array(texts)], ["doc_id", "text"])
+    parts = [p.column(0).to_pylist() for p in lm_scoring._parts(iter([batch, batch.slice(0, 0), batch.slice(6)]))]
+    assert parts == [[0, 1], [2], [3], [4, 5], [6, 7], [6, 7]]
+
+
 def test_scores(spark):
     train = [*made_up_texts(3000, 1), None, ""]
     texts = [*made_up_texts(30, 2), None, "", "  \n", "New Words here", "sol " * 20_000]
