@@ -44,6 +44,27 @@ def test_cosine_matches_brute_force(spark):
             assert abs(r["c"] - B.cosine(r["a"], r["b"])) < 1e-12
 
 
+def test_token_vectors_of_repeated_empty_and_missing_texts(spark):
+    texts = ["boa boa, BOA tela! a tela", "única", "", "?! ...", None, "e\u0301 \u00e9 e", "a b a b a"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = [r["vector"] for r in with_token_vector(df, "text").orderBy("i").collect()]
+    counts = [{"a": 1, "boa": 3, "tela": 2}, {"única": 1}, {}, {}, None, {"e": 1, "\u00e9": 2}, {"a": 3, "b": 2}]
+    for vector, expected in zip(got, counts, strict=True):
+        if expected is None:
+            assert vector is None
+            continue
+        norm = math.sqrt(sum(c * c for c in expected.values()))
+        assert [(t["token"], t["weight"]) for t in vector] == [(t, c / norm) for t, c in expected.items()]
+
+
+def test_texts_are_compared_without_a_pass_for_every_token(spark):
+    """A long text costs as many steps as it has tokens, not their square."""
+    df = spark.createDataFrame([("boa tela", "tela ruim")], "a string, b string")
+    vectors = with_token_vector(with_token_vector(df, "a", "va"), "b", "vb")
+    plan = vectors.select(cosine("va", "vb"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "filter(_toks" not in plan and "element_at(map_from_entries" not in plan
+
+
 @pytest.mark.parametrize("k,blocks", [(1, 4096), (3, 4096), (5, 7), (50, 3)])
 def test_knn_join_matches_brute_force(spark, k, blocks):
     docs = list(enumerate(_texts(60, 2), start=100))
