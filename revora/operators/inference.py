model_answers_by_review: ask all models in one pass over the prompts

Symptom: over 0.02 GB of input, the query writes 337 MB of shuffle data and reads 442 MB.
Evidence: every model had its own join of answers to all rows on the prompt text (50 and 61 MB of answers), and a group by review then moved all answers again (92 MB) to set them side by side.
Fix: query_model takes a sequence of models as well. Distinct prompts are asked of each model in the same batch, and one join brings all answers back, so they are side by side without a group by.
Effect: at 1 GB of input CPU 1712 -> 1241 s, shuffle 3.24 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 43 -> 52 s, peak JVM execution memory of a task 470 -> 458 MB; at 6 GB of input CPU 6770 -> 4950 s, shuffle 18.36 -> 10.78 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 5.07 GB, longest task 59 -> 80 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1693 -> 1195 s, shuffle 3.24 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 41 -> 50 s, peak JVM execution memory of a task 470 -> 458 MB.

@@ -25,8 +25,7 @@ from revora.functions import lexicon as L
 from revora.sources.tables import materialize
 
 Backend = Callable[[list[str]], list[str]]
-RESULT_SCHEMA = "prompt string, model string, answer string, error string, " \
-                "prompt_tokens int, answer_tokens int, latency_ms double"
+RESULT_COLUMNS = "answer{end} string, error{end} string, answer_tokens{end} int, latency_ms{end} double"
 _WORD = re.compile(r"\w+", re.UNICODE)
 _MARK = re.compile(r"[^\w\s]|_", re.UNICODE)
 
@@ -125,47 +124,56 @@ def _ask(backend: Backend, chunk: list[str], retries: int) -> list[tuple[str | N
     return [_ask(backend, [prompt], retries)[0] for prompt in chunk]
 
 
-def _run_batches(model: str, backend: Backend, retries: int, batch_rows: int):
+def _answered(backend: Backend, prompts: list[str], retries: int, batch_rows: int) -> dict[str, list]:
+    """Answer, error, answer tokens and latency of each prompt, by column name."""
+    answered, latency = [], []
+    for start in range(0, len(prompts), batch_rows):
+        chunk = prompts[start:start + batch_rows]
+        began = time.perf_counter()
+        answered += _ask(backend, chunk, retries)
+        latency += [(time.perf_counter() - began) * 1000.0 / len(chunk)] * len(chunk)
+    answers, errors = [a for a, _ in answered], [e for _, e in answered]
+    return {"answer": answers, "error": errors, "answer_tokens": [count_tokens(a) for a in answers], "latency_ms": latency}
+
+
+def _run_batches(backends: dict[str, Backend], retries: int, batch_rows: int):
+    """Ask each backend every prompt; the columns of its answers end in its key."""
     def run(batches):
         for pdf in batches:
             prompts = pdf["prompt"].tolist()
-            answered, latency = [], []
-            for start in range(0, len(prompts), batch_rows):
-                chunk = prompts[start:start + batch_rows]
-                began = time.perf_counter()
-                answered += _ask(backend, chunk, retries)
-                latency += [(time.perf_counter() - began) * 1000.0 / len(chunk)] * len(chunk)
             # One frame per Arrow batch: a frame for every call costs more time than the answers.
-            answers, errors = [a for a, _ in answered], [e for _, e in answered]
-            yield pd.DataFrame({
-                "prompt": prompts,
-                "model": model,
-                "answer": answers,
-                "error": errors,
-                "prompt_tokens": [count_tokens(p) for p in prompts],
-                "answer_tokens": [count_tokens(a) for a in answers],
-                "latency_ms": latency,
-            })
+            columns = {"prompt": prompts, "prompt_tokens": [count_tokens(p) for p in prompts]}
+            for end, backend in backends.items():
+                found = _answered(backend, prompts, retries, batch_rows)
+                columns |= {name + end: values for name, values in found.items()}
+            yield pd.DataFrame(columns)
 
     return run
 
 
-def query_model(df: DataFrame, prompt_col: str, model: str, retries: int = 2,
+def query_model(df: DataFrame, prompt_col: str, model: str | Sequence[str], retries: int = 2,
                 batch_rows: int = 64) -> DataFrame:
     """Add answer, error, token and latency columns for each row's prompt.
 
     NULL prompts get NULL answers without a model call. Identical prompts are
     sent once: distinct prompts are hash-partitioned, answered in Arrow
     batches, and joined back on the prompt text.
+
+    A sequence of models is asked in the same pass, so its prompts and answers
+    move once for all of them. Each model's columns then end in its place in
+    the sequence (``answer_0``, ``error_0``, ...), and there is no model column.
     """
-    if model not in MODELS:
-        raise KeyError(f"unknown model {model!r}; known: {sorted(MODELS)}")
-    backend = MODELS[model]
+    models = {"": model} if isinstance(model, str) else {f"_{at}": m for at, m in enumerate(model)}
+    for name in models.values():
+        if name not in MODELS:
+            raise KeyError(f"unknown model {name!r}; known: {sorted(MODELS)}")
+    backends = {end: MODELS[name] for end, name in models.items()}
+    schema = ", ".join(["prompt string", "prompt_tokens int", *[RESULT_COLUMNS.format(end=end) for end in models]])
     distinct = df.select(F.col(prompt_col).alias("prompt")).where(F.col("prompt").isNotNull()).distinct()
-    answered = distinct.mapInPandas(_run_batches(model, backend, retries, batch_rows), RESULT_SCHEMA)
-    answered = answered.withColumnRenamed("prompt", "_answered_prompt").drop("model")
+    answered = distinct.mapInPandas(_run_batches(backends, retries, batch_rows), schema)
+    answered = answered.withColumnRenamed("prompt", "_answered_prompt")
     out = df.join(answered, df[prompt_col] == answered["_answered_prompt"], "left").drop("_answered_prompt")
-    return out.withColumn("model", F.lit(model))
+    return out.withColumn("model", F.lit(model)) if isinstance(model, str) else out
 
 
 def compare(df: DataFrame, text_col: str, reference_col: str, models: Sequence[str],

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
@@ -63,22 +61,18 @@ def model_answers_by_review(spark: SparkSession, base_dir: str,
     asked = materialize(_clean(spark, base_dir).select("review_id", "review_text", prompts.alias("prompt")).select(
         "review_id", "prompt", F.concat("prompt", "review_text").alias("full_prompt")
     ))
-    answered = reduce(DataFrame.unionByName, [
-        I.query_model(asked, "full_prompt", model).select(
-            "review_id", "prompt",
-            F.struct(F.lit(at).alias("at"), "model", F.lower(F.trim("answer")).alias("answer")).alias("given"))
+    answers = F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lower(F.trim(f"answer_{at}")).alias("answer"))
         for at, model in enumerate(models)
     ])
-    # One entry per model in each group.
-    side_by_side = answered.groupBy("review_id", "prompt").agg(F.array_sort(F.collect_list("given")).alias("given"))
+    side_by_side = I.query_model(asked, "full_prompt", models).select("review_id", "prompt", answers.alias("answers"))
     labels = read_table(spark, base_dir, "review_labels").groupBy("review_id").agg(
         F.array_sort(F.collect_set("sentiment")).alias("labels")
     )
-    first = F.col("given")[0]["answer"]
+    first = F.col("answers")[0]["answer"]
     return side_by_side.join(labels, "review_id", "left").select(
-        "review_id", "prompt",
-        F.transform("given", lambda g: F.struct(g["model"].alias("model"), g["answer"].alias("answer"))).alias("answers"),
-        F.forall("given", lambda g: F.coalesce(g["answer"] == first, F.lit(False))).alias("all_agree"),
+        "review_id", "prompt", "answers",
+        F.forall("answers", lambda g: F.coalesce(g["answer"] == first, F.lit(False))).alias("all_agree"),
         F.coalesce("labels", F.array().cast("array<string>")).alias("labels"),
     )
 

@@ -36,6 +36,22 @@ def test_model_errors_are_kept_per_row_and_prompts_deduplicated(spark):
     assert out[4]["answer"] is None and out[4]["error"] is None
 
 
+def test_several_models_answer_as_each_alone(spark):
+    rows = spark.createDataFrame([(1, "Nota: boa"), (2, "Nota: boa"), (None, "Voto: ruim"), (4, None), (5, "")], "id int, p string")
+    names = ("lexicon-sentiment/v1", "echo/v1", "lexicon-sentiment/v1")
+    together = I.query_model(rows, "p", names)
+    for at, name in enumerate(names):
+        columns = ("answer", "error", "answer_tokens")
+        alone = I.query_model(rows, "p", name).select("id", "p", "prompt_tokens", *columns).collect()
+        found = together.select("id", "p", "prompt_tokens", *[f"{c}_{at}" for c in columns]).collect()
+        assert sorted(map(tuple, found), key=str) == sorted(map(tuple, alone), key=str)
+
+
+def test_prompts_move_once_for_all_models(spark, odd):
+    plan = models.model_answers_by_review(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas") == 1 and "collect_list" not in plan
+
+
 def test_analyze_review_fields_equal_single_queries(spark, odd):
     a = reviews.analyze_review(spark, odd).select(
         "review_id", "analysis.product", "analysis.sentiment", "analysis.reasons"
